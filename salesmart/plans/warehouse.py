@@ -264,3 +264,133 @@ def build_stars(lines: DataFrame) -> dict[str, DataFrame]:
         for name, build in group.items():
             tables[name] = build(lines)
     return tables
+
+
+# DuckDB statements of each load over views of the extract and the warehouse.
+
+_CUSTOMER_BATCH_SQL = f"""
+SELECT CUSTOMERNAME AS customer_name, CONTACTFIRSTNAME AS contact_first_name,
+       CONTACTLASTNAME AS contact_last_name, PHONE AS phone, ADDRESSLINE1 AS address,
+       CITY AS city, COUNTRY AS country, DEALSIZE AS deal_size
+FROM ({star.DIM_CUSTOMER_SQL})
+"""
+
+LOAD_CUSTOMER_SQL = f"""
+WITH batch AS (SELECT * FROM ({_CUSTOMER_BATCH_SQL}) b
+               WHERE NOT EXISTS (SELECT 1 FROM (SELECT UNNEST([contact_first_name, contact_last_name,
+                     phone, address, city, country, deal_size]) AS v) WHERE v IS NULL))
+SELECT * FROM customer_accounts t WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.customer_name = t.customer_name)
+UNION ALL SELECT * FROM batch
+"""
+
+LOAD_PRODUCT_SQL = f"""
+WITH batch AS (SELECT PRODUCTCODE AS product_code, PRODUCTLINE AS product_line, MSRP AS msrp
+               FROM ({star.DIM_PRODUCT_SQL}) WHERE PRODUCTLINE IS NOT NULL AND MSRP IS NOT NULL)
+SELECT * FROM product_catalog t WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.product_code = t.product_code)
+UNION ALL SELECT * FROM batch
+"""
+
+LOAD_TIME_SQL = f"""
+WITH batch AS (SELECT ORDERDATE AS order_date, MONTH AS month, YEAR AS year FROM ({star.DIM_TIME_SQL}))
+SELECT * FROM loaded_dates t WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.order_date = t.order_date)
+UNION ALL SELECT * FROM batch
+"""
+
+_CUSTOMER_ORDER_CHECKED_SQL = f"""
+WITH customers AS ({LOAD_CUSTOMER_SQL}),
+b1 AS (SELECT f.*, CASE WHEN ORDERNUMBER IS NULL OR SALES IS NULL OR DAYS_SINCE_LASTORDER IS NULL THEN 'null field'
+                        WHEN CUSTOMERNAME IS NULL OR NOT EXISTS (SELECT 1 FROM customers c
+                             WHERE c.customer_name = f.CUSTOMERNAME) THEN 'unknown customer' END AS r1
+       FROM ({star.FACT_CUSTOMER_ORDER_SQL}) f),
+firsts AS (SELECT ORDERNUMBER, arg_min(CUSTOMERNAME, LINE_POS) AS first_name FROM b1 WHERE r1 IS NULL GROUP BY 1),
+checked AS (SELECT b1.*, coalesce(r1, CASE WHEN b1.CUSTOMERNAME <> coalesce(h.customer_name, fi.first_name)
+                                      THEN 'order of another customer' END) AS reason
+            FROM b1 LEFT JOIN order_headers h ON h.order_number = b1.ORDERNUMBER
+                    LEFT JOIN firsts fi ON fi.ORDERNUMBER = b1.ORDERNUMBER)
+"""
+
+LOAD_CUSTOMER_ORDER_SQL = _CUSTOMER_ORDER_CHECKED_SQL + """,
+winners AS (SELECT ORDERNUMBER AS order_number, CUSTOMERNAME AS customer_name, SALES AS sales,
+                   DAYS_SINCE_LASTORDER AS days_since_last_order FROM checked WHERE reason IS NULL
+            QUALIFY row_number() OVER (PARTITION BY ORDERNUMBER ORDER BY LINE_POS DESC) = 1)
+SELECT * FROM order_headers t WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.order_number = t.order_number)
+UNION ALL SELECT * FROM winners
+"""
+
+_SALES_FACT_CHECKED_SQL = f"""
+WITH orders AS ({LOAD_CUSTOMER_ORDER_SQL}),
+products AS ({LOAD_PRODUCT_SQL}),
+dates AS ({LOAD_TIME_SQL}),
+checked AS (
+  SELECT f.*, CASE WHEN ORDERNUMBER IS NULL OR NOT EXISTS (SELECT 1 FROM orders o WHERE o.order_number = f.ORDERNUMBER)
+                   THEN 'unknown order'
+                   WHEN PRODUCTCODE IS NULL OR NOT EXISTS (SELECT 1 FROM products p WHERE p.product_code = f.PRODUCTCODE)
+                   THEN 'unknown product'
+                   WHEN ORDERDATE IS NULL OR NOT EXISTS (SELECT 1 FROM dates d WHERE d.order_date = f.ORDERDATE)
+                   THEN 'unknown date'
+                   WHEN QUANTITYORDERED IS NULL OR PRICEEACH IS NULL OR SALES IS NULL THEN 'null field' END AS reason
+  FROM ({star.FACT_SALES_SQL}) f)
+"""
+
+LOAD_SALES_FACT_SQL = _SALES_FACT_CHECKED_SQL + """,
+winners AS (SELECT ORDERNUMBER AS order_number, PRODUCTCODE AS product_code, ORDERDATE AS order_date,
+                   QUANTITYORDERED AS quantity_ordered, PRICEEACH AS price_each, SALES AS sales
+            FROM checked WHERE reason IS NULL
+            QUALIFY row_number() OVER (PARTITION BY ORDERNUMBER, PRODUCTCODE, ORDERDATE ORDER BY LINE_POS DESC) = 1)
+SELECT * FROM booked_sales t WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.order_number = t.order_number
+      AND w.product_code = t.product_code AND w.order_date = t.order_date)
+UNION ALL SELECT * FROM winners
+"""
+
+LOAD_LOCATION_SQL = f"""
+SELECT CUSTOMERNAME AS customer_name, PRODUCTLINE AS product_line, COUNTRY AS country, ADDRESSLINE1 AS address
+FROM ({star.DIM_LOCATION_SQL}) WHERE PRODUCTLINE IS NOT NULL AND COUNTRY IS NOT NULL AND ADDRESSLINE1 IS NOT NULL
+"""
+
+_LOCATION_NULLS = ("ORDERNUMBER IS NULL OR CUSTOMERNAME IS NULL OR ORDERDATE IS NULL "
+                   "OR QUANTITYORDERED IS NULL OR PRICEEACH IS NULL OR SALES IS NULL")
+
+LOAD_SALES_BY_LOCATION_SQL = f"""
+SELECT ORDERNUMBER AS order_number, CUSTOMERNAME AS customer_name, ORDERDATE AS order_date,
+       QUANTITYORDERED AS quantity_ordered, PRICEEACH AS price_each, SALES AS sales
+FROM ({star.FACT_SALES_BY_LOCATION_SQL}) WHERE NOT ({_LOCATION_NULLS})
+QUALIFY row_number() OVER (PARTITION BY ORDERNUMBER, CUSTOMERNAME, ORDERDATE ORDER BY LINE_POS DESC) = 1
+"""
+
+WAREHOUSE_REJECTS_SQL = f"""
+SELECT 'customer_order' AS load, LINE_POS, reason FROM (
+  {_CUSTOMER_ORDER_CHECKED_SQL} SELECT * FROM checked) WHERE reason IS NOT NULL
+UNION ALL
+SELECT 'sales_fact', LINE_POS, reason FROM (
+  {_SALES_FACT_CHECKED_SQL} SELECT * FROM checked) WHERE reason IS NOT NULL
+UNION ALL
+SELECT 'sales_by_location', LINE_POS, 'null field' FROM ({star.FACT_SALES_BY_LOCATION_SQL})
+WHERE {_LOCATION_NULLS}
+"""
+
+CUSTOMER_ACCOUNT_CHANGES_SQL = f"""
+WITH b AS ({_CUSTOMER_BATCH_SQL})
+SELECT coalesce(b.customer_name, t.customer_name) AS customer_name,
+       CASE WHEN b.customer_name IS NOT NULL AND (b.contact_first_name IS NULL OR b.contact_last_name IS NULL
+                 OR b.phone IS NULL OR b.address IS NULL OR b.city IS NULL OR b.country IS NULL
+                 OR b.deal_size IS NULL) THEN 'not loaded'
+            WHEN t.customer_name IS NULL THEN 'new'
+            WHEN b.customer_name IS NULL THEN 'target only'
+            WHEN b.contact_first_name = t.contact_first_name AND b.contact_last_name = t.contact_last_name
+                 AND b.phone = t.phone AND b.address = t.address AND b.city = t.city
+                 AND b.country = t.country AND b.deal_size = t.deal_size THEN 'unchanged'
+            ELSE 'changed' END AS change
+FROM b FULL JOIN customer_accounts t ON b.customer_name = t.customer_name ORDER BY 1
+"""
+
+PRODUCT_CATALOG_CHANGES_SQL = f"""
+WITH b AS (SELECT PRODUCTCODE AS product_code, PRODUCTLINE AS product_line, MSRP AS msrp
+           FROM ({star.DIM_PRODUCT_SQL}))
+SELECT coalesce(b.product_code, t.product_code) AS product_code,
+       CASE WHEN b.product_code IS NOT NULL AND (b.product_line IS NULL OR b.msrp IS NULL) THEN 'not loaded'
+            WHEN t.product_code IS NULL THEN 'new'
+            WHEN b.product_code IS NULL THEN 'target only'
+            WHEN b.product_line = t.product_line AND b.msrp = t.msrp THEN 'unchanged'
+            ELSE 'changed' END AS change
+FROM b FULL JOIN product_catalog t ON b.product_code = t.product_code ORDER BY 1
+"""
