@@ -155,18 +155,22 @@ def dimension_changes(batch: DataFrame, target: DataFrame, key: str) -> DataFram
 
 # -------------------------------------------------------------- CSV export
 
-CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"',
-                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-                     "encoding": "UTF-8"}
+# A null is written as the conventional \N marker, so that an empty string
+# (written as "") and a null stay apart when the file is read back.
+CSV_NULL = "\\N"
+CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": CSV_NULL,
+                     "emptyValue": '""', "ignoreLeadingWhiteSpace": "false",
+                     "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
 CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
-                    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-                    "inferSchema": "false", "encoding": "UTF-8"}
+                    "nullValue": CSV_NULL, "emptyValue": "", "ignoreLeadingWhiteSpace": "false",
+                    "ignoreTrailingWhiteSpace": "false", "inferSchema": "false",
+                    "encoding": "UTF-8"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write UTF-8 CSV with a header; fields are quoted where needed, embedded
-    quotes doubled, nothing trimmed. A null is an empty field and an empty
-    string a quoted empty field, so each reads back as it was."""
+    quotes doubled, nothing trimmed. A null is written as ``\\N`` and an empty
+    string as a quoted empty field, so each reads back as it was."""
     df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
