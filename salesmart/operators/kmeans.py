@@ -1,10 +1,22 @@
 """One-dimensional k-means (Lloyd's algorithm) with a deterministic start.
 
-Each round is one distributed aggregate over the values: every row is assigned
-to its nearest centroid and the cluster sums and counts come back, k numbers
-each, to the driver, which computes the next centroids. The values are
-checkpointed first, so every round reads stored rows instead of replaying the
-plan that produced them.
+In one dimension, with centroids in ascending order, every cluster is a
+contiguous range of values, so a Lloyd round only needs the count and the
+exact sum of the values on each side of two boundaries. The values are
+therefore range-partitioned once into sorted buckets and stored; Spark
+returns one summary row per bucket (count, exact decimal sum, least and
+greatest value). Each round is then computed on the driver from those
+summaries: a bucket that lies wholly inside one cluster adds its summary, and
+only a bucket that a boundary cuts is read row by row — its rows are few,
+since the number of buckets grows with the data, and it is kept for later
+rounds. Rounds thus cost no Spark job once the boundaries settle, and the
+driver never holds more than a few buckets.
+
+Centroids stay sorted from the start (minimum, mean, maximum): a cluster's
+mean lies between its neighbours' boundaries, and an empty cluster keeps its
+centroid, which also lies between them. With sorted centroids the assignment
+is monotone in the value, so equal cluster sizes in two rounds mean an
+unchanged assignment.
 """
 
 from __future__ import annotations
@@ -18,6 +30,8 @@ from pyspark.sql import functions as F
 from salesmart.session import shared_work_dir
 
 MAX_ROUNDS = 300
+ROWS_PER_BUCKET = 20000
+MAX_BUCKETS = 4096
 
 
 def nearest(value: Column, centroids: Sequence[float]) -> Column:
@@ -30,12 +44,60 @@ def nearest(value: Column, centroids: Sequence[float]) -> Column:
     return expr
 
 
-def _mean(total, count: int) -> float:
-    return float(Decimal(total) / Decimal(count)) if isinstance(total, Decimal) \
-        else float(total) / count
+def nearest_value(x: float, centroids: Sequence[float]) -> int:
+    """The same rule on one double, computed as Spark computes ``nearest``."""
+    dist = [abs(x - c) for c in centroids]
+    return dist.index(min(dist))
 
 
-def fit(values: DataFrame, column: str, start: Sequence[float],
+def _mean(total, count: int) -> float:
+    return float(Decimal(total) / Decimal(count))
+
+
+class SortedBuckets:
+    """Values range-partitioned into sorted buckets, with per-bucket summaries."""
+
+    def __init__(self, values: DataFrame, column: str, rows: int):
+        buckets = max(1, min(MAX_BUCKETS, -(-rows // ROWS_PER_BUCKET)))
+        self.column = column
+        parted = (values.repartitionByRange(buckets, F.col(column))
+                  .withColumn("_bucket", F.spark_partition_id()))
+        self.stored = parted.checkpoint(eager=True)
+        x = F.col(column).cast("double")
+        summary = (self.stored.groupBy("_bucket")
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum(column).alias("s"),
+                        F.min(x).alias("lo"), F.max(x).alias("hi"))
+                   .orderBy("_bucket").collect())
+        self.summary = [(r["_bucket"], r["n"], Decimal(r["s"]), r["lo"], r["hi"]) for r in summary]
+        self._rows: dict[int, list[tuple[float, Decimal]]] = {}
+
+    def rows(self, bucket: int) -> list[tuple[float, Decimal]]:
+        """(value as double, exact value) of every row of one bucket."""
+        if bucket not in self._rows:
+            got = (self.stored.where(F.col("_bucket") == bucket)
+                   .select(F.col(self.column).cast("double").alias("x"), F.col(self.column))
+                   .collect())
+            self._rows[bucket] = [(r[0], Decimal(r[1])) for r in got]
+        return self._rows[bucket]
+
+    def assign(self, centroids: Sequence[float]) -> tuple[list[int], list[Decimal]]:
+        """Cluster sizes and exact sums when each value joins its nearest centroid."""
+        k = len(centroids)
+        counts, sums = [0] * k, [Decimal(0)] * k
+        for bucket, n, s, lo, hi in self.summary:
+            first, last = nearest_value(lo, centroids), nearest_value(hi, centroids)
+            if first == last:
+                counts[first] += n
+                sums[first] += s
+                continue
+            for xd, exact in self.rows(bucket):
+                c = nearest_value(xd, centroids)
+                counts[c] += 1
+                sums[c] += exact
+        return counts, sums
+
+
+def fit(buckets: SortedBuckets, start: Sequence[float],
         max_rounds: int = MAX_ROUNDS) -> tuple[list[float], list[float]]:
     """Run Lloyd rounds from ``start``.
 
@@ -44,24 +106,16 @@ def fit(values: DataFrame, column: str, start: Sequence[float],
     members keeps its centroid. Stops when no assignment changes or after
     ``max_rounds`` rounds.
     """
-    x = F.col(column).cast("double")
-    k = len(start)
     previous: list[float] | None = None
+    previous_counts: list[int] | None = None
     current = [float(c) for c in start]
     for _ in range(max_rounds):
-        label = nearest(x, current)
-        aggs = [F.sum(F.col(column)).alias("total"), F.count(F.lit(1)).alias("n")]
-        if previous is not None:
-            changed = F.when(nearest(x, previous) != label, F.lit(1)).otherwise(F.lit(0))
-            aggs.append(F.sum(changed).alias("changed"))
-        rows = values.groupBy(label.alias("cluster")).agg(*aggs).collect()
-        moved = sum(r["changed"] or 0 for r in rows) if previous is not None else None
-        updated = list(current)
-        for r in rows:
-            updated[r["cluster"]] = _mean(r["total"], r["n"])
-        if moved == 0:
+        counts, sums = buckets.assign(current)
+        updated = [_mean(sums[i], counts[i]) if counts[i] else current[i]
+                   for i in range(len(current))]
+        if previous_counts is not None and counts == previous_counts:
             return current, updated
-        previous, current = current, updated
+        previous, previous_counts, current = current, counts, updated
     return previous if previous is not None else current, current
 
 
@@ -76,11 +130,10 @@ def segment(values: DataFrame, column: str, labels: Sequence[str],
     """
     k = len(labels)
     shared_work_dir(values.sparkSession)
-    stored = values.checkpoint(eager=True)
-    stats = stored.agg(F.count(F.lit(1)).alias("n"), F.min(column).alias("lo"),
+    stats = values.agg(F.count(F.col(column)).alias("n"), F.min(column).alias("lo"),
                        F.avg(column).alias("mean"), F.max(column).alias("hi")).first()
     if stats["n"] == 0:
-        return stored.withColumn("segment", F.lit(None).cast("string")) \
+        return values.withColumn("segment", F.lit(None).cast("string")) \
                      .withColumn("centroid", F.lit(None).cast("double")).limit(0)
     if stats["n"] < k:
         raise ValueError(f"k-means needs at least {k} rows, got {stats['n']}")
@@ -89,7 +142,8 @@ def segment(values: DataFrame, column: str, labels: Sequence[str],
         start = [lo, float(stats["mean"]), hi]
     else:
         start = [lo + (hi - lo) * i / (k - 1) for i in range(k)]
-    assigning, final = fit(stored, column, start, max_rounds)
+    buckets = SortedBuckets(values.where(F.col(column).isNotNull()), column, stats["n"])
+    assigning, final = fit(buckets, start, max_rounds)
     order = sorted(range(k), key=lambda i: (final[i], i))
     name_of = {cluster: labels[rank] for rank, cluster in enumerate(order)}
     cluster = nearest(F.col(column).cast("double"), assigning)
@@ -98,4 +152,5 @@ def segment(values: DataFrame, column: str, labels: Sequence[str],
     for i in range(1, k):
         seg = seg.when(cluster == i, F.lit(name_of[i]))
         cen = cen.when(cluster == i, F.lit(final[i]))
-    return stored.withColumn("segment", seg).withColumn("centroid", cen.cast("double"))
+    return (buckets.stored.drop("_bucket")
+            .withColumn("segment", seg).withColumn("centroid", cen.cast("double")))

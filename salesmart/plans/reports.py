@@ -229,12 +229,16 @@ def sales_trend_by_country(fact_sales_by_location: DataFrame, dim_location: Data
 
 # ---------------------------------------------------------- customer-order star
 
-def sales_by_customer_all_lines(fact_customer_order: DataFrame) -> DataFrame:
-    """Supplied sales per customer over every distinct order line, by name."""
+def all_lines_totals(fact_customer_order: DataFrame) -> DataFrame:
+    """Supplied sales per customer over every distinct order line, unordered."""
     return (fact_customer_order
             .where(F.col("CUSTOMERNAME").isNotNull() & F.col("SALES").isNotNull())
-            .groupBy("CUSTOMERNAME").agg(total("SALES").alias("total_sales"))
-            .orderBy("CUSTOMERNAME"))
+            .groupBy("CUSTOMERNAME").agg(total("SALES").alias("total_sales")))
+
+
+def sales_by_customer_all_lines(fact_customer_order: DataFrame) -> DataFrame:
+    """Supplied sales per customer over every distinct order line, by name."""
+    return all_lines_totals(fact_customer_order).orderBy("CUSTOMERNAME")
 
 
 def top_customers_by_sales(fact_customer_order: DataFrame, k: int = 10) -> DataFrame:
@@ -244,7 +248,7 @@ def top_customers_by_sales(fact_customer_order: DataFrame, k: int = 10) -> DataF
     before merging, so only ``k`` rows per partition move.
     """
     from pyspark.sql import Window
-    top = (sales_by_customer_all_lines(fact_customer_order)
+    top = (all_lines_totals(fact_customer_order)
            .orderBy(F.col("total_sales").desc(), F.col("CUSTOMERNAME")).limit(k))
     # At most k rows remain; numbering them in one partition is bounded by k.
     w = Window.orderBy(F.col("total_sales").desc(), F.col("CUSTOMERNAME"))

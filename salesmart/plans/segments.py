@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.kmeans import segment
-from salesmart.plans.reports import sales_by_customer_all_lines
-from salesmart.plans.warehouse_reports import sales_by_customer
+from salesmart.plans.reports import all_lines_totals
+from salesmart.plans.warehouse_reports import customer_totals
 
 LABELS = ["Low Value", "Medium Value", "High Value"]
 SEGMENTS = ["All"] + LABELS
@@ -28,12 +28,12 @@ def segment_totals(totals: DataFrame, name: str = "customer_name") -> DataFrame:
 
 def customer_segments(orders: DataFrame) -> DataFrame:
     """Segments of the warehouse customers by their total stored order amount."""
-    return segment_totals(sales_by_customer(orders))
+    return segment_totals(customer_totals(orders))
 
 
 def customer_segments_all_lines(fact_customer_order: DataFrame) -> DataFrame:
     """Segments by the all-lines supplied totals of the extract instead."""
-    return segment_totals(sales_by_customer_all_lines(fact_customer_order), "CUSTOMERNAME")
+    return segment_totals(all_lines_totals(fact_customer_order), "CUSTOMERNAME")
 
 
 def segment_counts(segments: DataFrame) -> DataFrame:

@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 from salesmart.functions.money import total, total_or_zero
 
 
+def customer_totals(orders: DataFrame) -> DataFrame:
+    """Total stored order amount per customer, unordered."""
+    return orders.groupBy("customer_name").agg(total("sales").alias("total_sales"))
+
+
 def sales_by_customer(orders: DataFrame) -> DataFrame:
     """Total stored order amount per customer, by name.
 
     The order load keeps one line's amount per order, so this is not the sum
     of all lines; see ``sales_by_customer_all_lines`` for that.
     """
-    return (orders.groupBy("customer_name").agg(total("sales").alias("total_sales"))
-            .orderBy("customer_name"))
+    return customer_totals(orders).orderBy("customer_name")
 
 
 def total_sales(booked: DataFrame) -> DataFrame:
