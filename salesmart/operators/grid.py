@@ -2,21 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def zero_filled_grid(cells: DataFrame, row: str, column: str, value: str) -> DataFrame:
-    """All (row, column) pairs of the observed keys, ``value`` 0 where absent.
+def grid_arrays(cells: DataFrame, row: str, column: str, value: str) -> DataFrame:
+    """One row per row key: ``axis``, every observed column key in ascending
+    order (the same array on every row), and ``values``, the row's value at
+    each of them, 0 where it has none.
 
-    ``cells`` holds one row per observed pair. The column axis (for example the
-    observed months) becomes one sorted array computed once as a scalar
-    subquery and exploded on each row key, so the grid is generated where the
-    row keys live; the axis is as long as the number of distinct column keys.
+    ``cells`` holds one row per observed (row, column) pair and is evaluated
+    once. Each row key first gathers its own cells into a map (as many entries
+    as it has column keys); the axis is then the union of the maps' keys over
+    all row keys, taken by a window over the row keys only — one row per row
+    key, so the step is as small as the grid itself.
     """
-    axis = cells.select(column).distinct().agg(F.array_sort(F.collect_list(column)))
-    grid = (cells.select(row).distinct()
-            .select(row, F.explode(axis.scalar()).alias(column)))
     dtype = dict(cells.dtypes)[value]
-    return (grid.join(cells, on=[row, column], how="left")
-            .select(row, column, F.coalesce(F.col(value), F.lit(0)).cast(dtype).alias(value)))
+    per_row = cells.groupBy(row).agg(
+        F.map_from_entries(F.collect_list(F.struct(column, value))).alias("_cells"))
+    everyone = Window.partitionBy(F.lit(0))
+    axis = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.map_keys("_cells")).over(everyone))))
+    with_axis = per_row.withColumn("axis", axis)
+    values = F.transform("axis", lambda k: F.coalesce(F.col("_cells")[k], F.lit(0)).cast(dtype))
+    return with_axis.select(row, "axis", values.alias("values"))
+
+
+def zero_filled_grid(cells: DataFrame, row: str, column: str, value: str) -> DataFrame:
+    """All (row, column) pairs of the observed keys, ``value`` 0 where absent."""
+    arrays = grid_arrays(cells, row, column, value)
+    return arrays.select(row, F.posexplode(F.arrays_zip("axis", "values")).alias("_i", "_cell")) \
+        .select(row, F.col("_cell.axis").alias(column), F.col("_cell.values").alias(value))

@@ -1,0 +1,152 @@
+"""One-dimensional k-means from a seeded k-means++ start.
+
+This reproduces the start that a seeded k-means++ (as in scikit-learn's
+``KMeans(n_clusters=k, random_state=seed)``) draws over the rows in a given
+order, then Lloyd rounds that stop when no assignment changes or when the
+centroids move less than ``tol`` times the variance.
+
+The random numbers do not depend on the data: they are drawn on the driver
+from NumPy's ``RandomState(seed)`` in the order the start uses them (one for
+the first centre, then ``2 + ln k`` per further centre). The data-dependent
+steps run in Spark over the rows range-partitioned by the ordering column:
+
+* picking the row at a position, and the first row at which the running sum
+  of squared distances reaches a drawn value, read per-bucket totals and
+  then only the one bucket that holds the answer;
+* the potential of each candidate centre is one aggregate over all rows.
+
+The Lloyd rounds reuse the sorted value buckets of ``salesmart.operators.kmeans``.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from salesmart.operators.kmeans import ROWS_PER_BUCKET, MAX_BUCKETS, SortedBuckets, nearest, _mean
+from salesmart.session import shared_work_dir
+
+
+class OrderedRows:
+    """Rows range-partitioned by an ordering column, for positional lookups."""
+
+    def __init__(self, values: DataFrame, order: str, column: str, mean: float, rows: int):
+        buckets = max(1, min(MAX_BUCKETS, -(-rows // ROWS_PER_BUCKET)))
+        self.order, self.column = order, column
+        self.x = F.col(column).cast("double") - F.lit(mean)
+        parted = (values.select(order, column).repartitionByRange(buckets, F.col(order))
+                  .withColumn("_bucket", F.spark_partition_id()))
+        self.stored = parted.checkpoint(eager=True)
+        counts = self.stored.groupBy("_bucket").count().orderBy("_bucket").collect()
+        self.counts = [(r["_bucket"], r["count"]) for r in counts]
+
+    def _bucket_rows(self, bucket: int, weight=None) -> list:
+        cols = [self.x.alias("x")] + ([weight.alias("w")] if weight is not None else [])
+        return (self.stored.where(F.col("_bucket") == bucket)
+                .orderBy(self.order).select(*cols).collect())
+
+    def value_at(self, position: int) -> float:
+        """The centred value of the row at ``position`` in the ordering."""
+        start = 0
+        for bucket, n in self.counts:
+            if position < start + n:
+                return self._bucket_rows(bucket)[position - start]["x"]
+            start += n
+        raise IndexError(position)
+
+    def first_reaching(self, weight, targets: Sequence[float]) -> list[float]:
+        """For each target, the centred value of the first row at which the
+        running sum of ``weight`` (in the ordering) reaches it; the last row
+        when none does."""
+        totals = dict((r["_bucket"], r["s"]) for r in self.stored.groupBy("_bucket")
+                      .agg(F.sum(weight).alias("s")).collect())
+        found = []
+        for target in targets:
+            running, answer = 0.0, None
+            for bucket, _ in self.counts:
+                s = totals.get(bucket) or 0.0
+                if running + s >= target:
+                    for r in self._bucket_rows(bucket, weight):
+                        running += r["w"]
+                        if running >= target:
+                            answer = r["x"]
+                            break
+                    if answer is not None:
+                        break
+                running += s
+            if answer is None:
+                answer = self._bucket_rows(self.counts[-1][0])[-1]["x"]
+            found.append(answer)
+        return found
+
+
+def seeded_start(rows: OrderedRows, n: int, k: int, seed: int) -> list[float]:
+    """k-means++ centres (centred values) drawn as a seeded ``RandomState`` would."""
+    rs = np.random.RandomState(seed)
+    trials = 2 + int(math.log(k))
+    first = min(int(rs.random_sample() * n), n - 1)
+    centres = [rows.value_at(first)]
+    x = rows.x
+
+    def closest(cs):
+        d = None
+        for c in cs:
+            dc = (x - F.lit(c)) * (x - F.lit(c))
+            d = dc if d is None else F.least(d, dc)
+        return d
+
+    potential = rows.stored.agg(F.sum(closest(centres))).first()[0]
+    for _ in range(1, k):
+        targets = (rs.uniform(size=trials) * potential).tolist()
+        candidates = rows.first_reaching(closest(centres), targets)
+        pots = rows.stored.agg(*[F.sum(closest(centres + [c])).alias(f"p{i}")
+                                 for i, c in enumerate(candidates)]).first()
+        best = int(np.argmin([pots[f"p{i}"] for i in range(len(candidates))]))
+        potential = pots[f"p{best}"]
+        centres.append(candidates[best])
+    return centres
+
+
+def segment_seeded(values: DataFrame, column: str, order: str, labels: Sequence[str],
+                   seed: int = 42, max_rounds: int = 300, tol: float = 1e-4) -> DataFrame:
+    """Cluster ``column`` into ``len(labels)`` groups from a seeded k-means++
+    start over the rows ordered by ``order``; groups are named by ascending
+    final centroid. Adds ``segment`` and ``centroid``."""
+    k = len(labels)
+    shared_work_dir(values.sparkSession)
+    xd = F.col(column).cast("double")
+    stats = values.agg(F.count(F.col(column)).alias("n"), F.avg(xd).alias("mean"),
+                       F.var_pop(xd).alias("var")).first()
+    n = stats["n"]
+    if n == 0:
+        return values.withColumn("segment", F.lit(None).cast("string")) \
+                     .withColumn("centroid", F.lit(None).cast("double")).limit(0)
+    if n < k:
+        raise ValueError(f"k-means needs at least {k} rows, got {n}")
+    mean, threshold = stats["mean"], (stats["var"] or 0.0) * tol
+    rows = OrderedRows(values, order, column, mean, n)
+    centres = [c + mean for c in seeded_start(rows, n, k, seed)]
+    buckets = SortedBuckets(values.where(F.col(column).isNotNull()), column, n)
+    previous_counts = None
+    for _ in range(max_rounds):
+        counts, sums = buckets.assign(centres)
+        updated = [_mean(sums[i], counts[i]) if counts[i] else centres[i] for i in range(k)]
+        shift = sum((a - b) ** 2 for a, b in zip(updated, centres))
+        centres = updated
+        if counts == previous_counts or shift <= threshold:
+            break
+        previous_counts = counts
+    order_of = sorted(range(k), key=lambda i: (centres[i], i))
+    name_of = {cluster: labels[rank] for rank, cluster in enumerate(order_of)}
+    cluster = nearest(xd, centres)
+    seg = F.when(cluster == 0, F.lit(name_of[0]))
+    cen = F.when(cluster == 0, F.lit(centres[0]))
+    for i in range(1, k):
+        seg = seg.when(cluster == i, F.lit(name_of[i]))
+        cen = cen.when(cluster == i, F.lit(centres[i]))
+    return (buckets.stored.drop("_bucket")
+            .withColumn("segment", seg).withColumn("centroid", cen.cast("double")))

@@ -14,31 +14,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def null_spread(key, spread: str = "LINE_POS"):
-    """A salt that is 0 for rows with a key and ``spread`` for rows without one.
+def null_spread(key, spread: str = "LINE_POS", buckets: int = 1):
+    """A salt for joining or partitioning on (key, salt).
 
-    Joining or partitioning on (key, salt) sends null-key rows, which can
-    never match, to many partitions instead of the single partition that
-    hashing a null key would give them.
+    Rows without a key, which can never match, get ``spread`` as their salt,
+    so they go to many partitions instead of the one that hashing a null key
+    would give them. Rows with a key get a bucket in ``[0, buckets)`` derived
+    from ``spread``, so with ``buckets > 1`` one key that holds a large share
+    of the rows is split over that many partitions.
     """
     missing = F.lit(False)
     for k in key:
         missing = missing | F.col(k).isNull()
-    return F.when(missing, F.col(spread)).otherwise(F.lit(0)).cast("long")
+    bucket = F.lit(0) if buckets == 1 else F.pmod(F.xxhash64(F.col(spread)), F.lit(buckets))
+    return F.when(missing, F.col(spread)).otherwise(bucket).cast("long")
 
 
 def flag_parent(batch: DataFrame, parents: DataFrame, batch_key: Sequence[str],
-                parent_key: Sequence[str], flag: str, spread: str = "LINE_POS") -> DataFrame:
+                parent_key: Sequence[str], flag: str, spread: str = "LINE_POS",
+                buckets: int = 1) -> DataFrame:
     """Add boolean column ``flag``: true when the batch row's key is in ``parents``.
 
     ``parents`` must hold each key once (warehouse keys are unique). Batch
-    rows with a null key are spread over partitions by ``spread``.
+    rows with a null key are spread over partitions by ``spread``. With
+    ``buckets > 1`` the join is salted: each batch row takes one of
+    ``buckets`` salts and each parent key is repeated once per salt, so a
+    key with a large share of the batch is joined by many tasks. Use it when
+    the batch key is skewed and the parent set is dimension-sized.
     """
     aliases = [f"_{flag}_{i}" for i in range(len(parent_key))]
     salt = f"_{flag}_salt"
-    keys = parents.select(*[F.col(p).alias(a) for p, a in zip(parent_key, aliases)],
-                          F.lit(0).cast("long").alias(salt), F.lit(True).alias(flag))
-    left = batch.withColumn(salt, null_spread(batch_key, spread))
+    keys = parents.select(*[F.col(p).alias(a) for p, a in zip(parent_key, aliases)])
+    if buckets == 1:
+        keys = keys.withColumn(salt, F.lit(0).cast("long"))
+    else:
+        keys = keys.withColumn(salt, F.explode(F.sequence(F.lit(0).cast("long"),
+                                                          F.lit(buckets - 1).cast("long"))))
+    keys = keys.withColumn(flag, F.lit(True))
+    left = batch.withColumn(salt, null_spread(batch_key, spread, buckets))
     cond = [left[b] == keys[a] for b, a in zip(batch_key, aliases)] + [left[salt] == keys[salt]]
     joined = left.join(keys, on=cond, how="left")
     return (joined.drop(*aliases).drop(keys[salt]).drop(salt)

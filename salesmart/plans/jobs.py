@@ -9,7 +9,7 @@ completed and redoes the rest, so reruns give the same tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import schemas
@@ -27,14 +27,25 @@ WAREHOUSE_TARGETS = ("customer_accounts", "order_headers", "product_catalog",
                      "loaded_dates", "booked_sales")
 
 
-def write_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+def write_counted(df: DataFrame, path: str) -> int:
+    """Overwrite ``path`` with ``df`` and return the number of rows written,
+    observed during the write instead of by a second pass."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return seen.get["rows"]
+
+
+def write_once(spark: SparkSession, df: DataFrame, path: str) -> tuple[DataFrame, int]:
     """Write ``df`` to ``path`` unless a completed copy is there; read it back.
 
-    Reading back cuts the lineage, so later steps start from stored rows.
+    Returns the stored table and its row count. Reading back cuts the
+    lineage, so later steps start from stored rows.
     """
-    if not files.is_complete(spark, path):
-        df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    if files.is_complete(spark, path):
+        stored = spark.read.parquet(path)
+        return stored, stored.count()
+    rows = write_counted(df, path)
+    return spark.read.parquet(path), rows
 
 
 def _counts(spark: SparkSession, rows, schema: str) -> DataFrame:
@@ -55,9 +66,7 @@ def publish_star(spark: SparkSession, lines: DataFrame, builders: dict, out_dir:
     try:
         rows = []
         for name, build in builders.items():
-            path = f"{out_dir}/{name}"
-            build(bound).write.mode("overwrite").parquet(path)
-            rows.append((name, spark.read.parquet(path).count()))
+            rows.append((name, write_counted(build(bound), f"{out_dir}/{name}")))
     finally:
         bound.unpersist()
     return _counts(spark, rows, "table string, rows bigint")
@@ -75,13 +84,15 @@ def load_warehouse(spark: SparkSession, stars: dict[str, DataFrame],
     rerun with the same ``out_dir`` after a stop keeps the tables already
     completed and redoes the others.
     """
+    rows = []
+
     def stage(name, result):
-        table = write_once(spark, result.table, f"{out_dir}/{name}")
-        rejects = write_once(spark, result.rejects, f"{out_dir}/rejects/{name}")
+        table, table_rows = write_once(spark, result.table, f"{out_dir}/{name}")
+        rejects, rejected = write_once(spark, result.rejects, f"{out_dir}/rejects/{name}")
+        rows.append((name, table_rows, rejected))
         return wh.LoadResult(table, rejects)
 
-    loaded = wh.load_all(stars, targets, stage, include=include)
-    rows = [(name, r.table.count(), r.rejects.count()) for name, r in loaded.items()]
+    wh.load_all(stars, targets, stage, include=include)
     return _counts(spark, rows, "table string, rows bigint, rejected bigint")
 
 
@@ -100,9 +111,8 @@ def daily_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
         rows = []
         for group in (star.SALES_STAR, star.CUSTOMER_ORDER_STAR, star.LOCATION_STAR):
             for name, build in group.items():
-                path = f"{out_dir}/star/{name}"
-                published = write_once(spark, build(lines), path)
-                rows.append(("star", name, published.count()))
+                _, published = write_once(spark, build(lines), f"{out_dir}/star/{name}")
+                rows.append(("star", name, published))
     finally:
         lines.unpersist()
     stars = {name: spark.read.parquet(f"{out_dir}/star/{name}") for _, name, _ in rows}

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import period, time_index_of_period
 from salesmart.functions.money import total, total_or_zero
-from salesmart.operators.grid import zero_filled_grid
+from salesmart.operators.grid import grid_arrays, zero_filled_grid
 from salesmart.operators.trend import fit_trend
 from salesmart.plans import star
 from salesmart.plans.validation import TYPED_ORDER_LINES_SQL
@@ -191,24 +191,24 @@ def sales_by_country(fact_sales_by_location: DataFrame, dim_location: DataFrame)
 def sales_by_country_month(fact_sales_by_location: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Revenue per country and month on the full grid of observed countries by
     observed months, 0 where a pair has no amount."""
-    cells = (_country_revenue(fact_sales_by_location, dim_location, monthly=True)
-             .select("COUNTRY", "period", F.coalesce(F.col("s"), F.lit(0)).cast(TOTAL).alias("total_sales")))
+    cells = _country_month_cells(fact_sales_by_location, dim_location)
     return (zero_filled_grid(cells, "COUNTRY", "period", "total_sales")
             .orderBy("COUNTRY", "period"))
 
 
+def _country_month_cells(fact_sales_by_location: DataFrame, dim_location: DataFrame) -> DataFrame:
+    return (_country_revenue(fact_sales_by_location, dim_location, monthly=True)
+            .select("COUNTRY", "period", F.coalesce(F.col("s"), F.lit(0)).cast(TOTAL).alias("total_sales")))
+
+
 def country_series(fact_sales_by_location: DataFrame, dim_location: DataFrame) -> DataFrame:
     """One chart series per country: its monthly totals on the shared month
     axis, as arrays and as JSON text ``{"label":C,"data":[...]}``."""
-    grid = sales_by_country_month(fact_sales_by_location, dim_location)
-    # A country's row holds one entry per observed month: bounded by the calendar.
-    series = (grid.groupBy("COUNTRY")
-              .agg(F.array_sort(F.collect_list(F.struct("period", "total_sales"))).alias("cells")))
-    periods = F.transform("cells", lambda c: c["period"])
-    totals = F.transform("cells", lambda c: c["total_sales"])
+    arrays = grid_arrays(_country_month_cells(fact_sales_by_location, dim_location),
+                         "COUNTRY", "period", "total_sales")
     label = F.to_json(F.struct(F.col("COUNTRY").alias("label")))
-    data = F.array_join(F.transform(totals, lambda t: t.cast("string")), ",")
-    return (series.select("COUNTRY", periods.alias("periods"), totals.alias("totals"),
+    data = F.array_join(F.transform("values", lambda t: t.cast("string")), ",")
+    return (arrays.select("COUNTRY", F.col("axis").alias("periods"), F.col("values").alias("totals"),
                           label.alias("_label"), data.alias("_data"))
             .select("COUNTRY", "periods", "totals",
                     F.concat(F.expr("substring(_label, 1, length(_label) - 1)"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.kmeans import segment
+from salesmart.operators.kmeans_seeded import segment_seeded
 from salesmart.plans.reports import all_lines_totals
 from salesmart.plans.warehouse_reports import customer_totals
 
@@ -36,6 +37,19 @@ def customer_segments_all_lines(fact_customer_order: DataFrame) -> DataFrame:
     return segment_totals(all_lines_totals(fact_customer_order), "CUSTOMERNAME")
 
 
+def customer_segments_reference_init(orders: DataFrame, seed: int = 42) -> DataFrame:
+    """Segments from the seeded k-means++ start of the original dashboard.
+
+    The dashboard clustered the totals in customer-name order with a seeded
+    k-means++ start (seed 42) and a tolerance-based stop, so its labels can
+    differ from ``customer_segments`` for customers near a boundary.
+    """
+    values = customer_totals(orders).select("customer_name", "total_sales")
+    return (segment_seeded(values, "total_sales", "customer_name", LABELS, seed=seed)
+            .select("customer_name", "total_sales", "segment", "centroid")
+            .orderBy("customer_name"))
+
+
 def segment_counts(segments: DataFrame) -> DataFrame:
     """Customers per segment label, by label."""
     return (segments.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"))

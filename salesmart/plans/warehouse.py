@@ -26,6 +26,10 @@ from salesmart.schemas import CUSTOMER, LOCATION, PRODUCT, SALES_BY_LOCATION, SA
 
 REJECT_COLUMNS = ["LINE_POS", "reason"]
 
+# Salt buckets for joins whose batch key is skewed (customer, product, date)
+# against a dimension-sized parent set, which is repeated once per bucket.
+SKEW_BUCKETS = 16
+
 
 @dataclass
 class LoadResult:
@@ -114,8 +118,9 @@ def load_customer_order(fact_customer_order: DataFrame, customers: DataFrame,
     the greatest LINE_POS sets the amount and day count, so an order with many
     lines keeps one line's amount.
     """
+    # A few customers hold a large share of the lines: salt the name join.
     batch = flag_parent(fact_customer_order, customers, ["CUSTOMERNAME"], ["customer_name"],
-                        "_known")
+                        "_known", buckets=SKEW_BUCKETS)
     early = first_failure([
         (any_null(["ORDERNUMBER", "SALES", "DAYS_SINCE_LASTORDER"]), "null field"),
         (~F.col("_known"), "unknown customer"),
@@ -158,8 +163,11 @@ def load_sales_fact(fact_sales: DataFrame, orders: DataFrame, products: DataFram
     LINE_POS wins.
     """
     batch = flag_parent(fact_sales, orders, ["ORDERNUMBER"], ["order_number"], "_has_order")
-    batch = flag_parent(batch, products, ["PRODUCTCODE"], ["product_code"], "_has_product")
-    batch = flag_parent(batch, calendar, ["ORDERDATE"], ["order_date"], "_has_date")
+    # Few products and dates carry many lines each: salt those joins too.
+    batch = flag_parent(batch, products, ["PRODUCTCODE"], ["product_code"], "_has_product",
+                        buckets=SKEW_BUCKETS)
+    batch = flag_parent(batch, calendar, ["ORDERDATE"], ["order_date"], "_has_date",
+                        buckets=SKEW_BUCKETS)
     batch = batch.withColumn("reason", first_failure([
         (~F.col("_has_order"), "unknown order"),
         (~F.col("_has_product"), "unknown product"),
