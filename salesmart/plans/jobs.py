@@ -87,8 +87,14 @@ def load_warehouse(spark: SparkSession, stars: dict[str, DataFrame],
     rows = []
 
     def stage(name, result):
-        table, table_rows = write_once(spark, result.table, f"{out_dir}/{name}")
-        rejects, rejected = write_once(spark, result.rejects, f"{out_dir}/rejects/{name}")
+        if result.checked is not None:
+            result.checked.persist()
+        try:
+            table, table_rows = write_once(spark, result.table, f"{out_dir}/{name}")
+            rejects, rejected = write_once(spark, result.rejects, f"{out_dir}/rejects/{name}")
+        finally:
+            if result.checked is not None:
+                result.checked.unpersist()
         rows.append((name, table_rows, rejected))
         return wh.LoadResult(table, rejects)
 

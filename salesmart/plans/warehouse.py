@@ -33,10 +33,16 @@ SKEW_BUCKETS = 16
 
 @dataclass
 class LoadResult:
-    """A merged warehouse table and the batch rows its load refused."""
+    """A merged warehouse table and the batch rows its load refused.
+
+    ``checked`` is the batch with its checks applied, from which both are
+    derived; a job that writes both keeps it cached meanwhile, so the batch
+    is computed once.
+    """
 
     table: DataFrame
     rejects: DataFrame
+    checked: DataFrame | None = None
 
 
 def customer_batch(dim_customer: DataFrame) -> DataFrame:
@@ -74,9 +80,10 @@ def location_batch(dim_location: DataFrame) -> DataFrame:
 
 def _dimension_load(batch: DataFrame, target: DataFrame, key: str) -> LoadResult:
     fields = batch.columns
-    complete = batch.where(~any_null(fields))
-    refused = batch.where(any_null(fields)).select(key, F.lit("null field").alias("reason"))
-    return LoadResult(upsert(target, complete, [key]), refused)
+    checked = batch.withColumn("_incomplete", any_null(fields))
+    complete = checked.where(~F.col("_incomplete")).drop("_incomplete")
+    refused = checked.where(F.col("_incomplete")).select(key, F.lit("null field").alias("reason"))
+    return LoadResult(upsert(target, complete, [key]), refused, checked)
 
 
 def load_customer(dim_customer: DataFrame, customers: DataFrame) -> LoadResult:
@@ -150,7 +157,8 @@ def load_customer_order(fact_customer_order: DataFrame, customers: DataFrame,
                        F.col("SALES").alias("sales"),
                        F.col("DAYS_SINCE_LASTORDER").alias("days_since_last_order")))
     rejects = batch.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
-    return LoadResult(upsert(orders.select(*winners.columns), winners, ["order_number"]), rejects)
+    return LoadResult(upsert(orders.select(*winners.columns), winners, ["order_number"]), rejects,
+                      batch)
 
 
 def load_sales_fact(fact_sales: DataFrame, orders: DataFrame, products: DataFrame,
@@ -181,7 +189,7 @@ def load_sales_fact(fact_sales: DataFrame, orders: DataFrame, products: DataFram
                    key + ["QUANTITYORDERED", "PRICEEACH", "SALES"], SALES_FACT.fieldNames())]))
     rejects = batch.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
     return LoadResult(upsert(booked.select(*SALES_FACT.fieldNames()), winners,
-                             ["order_number", "product_code", "order_date"]), rejects)
+                             ["order_number", "product_code", "order_date"]), rejects, batch)
 
 
 def load_sales_by_location(fact_sales_by_location: DataFrame,
@@ -192,14 +200,14 @@ def load_sales_by_location(fact_sales_by_location: DataFrame,
     """
     fields = ["ORDERNUMBER", "CUSTOMERNAME", "ORDERDATE", "QUANTITYORDERED", "PRICEEACH", "SALES"]
     key = fields[:3]
-    facts = fact_sales_by_location
-    winners = (last_per_key(facts.where(~any_null(fields)), key, fields[3:])
+    facts = fact_sales_by_location.withColumn("_incomplete", any_null(fields))
+    winners = (last_per_key(facts.where(~F.col("_incomplete")), key, fields[3:])
                .select(*[F.col(s).alias(t) for s, t in zip(fields, SALES_BY_LOCATION.fieldNames())]))
-    rejects = facts.where(any_null(fields)).select("LINE_POS", F.lit("null field").alias("reason"))
+    rejects = facts.where(F.col("_incomplete")).select("LINE_POS", F.lit("null field").alias("reason"))
     if target is None:
         target = facts.sparkSession.createDataFrame([], SALES_BY_LOCATION)
     return LoadResult(upsert(target.select(*SALES_BY_LOCATION.fieldNames()), winners,
-                             ["order_number", "customer_name", "order_date"]), rejects)
+                             ["order_number", "customer_name", "order_date"]), rejects, facts)
 
 
 def warehouse_rejects(customer_order: LoadResult, sales_fact: LoadResult,
