@@ -193,6 +193,14 @@ def approx_distinct_customers_by_month(spark, data_dir):
         validation.typed_order_lines(_lines(spark, data_dir)))
 
 
+def monthly_sales_growth(spark, data_dir):
+    return reports.monthly_sales_growth(*_sales_star(spark, data_dir))
+
+
+def customer_recency(spark, data_dir):
+    return reports.customer_recency(validation.typed_order_lines(_lines(spark, data_dir)))
+
+
 # -------------------------------------------------- warehouse reports
 
 def sales_by_customer(spark, data_dir):

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import parse_order_date
-from salesmart.functions.money import line_revenue
 from salesmart.plans import star
 from salesmart.plans.star import PARSED_DATE_SQL
 from salesmart.schemas import BUSINESS_COLUMNS

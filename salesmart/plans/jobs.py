@@ -54,8 +54,7 @@ def _counts(spark: SparkSession, rows, schema: str) -> DataFrame:
 
 # ------------------------------------------------------------ star refresh
 
-def publish_star(spark: SparkSession, lines: DataFrame, builders: dict, out_dir: str,
-                 counts_only: bool = True) -> DataFrame:
+def publish_star(spark: SparkSession, lines: DataFrame, builders: dict, out_dir: str) -> DataFrame:
     """Build and overwrite each star table of ``builders`` under ``out_dir``.
 
     The extract is bound by name (a missing column raises ``ValueError``

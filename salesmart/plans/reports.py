@@ -13,7 +13,7 @@ Each ``*_SQL`` constant states the same result in DuckDB SQL over a view named
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import period, time_index_of_period
@@ -22,7 +22,7 @@ from salesmart.operators.grid import grid_arrays, zero_filled_grid
 from salesmart.operators.trend import fit_trend
 from salesmart.plans import star
 from salesmart.plans.validation import TYPED_ORDER_LINES_SQL
-from salesmart.schemas import TOTAL
+from salesmart.schemas import BUSINESS_COLUMNS, TOTAL
 
 
 # ---------------------------------------------------------------- sales star
@@ -129,7 +129,6 @@ def top_products_per_line(fact_sales: DataFrame, dim_product: DataFrame, k: int
 
     Ties go to the lower code. Ranking runs per line over one row per code.
     """
-    from pyspark.sql import Window
     per_code = (fact_sales.where(F.col("SALES").isNotNull())
                 .groupBy("PRODUCTCODE").agg(F.sum("SALES").alias("s")))
     lines = dim_product.where(F.col("PRODUCTLINE").isNotNull()).select("PRODUCTCODE", "PRODUCTLINE")
@@ -247,7 +246,6 @@ def top_customers_by_sales(fact_customer_order: DataFrame, k: int = 10) -> DataF
     Ties go to the lower name. Spark takes the top rows of each partition
     before merging, so only ``k`` rows per partition move.
     """
-    from pyspark.sql import Window
     top = (all_lines_totals(fact_customer_order)
            .orderBy(F.col("total_sales").desc(), F.col("CUSTOMERNAME")).limit(k))
     # At most k rows remain; numbering them in one partition is bounded by k.
@@ -260,7 +258,6 @@ def top_customers_by_sales(fact_customer_order: DataFrame, k: int = 10) -> DataF
 
 def _distinct_business_rows(typed: DataFrame) -> DataFrame:
     """Typed lines counted once per set of equal business columns."""
-    from salesmart.schemas import BUSINESS_COLUMNS
     return typed.select(*BUSINESS_COLUMNS).distinct()
 
 
@@ -296,6 +293,42 @@ def approx_distinct_customers_by_month(typed_lines: DataFrame, rsd: float = 0.01
             .orderBy("period"))
 
 
+# -------------------------------------------------------------- additions
+
+def monthly_sales_growth(fact_sales: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Per product line and month present, revenue, the previous month's
+    revenue (the line's previous month with facts) and the relative change.
+
+    ``growth`` is null for a line's first month or when the previous total is 0.
+    The window runs per line over one row per month.
+    """
+    monthly = sales_by_product_line_month(fact_sales, dim_product)
+    w = Window.partitionBy("PRODUCTLINE").orderBy("period")
+    previous = F.lag("total_sales").over(w)
+    return (monthly.withColumn("previous_total", previous)
+            .withColumn("growth", F.when(F.col("previous_total") != 0,
+                                         ((F.col("total_sales") - F.col("previous_total"))
+                                          / F.col("previous_total")).cast("double")))
+            .select("PRODUCTLINE", "period", "total_sales", "previous_total", "growth")
+            .orderBy("PRODUCTLINE", "period"))
+
+
+def customer_recency(typed_lines: DataFrame) -> DataFrame:
+    """Per customer: first and last order date, distinct orders, revenue over
+    distinct lines, and days from the last order to the latest extract day.
+
+    The latest extract day is one value, computed once as a scalar subquery.
+    """
+    latest = typed_lines.agg(F.max("EXTRACT_DATE")).scalar()
+    rows = _distinct_business_rows(typed_lines)
+    return (rows.groupBy("CUSTOMERNAME")
+            .agg(F.min("ORDERDATE").alias("first_order"), F.max("ORDERDATE").alias("last_order"),
+                 F.countDistinct("ORDERNUMBER").alias("orders"),
+                 total(F.col("QUANTITYORDERED") * F.col("PRICEEACH")).alias("revenue"))
+            .withColumn("days_since_last_order", F.datediff(latest, F.col("last_order")))
+            .orderBy("CUSTOMERNAME"))
+
+
 # ------------------------------------------------------------------ SQL
 
 _STAR_CTES = f"""
@@ -431,3 +464,25 @@ APPROX_DISTINCT_CUSTOMERS_BY_MONTH_SQL = _TYPED_CTE + """
 SELECT strftime(ORDERDATE, '%Y-%m') AS period, count(DISTINCT CUSTOMERNAME) AS customers
 FROM typed GROUP BY 1 ORDER BY 1
 """
+
+MONTHLY_SALES_GROWTH_SQL = _STAR_CTES + """,
+monthly AS (SELECT p.PRODUCTLINE, strftime(f.ORDERDATE, '%Y-%m') AS period,
+                   CAST(coalesce(sum(f.SALES), 0) AS DECIMAL(25,2)) AS total_sales
+            FROM fact_sales f JOIN dim_product p ON f.PRODUCTCODE = p.PRODUCTCODE
+            WHERE f.ORDERDATE IS NOT NULL AND p.PRODUCTLINE IS NOT NULL GROUP BY 1, 2)
+SELECT PRODUCTLINE, period, total_sales, previous_total,
+       CASE WHEN previous_total <> 0
+            THEN CAST((total_sales - previous_total) / previous_total AS DOUBLE) END AS growth
+FROM (SELECT *, lag(total_sales) OVER (PARTITION BY PRODUCTLINE ORDER BY period) AS previous_total
+      FROM monthly)
+ORDER BY 1, 2
+"""
+
+CUSTOMER_RECENCY_SQL = _TYPED_CTE + """
+SELECT CUSTOMERNAME, min(ORDERDATE) AS first_order, max(ORDERDATE) AS last_order,
+       count(DISTINCT ORDERNUMBER) AS orders,
+       CAST(sum(QUANTITYORDERED * PRICEEACH) AS DECIMAL(25,2)) AS revenue,
+       CAST((SELECT max(EXTRACT_DATE) FROM typed) - max(ORDERDATE) AS INTEGER) AS days_since_last_order
+FROM (SELECT DISTINCT * EXCLUDE (LINE_POS, EXTRACT_DATE) FROM typed)
+GROUP BY 1 ORDER BY 1
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import total, total_or_zero
+from salesmart.plans.star import FACT_SALES_SQL
 
 
 def customer_totals(orders: DataFrame) -> DataFrame:
@@ -100,3 +101,19 @@ SELECT t.year, t.month, CAST(sum(b.sales) AS DECIMAL(25,2)) AS total_sales
 FROM booked_sales b JOIN loaded_dates t ON b.order_date = t.order_date
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+
+# The last load covered orders before July 2019, the month after the latest
+# booked order date in the shipped warehouse.
+RECONCILE_BOOKED_VS_EXTRACT_SQL = f"""
+WITH f AS ({FACT_SALES_SQL}),
+b AS (SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+             sum(sales) AS s FROM booked_sales WHERE order_date < DATE '2019-07-01' GROUP BY 1, 2),
+e AS (SELECT CAST(year(ORDERDATE) AS INTEGER) AS year, CAST(month(ORDERDATE) AS INTEGER) AS month,
+             sum(SALES) AS s FROM f
+      WHERE ORDERDATE IS NOT NULL AND SALES IS NOT NULL AND ORDERDATE < DATE '2019-07-01' GROUP BY 1, 2)
+SELECT year, month, CAST(coalesce(b.s, 0) AS DECIMAL(25,2)) AS booked,
+       CAST(coalesce(e.s, 0) AS DECIMAL(25,2)) AS extract,
+       CAST(coalesce(e.s, 0) - coalesce(b.s, 0) AS DECIMAL(26,2)) AS difference
+FROM b FULL JOIN e USING (year, month) ORDER BY 1, 2
+"""
