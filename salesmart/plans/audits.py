@@ -20,11 +20,15 @@ from salesmart.schemas import BUSINESS_COLUMNS
 def exact_duplicate_lines(lines: DataFrame) -> DataFrame:
     """Groups of two or more rows equal in every business column.
 
-    Counting distinct extract days per group is done by first collapsing rows
-    to (group, extract day) — a map-side combinable aggregate — and then
-    aggregating those per group, so no group's rows are gathered in a list.
+    The rows are hash-partitioned once on the business columns; that
+    partitioning already places each (group, extract day) and each group in
+    one partition, so both aggregates below (rows collapsed per extract day,
+    then per group) run without a further shuffle, and no group's rows are
+    gathered in a list. Whole rows are nearly all distinct, so combining
+    them before the shuffle would save nothing.
     """
-    per_day = (lines.groupBy(*BUSINESS_COLUMNS, "EXTRACT_DATE")
+    per_day = (lines.repartition(*BUSINESS_COLUMNS)
+               .groupBy(*BUSINESS_COLUMNS, "EXTRACT_DATE")
                .agg(F.count(F.lit(1)).alias("n"), F.min("LINE_POS").alias("p")))
     groups = (per_day.groupBy(*BUSINESS_COLUMNS)
               .agg(F.min("p").alias("first_pos"), F.sum("n").alias("copies"),

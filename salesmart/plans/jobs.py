@@ -21,6 +21,7 @@ from salesmart.plans import star, validation
 from salesmart.plans import warehouse as wh
 from salesmart.plans import warehouse_reports as whr
 from salesmart.sources import files
+from salesmart.sources.csv import read_csv, write_csv
 from salesmart.sources.tables import read_order_lines, read_warehouse
 
 WAREHOUSE_TARGETS = ("customer_accounts", "order_headers", "product_catalog",
@@ -170,35 +171,6 @@ def dimension_changes(batch: DataFrame, target: DataFrame, key: str) -> DataFram
 
 # -------------------------------------------------------------- CSV export
 
-# A null is written as the conventional \N marker, so that an empty string
-# (written as "") and a null stay apart when the file is read back.
-CSV_NULL = "\\N"
-CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": CSV_NULL,
-                     "emptyValue": '""', "ignoreLeadingWhiteSpace": "false",
-                     "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
-CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
-                    "nullValue": CSV_NULL, "emptyValue": "", "ignoreLeadingWhiteSpace": "false",
-                    "ignoreTrailingWhiteSpace": "false", "inferSchema": "false",
-                    "encoding": "UTF-8"}
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write UTF-8 CSV with a header; fields are quoted where needed, embedded
-    quotes doubled, nothing trimmed. A null is written as ``\\N`` and an empty
-    string as a quoted empty field, so each reads back as it was."""
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
-
-
-def read_csv(spark: SparkSession, path: str, columns=None) -> DataFrame:
-    """Read CSV written by ``write_csv``: every field as text, columns bound by
-    header name (a missing one raises ``ValueError``)."""
-    df = spark.read.options(**CSV_READ_OPTIONS).csv(path)
-    if columns is None:
-        return df
-    schemas.require_columns(df, columns)
-    return df.select(*columns)
-
-
 def csv_roundtrip(dim_customer: DataFrame, out_dir: str) -> DataFrame:
     """Export the customer dimension as CSV and read it back unchanged."""
     path = f"{out_dir}/dim_customer_csv"

@@ -144,3 +144,32 @@ def test_daily_upsert_applies_extracts_in_order_and_resumes(spark):
     assert _rows(again) == stepwise
     grouped = jobs.apply_extracts(spark, typed, target, _run(spark, "upsert3"), extracts_per_step=3)
     assert _rows(grouped) == stepwise
+
+
+def test_clean_measures_drops_nulls_and_zeroes_bad_text(spark):
+    from salesmart.operators.measures import clean_measures
+    # Invented amounts as text, as a CSV extract would deliver them.
+    df = spark.createDataFrame([(1, "12.50"), (2, None), (3, "abc"), (4, " 7"), (5, "-3.25")],
+                               "id long, SALES string")
+    got = dict((r[0], r[1]) for r in clean_measures(df, ["SALES"]).collect())
+    assert got == {1: D("12.50"), 3: D("0.00"), 4: D("7.00"), 5: D("-3.25")}
+
+
+def test_extract_read_from_csv_matches_parquet(spark, small_dir):
+    from salesmart.sources.csv import read_order_lines_csv, write_csv
+    lines = read_order_lines(spark, small_dir)
+    path = f"{_run(spark, 'extract-csv')}/order_lines"
+    write_csv(lines, path)
+    back = read_order_lines_csv(spark, path)
+    assert back.schema == lines.schema
+    assert _rows(back) == _rows(lines)
+
+
+def test_upsert_overwrites_matching_keys_and_keeps_the_rest(spark):
+    from salesmart.operators.upsert import upsert
+    target = spark.createDataFrame([(1997.0, "a"), (1998.0, "old"), (1998.5, "x")], "k double, v string")
+    batch = spark.createDataFrame([(1998.0, "new"), (1999.0, "added")], "k double, v string")
+    once = _rows(upsert(target, batch, ["k"]))
+    assert once == [(1997.0, "a"), (1998.0, "new"), (1998.5, "x"), (1999.0, "added")]
+    twice = spark.createDataFrame(once, "k double, v string")
+    assert _rows(upsert(twice, batch, ["k"])) == once
