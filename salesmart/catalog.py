@@ -12,6 +12,7 @@ shared work folder and return what they wrote. The command line
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.plans import audits, jobs, reports, segments, star, validation
 from salesmart.plans import warehouse as wh
@@ -254,8 +255,13 @@ def customer_segments_all_lines(spark, data_dir):
 
 # ---------------------------------------------------------- warehouse loads
 
-def _loaded(spark, data_dir) -> wh.Warehouse:
-    return wh.load_all(wh.build_stars(_lines(spark, data_dir)), _targets(spark, data_dir))
+def _staged(spark, data_dir, job: str, include=None) -> str:
+    """Run the warehouse loads (or the ones in ``include``) with each merged
+    table written before the next load reads it; returns the folder."""
+    out = new_run_dir(spark, job)
+    jobs.load_warehouse(spark, wh.build_stars(_lines(spark, data_dir)),
+                        _targets(spark, data_dir), out, include=include)
+    return out
 
 
 def load_customer(spark, data_dir):
@@ -265,11 +271,8 @@ def load_customer(spark, data_dir):
 
 
 def load_customer_order(spark, data_dir):
-    lines = _lines(spark, data_dir)
-    customers = wh.load_customer(star.dim_customer(lines),
-                                 read_warehouse(spark, data_dir, "customer_accounts")).table
-    return wh.load_customer_order(star.fact_customer_order(lines), customers,
-                                  read_warehouse(spark, data_dir, "order_headers")).table
+    out = _staged(spark, data_dir, "load_customer_order", {"customer", "customer_order"})
+    return spark.read.parquet(f"{out}/customer_order")
 
 
 def load_product(spark, data_dir):
@@ -283,7 +286,9 @@ def load_time(spark, data_dir):
 
 
 def load_sales_fact(spark, data_dir):
-    return _loaded(spark, data_dir).sales_fact.table
+    out = _staged(spark, data_dir, "load_sales_fact",
+                  {"customer", "customer_order", "product", "time", "sales_fact"})
+    return spark.read.parquet(f"{out}/sales_fact")
 
 
 def load_location(spark, data_dir):
@@ -295,8 +300,11 @@ def load_sales_by_location(spark, data_dir):
 
 
 def warehouse_rejects(spark, data_dir):
-    w = _loaded(spark, data_dir)
-    return wh.warehouse_rejects(w.customer_order, w.sales_fact, w.sales_by_location)
+    out = _staged(spark, data_dir, "warehouse_rejects")
+    parts = [spark.read.parquet(f"{out}/rejects/{name}")
+             .select(F.lit(name).alias("load"), "LINE_POS", "reason")
+             for name in ("customer_order", "sales_fact", "sales_by_location")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def customer_account_changes(spark, data_dir):
