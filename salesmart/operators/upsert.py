@@ -17,10 +17,18 @@ from pyspark.sql import Window
 def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Target rows whose key the batch lacks, plus every batch row.
 
-    The batch must hold one row per key and no null key.
+    One full outer join on the key: each side is read once (a batch that is
+    itself a deep plan is not computed twice), and both are shuffled by the
+    key as an anti-join would. The batch must hold one row per key and no
+    null key.
     """
-    keep = target.join(batch.select(*key), on=list(key), how="left_anti")
-    return keep.unionByName(batch.select(*target.columns))
+    cols = target.columns
+    incoming = batch.select(*[F.col(c).alias(f"_new_{c}") for c in cols]) \
+                    .withColumn("_incoming", F.lit(True))
+    cond = [F.col(k) == F.col(f"_new_{k}") for k in key]
+    joined = target.join(incoming, on=cond, how="full")
+    return joined.select(*[F.when(F.col("_incoming"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
+                           for c in cols])
 
 
 def merge_newest(current: DataFrame, batch: DataFrame, key: Sequence[str],
