@@ -9,6 +9,8 @@ completed and redoes the rest, so reruns give the same tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +55,17 @@ def _counts(spark: SparkSession, rows, schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def run_together(tasks):
+    """Run independent Spark actions from a few threads, so that their jobs
+    share the cluster instead of queueing; results come back in task order.
+    Spark schedules jobs from several threads at once."""
+    tasks = list(tasks)
+    if len(tasks) < 2:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=min(len(tasks), 8)) as pool:
+        return list(pool.map(lambda task: task(), tasks))
+
+
 # ------------------------------------------------------------ star refresh
 
 def publish_star(spark: SparkSession, lines: DataFrame, builders: dict, out_dir: str) -> DataFrame:
@@ -64,9 +77,10 @@ def publish_star(spark: SparkSession, lines: DataFrame, builders: dict, out_dir:
     """
     bound = schemas.bind(lines, schemas.ORDER_LINES).persist()
     try:
-        rows = []
-        for name, build in builders.items():
-            rows.append((name, write_counted(build(bound), f"{out_dir}/{name}")))
+        names = list(builders)
+        counts = run_together([(lambda n=n: write_counted(builders[n](bound), f"{out_dir}/{n}"))
+                               for n in names])
+        rows = list(zip(names, counts))
     finally:
         bound.unpersist()
     return _counts(spark, rows, "table string, rows bigint")
@@ -84,7 +98,7 @@ def load_warehouse(spark: SparkSession, stars: dict[str, DataFrame],
     rerun with the same ``out_dir`` after a stop keeps the tables already
     completed and redoes the others.
     """
-    rows = []
+    counts = {}
 
     def stage(name, result):
         if result.checked is not None:
@@ -95,10 +109,11 @@ def load_warehouse(spark: SparkSession, stars: dict[str, DataFrame],
         finally:
             if result.checked is not None:
                 result.checked.unpersist()
-        rows.append((name, table_rows, rejected))
+        counts[name] = (name, table_rows, rejected)
         return wh.LoadResult(table, rejects)
 
-    wh.load_all(stars, targets, stage, include=include)
+    loaded = wh.load_all(stars, targets, stage, include=include, run_wave=run_together)
+    rows = [counts[name] for name, _ in loaded.items()]
     return _counts(spark, rows, "table string, rows bigint, rejected bigint")
 
 
@@ -114,11 +129,11 @@ def daily_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
     """
     lines = schemas.bind(read_order_lines(spark, data_dir), schemas.ORDER_LINES).persist()
     try:
-        rows = []
-        for group in (star.SALES_STAR, star.CUSTOMER_ORDER_STAR, star.LOCATION_STAR):
-            for name, build in group.items():
-                _, published = write_once(spark, build(lines), f"{out_dir}/star/{name}")
-                rows.append(("star", name, published))
+        builders = {**star.SALES_STAR, **star.CUSTOMER_ORDER_STAR, **star.LOCATION_STAR}
+        published = run_together([
+            (lambda n=n: write_once(spark, builders[n](lines), f"{out_dir}/star/{n}")[1])
+            for n in builders])
+        rows = [("star", name, count) for name, count in zip(builders, published)]
     finally:
         lines.unpersist()
     stars = {name: spark.read.parquet(f"{out_dir}/star/{name}") for _, name, _ in rows}

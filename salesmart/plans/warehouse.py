@@ -243,8 +243,30 @@ class Warehouse:
         return [(name, r) for name, r in pairs if r is not None]
 
 
+# Loads in dependency order: each wave only needs the waves before it, so
+# the loads of one wave may run at the same time.
+LOAD_WAVES = [["customer", "product", "time", "location", "sales_by_location"],
+              ["customer_order"],
+              ["sales_fact"]]
+
+
+def _builders(stars: dict[str, DataFrame], targets: dict[str, DataFrame], done: dict):
+    return {
+        "customer": lambda: load_customer(stars["dim_customer"], targets["customer_accounts"]),
+        "product": lambda: load_product(stars["dim_product"], targets["product_catalog"]),
+        "time": lambda: load_time(stars["dim_time"], targets["loaded_dates"]),
+        "location": lambda: load_location(stars["dim_location"]),
+        "sales_by_location": lambda: load_sales_by_location(stars["fact_sales_by_location"]),
+        "customer_order": lambda: load_customer_order(
+            stars["fact_customer_order"], done["customer"].table, targets["order_headers"]),
+        "sales_fact": lambda: load_sales_fact(
+            stars["fact_sales"], done["customer_order"].table, done["product"].table,
+            done["time"].table, targets["booked_sales"]),
+    }
+
+
 def load_all(stars: dict[str, DataFrame], targets: dict[str, DataFrame], stage=None,
-             include=None) -> Warehouse:
+             include=None, run_wave=None) -> Warehouse:
     """Run the seven loads in dependency order.
 
     ``stars`` holds the star tables by name and ``targets`` the warehouse tables
@@ -253,24 +275,19 @@ def load_all(stars: dict[str, DataFrame], targets: dict[str, DataFrame], stage=N
     it read back; later loads then see the stored parents instead of
     recomputing them. ``include`` limits the loads to the named tables (their
     parents must be included too); the others are left as None.
+    ``run_wave(tasks)`` runs one wave's callables and returns their results
+    in order; by default one after another.
     """
     stage = stage or (lambda name, result: result)
-
-    def run(name, build):
-        return stage(name, build()) if include is None or name in include else None
-
-    customer = run("customer", lambda: load_customer(stars["dim_customer"],
-                                                     targets["customer_accounts"]))
-    orders = run("customer_order", lambda: load_customer_order(
-        stars["fact_customer_order"], customer.table, targets["order_headers"]))
-    product = run("product", lambda: load_product(stars["dim_product"], targets["product_catalog"]))
-    time = run("time", lambda: load_time(stars["dim_time"], targets["loaded_dates"]))
-    sales = run("sales_fact", lambda: load_sales_fact(
-        stars["fact_sales"], orders.table, product.table, time.table, targets["booked_sales"]))
-    location = run("location", lambda: load_location(stars["dim_location"]))
-    by_location = run("sales_by_location",
-                      lambda: load_sales_by_location(stars["fact_sales_by_location"]))
-    return Warehouse(customer, orders, product, time, sales, location, by_location)
+    run_wave = run_wave or (lambda tasks: [task() for task in tasks])
+    done: dict = {}
+    builders = _builders(stars, targets, done)
+    for wave in LOAD_WAVES:
+        names = [n for n in wave if include is None or n in include]
+        tasks = [(lambda n=n: stage(n, builders[n]())) for n in names]
+        done.update(zip(names, run_wave(tasks)))
+    return Warehouse(*[done.get(n) for n in ("customer", "customer_order", "product", "time",
+                                            "sales_fact", "location", "sales_by_location")])
 
 
 def build_stars(lines: DataFrame) -> dict[str, DataFrame]:
