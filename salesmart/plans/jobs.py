@@ -277,3 +277,32 @@ def latest_per_fact_key(typed_lines: DataFrame, target: DataFrame) -> DataFrame:
     """The table that applying every extract gives, computed in one merge."""
     return merge_newest(versioned(target), extract_facts(typed_lines), SALES_FACT_KEY, VERSION) \
         .select(*schemas.SALES_FACT.fieldNames())
+
+
+DAILY_REFRESH_SQL = (
+    "SELECT 'star' AS layer, \"table\", rows FROM (" + star.SALES_STAR_REFRESH_SQL
+    + "\nUNION ALL " + star.CUSTOMER_ORDER_STAR_REFRESH_SQL
+    + "\nUNION ALL " + star.LOCATION_STAR_REFRESH_SQL + ")"
+    + "\nUNION ALL SELECT 'warehouse', \"table\", rows FROM (" + wh.LOAD_WAREHOUSE_SQL + ")")
+
+CSV_EXPORT_ROUNDTRIP_SQL = star.DIM_CUSTOMER_SQL
+
+# Every extract applied in date order: per key the row of the latest extract,
+# ties by the greatest LINE_POS; keys no extract holds keep their target row.
+DAILY_SALES_FACT_UPSERT_SQL = f"""
+WITH typed AS ({validation.TYPED_ORDER_LINES_SQL}),
+latest AS (SELECT ORDERNUMBER AS order_number, PRODUCTCODE AS product_code, ORDERDATE AS order_date,
+                  QUANTITYORDERED AS quantity_ordered, PRICEEACH AS price_each,
+                  CAST(QUANTITYORDERED * PRICEEACH AS DECIMAL(15,2)) AS sales
+           FROM typed QUALIFY row_number() OVER (PARTITION BY ORDERNUMBER, PRODUCTCODE, ORDERDATE
+                                                 ORDER BY EXTRACT_DATE DESC, LINE_POS DESC) = 1)
+SELECT * FROM booked_sales b WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.order_number = b.order_number
+      AND l.product_code = b.product_code AND l.order_date = b.order_date)
+UNION ALL SELECT * FROM latest
+"""
+
+MONTHLY_SALES_AFTER_LOAD_SQL = f"""
+WITH s AS ({wh.LOAD_SALES_FACT_SQL}), t AS ({wh.LOAD_TIME_SQL})
+SELECT t.year, t.month, CAST(sum(s.sales) AS DECIMAL(25,2)) AS total_sales
+FROM s JOIN t ON s.order_date = t.order_date GROUP BY 1, 2 ORDER BY 1, 2
+"""

@@ -486,3 +486,10 @@ SELECT CUSTOMERNAME, min(ORDERDATE) AS first_order, max(ORDERDATE) AS last_order
 FROM (SELECT DISTINCT * EXCLUDE (LINE_POS, EXTRACT_DATE) FROM typed)
 GROUP BY 1 ORDER BY 1
 """
+
+COUNTRY_SERIES_SQL = f"""
+SELECT COUNTRY, list(period ORDER BY period) AS periods, list(total_sales ORDER BY period) AS totals,
+       '{{"label":' || to_json(COUNTRY) || ',"data":['
+         || string_agg(CAST(total_sales AS VARCHAR), ',' ORDER BY period) || ']}}' AS json
+FROM ({SALES_BY_COUNTRY_MONTH_SQL}) GROUP BY 1 ORDER BY 1
+"""

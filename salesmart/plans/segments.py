@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from salesmart.operators.kmeans import segment
 from salesmart.operators.kmeans_seeded import segment_seeded
 from salesmart.plans.reports import all_lines_totals
+from salesmart.plans.star import FACT_CUSTOMER_ORDER_SQL
+from salesmart.plans.warehouse import LOAD_CUSTOMER_ORDER_SQL
 from salesmart.plans.warehouse_reports import customer_totals
 
 LABELS = ["Low Value", "Medium Value", "High Value"]
@@ -112,3 +114,25 @@ FROM labelled ORDER BY customer_name
 
 CUSTOMER_SEGMENTS_SQL = _KMEANS_SQL.format(totals="""
 SELECT customer_name, CAST(sum(sales) AS DECIMAL(25,2)) AS total_sales FROM order_headers GROUP BY 1""")
+
+SEGMENTS_AFTER_LOAD_SQL = _KMEANS_SQL.format(totals=f"""
+SELECT customer_name, CAST(sum(sales) AS DECIMAL(25,2)) AS total_sales
+FROM ({LOAD_CUSTOMER_ORDER_SQL}) GROUP BY 1""")
+
+CUSTOMER_SEGMENTS_ALL_LINES_SQL = _KMEANS_SQL.format(totals=f"""
+SELECT CUSTOMERNAME AS customer_name, CAST(sum(SALES) AS DECIMAL(25,2)) AS total_sales
+FROM ({FACT_CUSTOMER_ORDER_SQL}) WHERE CUSTOMERNAME IS NOT NULL AND SALES IS NOT NULL GROUP BY 1""")
+
+SEGMENT_COUNTS_SQL = f"""
+SELECT segment, count(*) AS customers FROM ({CUSTOMER_SEGMENTS_SQL}) GROUP BY 1 ORDER BY 1
+"""
+
+CUSTOMERS_IN_SEGMENT_SQL = f"""
+SELECT customer_name, segment FROM ({CUSTOMER_SEGMENTS_SQL}) ORDER BY 1
+"""
+
+SEGMENT_SALES_SUMMARY_SQL = f"""
+SELECT segment, count(*) AS customers, CAST(sum(total_sales) AS DECIMAL(35,2)) AS total_sales,
+       min(total_sales) AS min_total, max(total_sales) AS max_total
+FROM ({CUSTOMER_SEGMENTS_SQL}) GROUP BY 1 ORDER BY 4
+"""

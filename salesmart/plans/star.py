@@ -150,3 +150,16 @@ SELECT CUSTOMERNAME, PRODUCTLINE, COUNTRY, ADDRESSLINE1
 FROM order_lines WHERE CUSTOMERNAME IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY CUSTOMERNAME ORDER BY LINE_POS) = 1
 """
+
+
+def _counts_sql(tables: dict[str, str]) -> str:
+    parts = [f"SELECT '{name}' AS \"table\", count(*) AS rows FROM ({sql})" for name, sql in tables.items()]
+    return "\nUNION ALL ".join(parts)
+
+
+SALES_STAR_REFRESH_SQL = _counts_sql({"fact_sales": FACT_SALES_SQL, "dim_product": DIM_PRODUCT_SQL,
+                                      "dim_time": DIM_TIME_SQL})
+CUSTOMER_ORDER_STAR_REFRESH_SQL = _counts_sql({"fact_customer_order": FACT_CUSTOMER_ORDER_SQL,
+                                               "dim_customer": DIM_CUSTOMER_SQL})
+LOCATION_STAR_REFRESH_SQL = _counts_sql({"fact_sales_by_location": FACT_SALES_BY_LOCATION_SQL,
+                                         "dim_location": DIM_LOCATION_SQL, "dim_time_loc": DIM_TIME_SQL})

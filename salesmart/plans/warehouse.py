@@ -427,3 +427,22 @@ SELECT coalesce(b.product_code, t.product_code) AS product_code,
             ELSE 'changed' END AS change
 FROM b FULL JOIN product_catalog t ON b.product_code = t.product_code ORDER BY 1
 """
+
+LOAD_WAREHOUSE_SQL = f"""
+SELECT 'customer' AS "table", (SELECT count(*) FROM ({LOAD_CUSTOMER_SQL})) AS rows,
+       (SELECT count(*) FROM ({_CUSTOMER_BATCH_SQL}) WHERE contact_first_name IS NULL
+          OR contact_last_name IS NULL OR phone IS NULL OR address IS NULL OR city IS NULL
+          OR country IS NULL OR deal_size IS NULL) AS rejected
+UNION ALL SELECT 'customer_order', (SELECT count(*) FROM ({LOAD_CUSTOMER_ORDER_SQL})),
+       (SELECT count(*) FROM ({_CUSTOMER_ORDER_CHECKED_SQL} SELECT * FROM checked) WHERE reason IS NOT NULL)
+UNION ALL SELECT 'product', (SELECT count(*) FROM ({LOAD_PRODUCT_SQL})),
+       (SELECT count(*) FROM ({star.DIM_PRODUCT_SQL}) WHERE PRODUCTLINE IS NULL OR MSRP IS NULL)
+UNION ALL SELECT 'time', (SELECT count(*) FROM ({LOAD_TIME_SQL})), 0
+UNION ALL SELECT 'sales_fact', (SELECT count(*) FROM ({LOAD_SALES_FACT_SQL})),
+       (SELECT count(*) FROM ({_SALES_FACT_CHECKED_SQL} SELECT * FROM checked) WHERE reason IS NOT NULL)
+UNION ALL SELECT 'location', (SELECT count(*) FROM ({LOAD_LOCATION_SQL})),
+       (SELECT count(*) FROM ({star.DIM_LOCATION_SQL}) WHERE PRODUCTLINE IS NULL OR COUNTRY IS NULL
+          OR ADDRESSLINE1 IS NULL)
+UNION ALL SELECT 'sales_by_location', (SELECT count(*) FROM ({LOAD_SALES_BY_LOCATION_SQL})),
+       (SELECT count(*) FROM ({star.FACT_SALES_BY_LOCATION_SQL}) WHERE {_LOCATION_NULLS})
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import period
 from salesmart.functions.money import line_revenue
 from salesmart.operators.upsert import upsert
-from salesmart.plans.star import FACT_SALES_KEY, with_order_date
+from salesmart.plans.star import FACT_SALES_KEY, FACT_SALES_SQL, with_order_date
 from salesmart.schemas import TOTAL
 from salesmart.sources import versions
 from salesmart.streaming.source import run_until_caught_up
@@ -66,3 +66,10 @@ def monthly_sales_batch(fact_sales: DataFrame) -> DataFrame:
             .groupBy(period("ORDERDATE").alias("period"))
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("SALES").cast(TOTAL).alias("total_sales"))
             .orderBy("period"))
+
+
+STREAM_MONTHLY_SALES_SQL = f"""
+SELECT strftime(ORDERDATE, '%Y-%m') AS period, count(*) AS lines,
+       CAST(sum(SALES) AS DECIMAL(25,2)) AS total_sales
+FROM ({FACT_SALES_SQL}) WHERE ORDERDATE IS NOT NULL AND SALES IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
