@@ -460,7 +460,8 @@ FROM (SELECT DISTINCT * EXCLUDE (LINE_POS, EXTRACT_DATE) FROM typed)
 WHERE DEALSIZE IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
 """
 
-APPROX_DISTINCT_CUSTOMERS_BY_MONTH_SQL = _TYPED_CTE + """
+# The exact counts the estimates are checked against.
+EXACT_DISTINCT_CUSTOMERS_BY_MONTH_SQL = _TYPED_CTE + """
 SELECT strftime(ORDERDATE, '%Y-%m') AS period, count(DISTINCT CUSTOMERNAME) AS customers
 FROM typed GROUP BY 1 ORDER BY 1
 """

@@ -18,7 +18,6 @@ from salesmart.plans.warehouse import LOAD_CUSTOMER_ORDER_SQL
 from salesmart.plans.warehouse_reports import customer_totals
 
 LABELS = ["Low Value", "Medium Value", "High Value"]
-SEGMENTS = ["All"] + LABELS
 
 
 def segment_totals(totals: DataFrame, name: str = "customer_name") -> DataFrame:

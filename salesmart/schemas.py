@@ -41,9 +41,6 @@ ORDER_LINES = T.StructType([
 BUSINESS_COLUMNS = [f.name for f in ORDER_LINES.fields
                     if f.name not in ("LINE_POS", "EXTRACT_DATE")]
 
-CUSTOMER_ATTRIBUTES = ["CONTACTFIRSTNAME", "CONTACTLASTNAME", "PHONE",
-                       "ADDRESSLINE1", "CITY", "COUNTRY", "DEALSIZE"]
-
 # Warehouse tables, keyed by natural keys.
 CUSTOMER = T.StructType([
     T.StructField("customer_name", T.StringType()),
@@ -125,8 +122,3 @@ def bind(df: DataFrame, schema: T.StructType) -> DataFrame:
             c = c.cast(field.dataType)
         cols.append(c.alias(field.name))
     return df.select(*cols)
-
-
-def empty(spark, schema: T.StructType) -> DataFrame:
-    """An empty DataFrame with ``schema``."""
-    return spark.createDataFrame([], schema)

@@ -6,16 +6,14 @@ import os
 import pytest
 
 from salesmart import catalog
-from salesmart.plans import reports, star, validation
+from salesmart.plans import reports, star
 from tests.compare import duck
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_distinct_customers_within_five_percent(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
-    _, exact = duck(data_dir, f"""
-        SELECT strftime(ORDERDATE, '%Y-%m'), count(DISTINCT CUSTOMERNAME)
-        FROM ({validation.TYPED_ORDER_LINES_SQL}) GROUP BY 1""")
+    _, exact = duck(data_dir, reports.EXACT_DISTINCT_CUSTOMERS_BY_MONTH_SQL)
     want = dict(exact)
     got = {r[0]: r[1] for r in catalog.approx_distinct_customers_by_month(spark, data_dir).collect()}
     assert got.keys() == want.keys()
