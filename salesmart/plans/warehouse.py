@@ -244,9 +244,10 @@ class Warehouse:
 
 
 # Loads in dependency order: each wave only needs the waves before it, so
-# the loads of one wave may run at the same time.
-LOAD_WAVES = [["customer", "product", "time", "location", "sales_by_location"],
-              ["customer_order"],
+# the loads of one wave may run at the same time. Orders need customers;
+# sales facts need orders, products and dates; the rest need nothing.
+LOAD_WAVES = [["customer"],
+              ["customer_order", "product", "time", "location", "sales_by_location"],
               ["sales_fact"]]
 
 
