@@ -9,6 +9,7 @@ completed and redoes the rest, so reruns give the same tables.
 
 from __future__ import annotations
 
+import datetime
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,7 +23,7 @@ from salesmart.plans import segments as seg
 from salesmart.plans import star, validation
 from salesmart.plans import warehouse as wh
 from salesmart.plans import warehouse_reports as whr
-from salesmart.sources import files
+from salesmart.sources import files, versions
 from salesmart.sources.csv import read_csv, write_csv
 from salesmart.sources.tables import read_order_lines, read_warehouse
 
@@ -216,52 +217,57 @@ def versioned(target: DataFrame) -> DataFrame:
                          F.lit(None).cast("long").alias("_pos"))
 
 
-def _applied_through(spark: SparkSession, state_dir: str) -> str | None:
-    done = [d.split("=", 1)[1] for d in files.list_dirs(spark, f"{state_dir}/table")
-            if d.startswith("through=") and files.is_complete(spark, f"{state_dir}/table/{d}")]
-    return max(done) if done else None
+def fact_log(spark: SparkSession, state_dir: str, target: DataFrame) -> versions.ChangeLog:
+    """The sales-fact table kept as snapshots plus per-step changes."""
+    return versions.ChangeLog(spark, f"{state_dir}/table", versioned(target),
+                              lambda base, rows: merge_newest(base, rows, SALES_FACT_KEY, VERSION))
 
 
 def apply_extracts(spark: SparkSession, typed_lines: DataFrame, target: DataFrame,
                    state_dir: str, extracts_per_step: int = 1,
-                   max_steps: int | None = None) -> DataFrame:
+                   max_steps: int | None = None, compact_every: int = 30) -> DataFrame:
     """Apply the daily extracts in ascending EXTRACT_DATE as upserts.
 
     A row replaces the current row of its (order, product, date) or is added;
-    nothing is deleted and no parent is checked. After each step the whole
-    table is written to ``state_dir/table/through=<last extract applied>``; the
-    folder's commit marker records the step, so a restart resumes after the
-    last committed extract and never applies one twice. ``extracts_per_step``
-    sets how many pending extracts one step applies: 1 for the daily run, more
-    to catch up on a backlog (rows carry their extract day and position, and
-    the newest wins, so grouping gives the same table). ``max_steps`` stops
-    early, as a scheduler's stop would.
+    nothing is deleted and no parent is checked. Each step appends its
+    extracts' rows to the table's change log under ``step=<yyyymmdd of the
+    last extract applied>``; the folder's commit marker records the step, so
+    a restart resumes after the last committed extract and never applies one
+    twice. Every ``compact_every`` steps, and at the end, the table is
+    written whole as a snapshot. ``extracts_per_step`` sets how many pending
+    extracts one step applies: 1 for the daily run, more to catch up on a
+    backlog (rows carry their extract day and position and the newest wins,
+    so grouping gives the same table). ``max_steps`` stops early, as a
+    scheduler's stop would.
 
     Returns the current table without the version columns.
     """
-    through = _applied_through(spark, state_dir)
-    facts = extract_facts(typed_lines)
-    pending = facts.select("_extract").distinct()
-    if through is not None:
-        pending = pending.where(F.col("_extract") > F.lit(through).cast("date"))
-    # One value per extract day: the schedule is as long as the calendar.
-    days = [r["_extract"] for r in pending.orderBy("_extract").collect()]
-    if through is None:
-        current = versioned(target)
-    else:
-        current = spark.read.parquet(f"{state_dir}/table/through={through}")
-    steps = 0
-    for i in range(0, len(days), extracts_per_step):
-        if max_steps is not None and steps >= max_steps:
-            break
-        group = days[i:i + extracts_per_step]
-        batch = facts.where(F.col("_extract").isin(group))
-        merged = merge_newest(current, batch, SALES_FACT_KEY, VERSION)
-        path = f"{state_dir}/table/through={group[-1].isoformat()}"
-        merged.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-        steps += 1
-    return current.select(*schemas.SALES_FACT.fieldNames())
+    log = fact_log(spark, state_dir, target)
+    done = log.steps()
+    # Every step reads its extracts from the one validated copy of the lines.
+    facts = extract_facts(typed_lines).persist()
+    try:
+        pending = facts.select("_extract").distinct()
+        if done:
+            last = datetime.datetime.strptime(str(done[-1]), "%Y%m%d").date()
+            pending = pending.where(F.col("_extract") > F.lit(last))
+        # One value per extract day: the schedule is as long as the calendar.
+        days = [r["_extract"] for r in pending.orderBy("_extract").collect()]
+        steps = 0
+        for i in range(0, len(days), extracts_per_step):
+            if max_steps is not None and steps >= max_steps:
+                break
+            group = days[i:i + extracts_per_step]
+            step = int(group[-1].strftime("%Y%m%d"))
+            log.append(step, facts.where(F.col("_extract").isin(group)))
+            steps += 1
+            if steps % compact_every == 0:
+                log.compact(step)
+        if steps and steps % compact_every:
+            log.compact(log.steps()[-1])
+    finally:
+        facts.unpersist()
+    return log.current().select(*schemas.SALES_FACT.fieldNames())
 
 
 def daily_sales_fact_upsert(spark: SparkSession, data_dir: str, state_dir: str,

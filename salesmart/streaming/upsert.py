@@ -1,11 +1,13 @@
 """Streaming upsert of the warehouse sales facts.
 
 Each micro-batch is validated, mapped to sales facts versioned by (extract
-day, LINE_POS), and merged with the current table so that the newest version
-of every key wins; the merged table is written as version ``batch id``. The
-result is the same however the stream is cut into batches or in which order
-files arrive, and a batch replayed after a restart rewrites its own version
-from the version before it, so nothing is applied twice.
+day, LINE_POS) and appended to the table's change log as step ``batch id``;
+every few batches the log is compacted into a snapshot. Reading the table
+merges the snapshot with later changes so that the newest version of every
+key wins. A batch therefore costs its own size, the result is the same
+however the stream is cut into batches or in which order files arrive, and a
+batch replayed after a restart rewrites its own step, so nothing is applied
+twice.
 """
 
 from __future__ import annotations
@@ -13,37 +15,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import schemas
-from salesmart.operators.upsert import merge_newest
-from salesmart.plans.jobs import SALES_FACT_KEY, VERSION, extract_facts, versioned
+from salesmart.plans.jobs import extract_facts, fact_log
 from salesmart.plans.validation import typed_order_lines
-from salesmart.sources import versions
 from salesmart.streaming.source import run_until_caught_up
 
 
-def sales_fact_writer(stream: DataFrame, target: DataFrame, table_dir: str,
-                      checkpoint_dir: str):
-    """A stream writer that upserts each micro-batch into the versioned fact table."""
-    spark = stream.sparkSession
+COMPACT_EVERY = 10
+
+
+def sales_fact_writer(stream: DataFrame, target: DataFrame, state_dir: str,
+                      checkpoint_dir: str, compact_every: int = COMPACT_EVERY):
+    """A stream writer that upserts each micro-batch into the fact table's log."""
+    log = fact_log(stream.sparkSession, state_dir, target)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        base = versions.latest(spark, table_dir, below=batch_id)
-        current = versioned(target) if base is None else versions.read_version(spark, table_dir, base)
-        facts = extract_facts(typed_order_lines(batch))
-        versions.write_version(merge_newest(current, facts, SALES_FACT_KEY, VERSION),
-                               table_dir, batch_id)
+        log.append(batch_id, extract_facts(typed_order_lines(batch)))
+        if (batch_id + 1) % compact_every == 0:
+            log.compact(batch_id)
 
     return (stream.writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint_dir))
 
 
-def upsert_stream(stream: DataFrame, target: DataFrame, table_dir: str,
+def upsert_stream(stream: DataFrame, target: DataFrame, state_dir: str,
                   checkpoint_dir: str) -> None:
     """Process everything landed so far, then stop."""
-    run_until_caught_up(sales_fact_writer(stream, target, table_dir, checkpoint_dir))
+    run_until_caught_up(sales_fact_writer(stream, target, state_dir, checkpoint_dir))
 
 
-def current_facts(spark: SparkSession, table_dir: str, target: DataFrame) -> DataFrame:
+def current_facts(spark: SparkSession, state_dir: str, target: DataFrame) -> DataFrame:
     """The sales-fact table as of the last committed micro-batch."""
-    last = versions.latest(spark, table_dir)
-    table = target if last is None else versions.read_version(spark, table_dir, last)
-    return table.select(*schemas.SALES_FACT.fieldNames())
+    return fact_log(spark, state_dir, target).current().select(*schemas.SALES_FACT.fieldNames())

@@ -137,13 +137,16 @@ def test_daily_upsert_applies_extracts_in_order_and_resumes(spark):
     assert got == {(7, "P1"): 9, (8, "P2"): 3, (9, "P9"): 1}
     stopped = _run(spark, "upsert2")
     jobs.apply_extracts(spark, typed, target, stopped, extracts_per_step=1, max_steps=2)
-    assert files.list_dirs(spark, f"{stopped}/table") == ["through=2019-01-06", "through=2019-01-07"]
+    assert files.list_dirs(spark, f"{stopped}/table/changes") == ["step=20190106", "step=20190107"]
     resumed = jobs.apply_extracts(spark, typed, target, stopped, extracts_per_step=1)
     assert _rows(resumed) == stepwise
     again = jobs.apply_extracts(spark, typed, target, stopped, extracts_per_step=1)
     assert _rows(again) == stepwise
     grouped = jobs.apply_extracts(spark, typed, target, _run(spark, "upsert3"), extracts_per_step=3)
     assert _rows(grouped) == stepwise
+    compacting = jobs.apply_extracts(spark, typed, target, _run(spark, "upsert4"),
+                                     extracts_per_step=1, compact_every=1)
+    assert _rows(compacting) == stepwise
 
 
 def test_clean_measures_drops_nulls_and_zeroes_bad_text(spark):

@@ -58,10 +58,10 @@ def test_stream_validation_is_exactly_once(spark, small_dir, run_dir):
 def test_stream_upsert_equals_the_batch_merge(spark, small_dir, run_dir):
     base = f"{run_dir}/upsert"
     target = read_warehouse(spark, small_dir, "booked_sales")
-    lines = _run_twice(spark, small_dir, run_dir, "upsert", lambda s: upsert.upsert_stream(
-        s, target, f"{base}/table", f"{base}/checkpoint"))
+    lines = _run_twice(spark, small_dir, run_dir, "upsert", lambda s: upsert.run_until_caught_up(
+        upsert.sales_fact_writer(s, target, f"{base}/state", f"{base}/checkpoint", compact_every=2)))
     expected = jobs.latest_per_fact_key(validation.typed_order_lines(lines), target)
-    assert _rows(upsert.current_facts(spark, f"{base}/table", target)) == _rows(expected)
+    assert _rows(upsert.current_facts(spark, f"{base}/state", target)) == _rows(expected)
 
 
 def test_stream_monthly_sales_counts_resent_lines_once(spark, small_dir, run_dir):
@@ -70,3 +70,19 @@ def test_stream_monthly_sales_counts_resent_lines_once(spark, small_dir, run_dir
         s, f"{base}/table", f"{base}/checkpoint"))
     expected = monthly.monthly_sales_batch(star.fact_sales(lines))
     assert _rows(monthly.current_monthly(spark, f"{base}/table")) == _rows(expected)
+
+
+def test_change_log_merges_steps_in_any_order(spark, run_dir):
+    from salesmart.operators.upsert import merge_newest
+    from salesmart.sources.versions import ChangeLog
+    schema = "k long, v string, ver long"
+    initial = spark.createDataFrame([(1, "a", None), (2, "b", None)], schema)
+    log = ChangeLog(spark, f"{run_dir}/log", initial,
+                    lambda base, rows: merge_newest(base, rows, ["k"], ["ver"]))
+    log.append(5, spark.createDataFrame([(2, "late", 5), (3, "c", 5)], schema))
+    log.append(3, spark.createDataFrame([(2, "early", 3), (1, "a2", 3)], schema))
+    assert _rows(log.current()) == [(1, "a2", 3), (2, "late", 5), (3, "c", 5)]
+    log.compact(5)
+    log.append(6, spark.createDataFrame([(3, "c2", 6)], schema))
+    assert _rows(log.current()) == [(1, "a2", 3), (2, "late", 5), (3, "c2", 6)]
+    assert log.steps() == [3, 5, 6]
