@@ -17,6 +17,7 @@ from salesmart.plans.star import FACT_CUSTOMER_ORDER_SQL
 from salesmart.plans.warehouse import LOAD_CUSTOMER_ORDER_SQL
 from salesmart.plans.warehouse_reports import customer_totals
 
+# The segment names, for the clusters in ascending order of their centroid.
 LABELS = ["Low Value", "Medium Value", "High Value"]
 
 

@@ -20,6 +20,7 @@ REASON = "reason"
 
 
 def _checks():
+    # The checks in the order they run, each with the reason a failing line gets.
     return [
         (F.col("ORDERNUMBER").isNull(), "no order"),
         (F.col("PRODUCTCODE").isNull(), "no product"),
