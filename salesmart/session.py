@@ -8,11 +8,31 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Settings for a large cluster. Shuffles start wide and adaptive execution
+# merges small partitions at run time towards the advisory size, splits
+# skewed join partitions and turns joins with a small measured side into
+# broadcasts. Streaming state (every fact key seen by the monthly stream)
+# lives in RocksDB on executor disk instead of the JVM heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "salesmart",
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Return a session with adaptive execution on and the web UI off.
 
-    On a cluster, leave ``master`` as ``None`` and let spark-submit decide.
+    On a cluster, leave ``master`` as ``None`` and let spark-submit decide;
+    the session then takes ``CLUSTER_SETTINGS`` for anything spark-submit did
+    not set. A local master keeps Spark's defaults, with ``shuffle_partitions``
+    if given.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -24,7 +44,14 @@ def build_session(master: str | None = None, app_name: str = "salesmart",
                .config("spark.sql.session.timeZone", "UTC"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if not spark.sparkContext.master.startswith("local"):
+        given = spark.sparkContext.getConf()
+        for key, value in CLUSTER_SETTINGS.items():
+            if not given.contains(key) and not (key == "spark.sql.shuffle.partitions"
+                                                and shuffle_partitions):
+                spark.conf.set(key, value)
+    return spark
 
 
 def shared_work_dir(spark: SparkSession) -> str:
