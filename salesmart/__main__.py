@@ -3,6 +3,7 @@
     python -m salesmart list
     python -m salesmart run sales_by_product_line --data /path/to/tables
     python -m salesmart run daily_refresh --data /path/to/tables --out /path/to/result
+    python -m salesmart run sales_by_country --data /path/to/tables --explain
 
 ``run`` shows the first rows, or writes the whole result as Parquet with
 ``--out``. Jobs that write tables use the session's ``spark.checkpoint.dir``
@@ -34,6 +35,7 @@ def main(argv=None) -> None:
     run.add_argument("--out", help="write the result here as Parquet instead of showing it")
     run.add_argument("--rows", type=int, default=20)
     run.add_argument("--master", help="Spark master, e.g. local[8]; spark-submit sets it otherwise")
+    run.add_argument("--explain", action="store_true", help="print the formatted plan first")
     args = parser.parse_args(argv)
     queries = available()
     if args.command == "list":
@@ -42,6 +44,8 @@ def main(argv=None) -> None:
         return
     spark = build_session(master=args.master)
     result = queries[args.query](spark, args.data)
+    if args.explain:
+        result.explain("formatted")
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
