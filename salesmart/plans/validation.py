@@ -17,6 +17,7 @@ from salesmart.plans.star import PARSED_DATE_SQL
 from salesmart.schemas import ORDER_LINES
 
 REASON = "reason"
+RAW_DATE = "ORDERDATE_TEXT"
 
 
 def _checks():
@@ -33,12 +34,21 @@ def _checks():
 
 
 def with_reason(lines: DataFrame) -> DataFrame:
-    """The extract with ORDERDATE parsed to a date and ``reason`` set to the
-    first failed check, or null for a line fit to load."""
-    typed = lines.withColumn("ORDERDATE", parse_order_date("ORDERDATE"))
+    """The extract with ORDERDATE parsed to a date (the raw text kept as
+    ORDERDATE_TEXT) and ``reason`` set to the first failed check, or null for
+    a line fit to load."""
+    typed = (lines.withColumn(RAW_DATE, F.col("ORDERDATE"))
+             .withColumn("ORDERDATE", parse_order_date("ORDERDATE")))
     return typed.withColumn(REASON, first_failure(_checks()))
 
 
+def quarantine_rows(checked: DataFrame) -> DataFrame:
+    """Rejected lines as they arrived (ORDERDATE as raw text) with their reason."""
+    return (checked.where(F.col(REASON).isNotNull())
+            .select(*[F.col(RAW_DATE).alias(c) if c == "ORDERDATE" else F.col(c)
+                      for c in ORDER_LINES.fieldNames()], REASON))
+
+
 def typed_order_lines(lines: DataFrame) -> DataFrame:
     """Lines that pass every check, every column as stored but ORDERDATE typed."""
     checked = with_reason(lines)

@@ -2,7 +2,7 @@
 
 Each micro-batch is checked as the batch validation does and written into a
 folder named after the batch id, one for typed lines and one for rejected
-lines. A batch replayed after a restart overwrites its own folders, so every
+lines (kept as they arrived, with the reason). A batch replayed after a restart overwrites its own folders, so every
 line appears once however often the batch ran; the checkpoint records which
 files each batch read. No line is dropped for arriving late.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.plans.validation import REASON, with_reason
+from salesmart.plans.validation import REASON, quarantine_rows, with_reason
 from salesmart.schemas import ORDER_LINES
 from salesmart.streaming.source import run_until_caught_up
 
@@ -29,8 +29,7 @@ def validation_writer(stream: DataFrame, typed_dir: str, quarantine_dir: str,
         try:
             (checked.where(F.col(REASON).isNull()).select(*ORDER_LINES.fieldNames())
              .write.mode("overwrite").parquet(_batch_dir(typed_dir, batch_id)))
-            (checked.where(F.col(REASON).isNotNull())
-             .select(*ORDER_LINES.fieldNames(), REASON)
+            (quarantine_rows(checked)
              .write.mode("overwrite").parquet(_batch_dir(quarantine_dir, batch_id)))
         finally:
             checked.unpersist()

@@ -86,3 +86,12 @@ def test_change_log_merges_steps_in_any_order(spark, run_dir):
     log.append(6, spark.createDataFrame([(3, "c2", 6)], schema))
     assert _rows(log.current()) == [(1, "a2", 3), (2, "late", 5), (3, "c2", 6)]
     assert log.steps() == [3, 5, 6]
+
+
+def test_stream_quarantine_keeps_the_raw_date_text(spark, run_dir):
+    base = f"{run_dir}/validation"
+    quarantine = vstream.read_sink(spark, f"{base}/quarantine")
+    bad_dates = quarantine.where(F.col("reason") == "bad date")
+    assert dict(quarantine.dtypes)["ORDERDATE"] == "string"
+    assert bad_dates.count() > 0
+    assert bad_dates.where(F.col("ORDERDATE").isNotNull()).count() > 0
