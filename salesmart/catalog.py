@@ -201,6 +201,10 @@ def customer_recency(spark, data_dir):
     return reports.customer_recency(validation.typed_order_lines(_lines(spark, data_dir)))
 
 
+def price_vs_msrp_by_product_line(spark, data_dir):
+    return reports.price_vs_msrp_by_product_line(validation.typed_order_lines(_lines(spark, data_dir)))
+
+
 # -------------------------------------------------- warehouse reports
 
 def sales_by_customer(spark, data_dir):

@@ -329,6 +329,20 @@ def customer_recency(typed_lines: DataFrame) -> DataFrame:
             .orderBy("CUSTOMERNAME"))
 
 
+def price_vs_msrp_by_product_line(typed_lines: DataFrame) -> DataFrame:
+    """Per product line as each row states it: distinct lines with a positive
+    MSRP, the mean ratio of unit price to MSRP, and how many lines sold below
+    and above the list price."""
+    rows = (_distinct_business_rows(typed_lines)
+            .where(F.col("PRODUCTLINE").isNotNull() & (F.col("MSRP") > 0)))
+    ratio = (F.col("PRICEEACH") / F.col("MSRP")).cast("double")
+    return (rows.groupBy("PRODUCTLINE")
+            .agg(F.count(F.lit(1)).alias("lines"), F.avg(ratio).alias("mean_price_to_msrp"),
+                 F.count(F.when(F.col("PRICEEACH") < F.col("MSRP"), F.lit(1))).alias("below_msrp"),
+                 F.count(F.when(F.col("PRICEEACH") > F.col("MSRP"), F.lit(1))).alias("above_msrp"))
+            .orderBy("PRODUCTLINE"))
+
+
 # ------------------------------------------------------------------ SQL
 
 _STAR_CTES = f"""
@@ -494,3 +508,11 @@ SELECT COUNTRY, list(period ORDER BY period) AS periods, list(total_sales ORDER
          || string_agg(CAST(total_sales AS VARCHAR), ',' ORDER BY period) || ']}}' AS json
 FROM ({SALES_BY_COUNTRY_MONTH_SQL}) GROUP BY 1 ORDER BY 1
 """
+
+PRICE_VS_MSRP_BY_PRODUCT_LINE_SQL = _TYPED_CTE + """
+SELECT PRODUCTLINE, count(*) AS lines, avg(CAST(PRICEEACH AS DOUBLE) / CAST(MSRP AS DOUBLE)) AS mean_price_to_msrp,
+       count(*) FILTER (WHERE PRICEEACH < MSRP) AS below_msrp,
+       count(*) FILTER (WHERE PRICEEACH > MSRP) AS above_msrp
+FROM (SELECT DISTINCT * EXCLUDE (LINE_POS, EXTRACT_DATE) FROM typed)
+WHERE PRODUCTLINE IS NOT NULL AND MSRP > 0 GROUP BY 1 ORDER BY 1
+"""

@@ -22,6 +22,7 @@ LAZY_QUERIES = [
     "load_customer", "load_customer_order", "load_product", "load_time", "load_sales_fact",
     "load_location", "load_sales_by_location", "warehouse_rejects", "customer_account_changes",
     "product_catalog_changes", "monthly_sales_growth", "customer_recency",
+    "price_vs_msrp_by_product_line",
 ]
 
 
