@@ -236,8 +236,8 @@ def customer_segments(spark, data_dir):
     return segments.customer_segments(read_warehouse(spark, data_dir, "order_headers"))
 
 
-def customer_segments_reference_init(spark, data_dir):
-    return segments.customer_segments_reference_init(read_warehouse(spark, data_dir, "order_headers"))
+def customer_segments_seeded(spark, data_dir):
+    return segments.customer_segments_seeded(read_warehouse(spark, data_dir, "order_headers"))
 
 
 def segment_counts(spark, data_dir):

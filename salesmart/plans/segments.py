@@ -39,12 +39,12 @@ def customer_segments_all_lines(fact_customer_order: DataFrame) -> DataFrame:
     return segment_totals(all_lines_totals(fact_customer_order), "CUSTOMERNAME")
 
 
-def customer_segments_reference_init(orders: DataFrame, seed: int = 42) -> DataFrame:
-    """Segments from the seeded k-means++ start of the original dashboard.
+def customer_segments_seeded(orders: DataFrame, seed: int = 42) -> DataFrame:
+    """Segments from a seeded k-means++ start over the customers in name order.
 
-    The dashboard clustered the totals in customer-name order with a seeded
-    k-means++ start (seed 42) and a tolerance-based stop, so its labels can
-    differ from ``customer_segments`` for customers near a boundary.
+    This is the result a seeded k-means (seed 42, k-means++ start,
+    tolerance-based stop) gives on the same totals; its labels can differ
+    from ``customer_segments`` for customers near a boundary.
     """
     values = customer_totals(orders).select("customer_name", "total_sales")
     return (segment_seeded(values, "total_sales", "customer_name", LABELS, seed=seed)
