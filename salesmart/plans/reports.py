@@ -205,13 +205,10 @@ def country_series(fact_sales_by_location: DataFrame, dim_location: DataFrame) -
     axis, as arrays and as JSON text ``{"label":C,"data":[...]}``."""
     arrays = grid_arrays(_country_month_cells(fact_sales_by_location, dim_location),
                          "COUNTRY", "period", "total_sales")
-    label = F.to_json(F.struct(F.col("COUNTRY").alias("label")))
-    data = F.array_join(F.transform("values", lambda t: t.cast("string")), ",")
+    # Decimals of scale 2 are written with exactly two places, e.g. 0.00.
+    json = F.to_json(F.struct(F.col("COUNTRY").alias("label"), F.col("values").alias("data")))
     return (arrays.select("COUNTRY", F.col("axis").alias("periods"), F.col("values").alias("totals"),
-                          label.alias("_label"), data.alias("_data"))
-            .select("COUNTRY", "periods", "totals",
-                    F.concat(F.expr("substring(_label, 1, length(_label) - 1)"),
-                             F.lit(',"data":['), F.col("_data"), F.lit("]}")).alias("json"))
+                          json.alias("json"))
             .orderBy("COUNTRY"))
 
 
