@@ -25,7 +25,7 @@ from salesmart.plans import warehouse as wh
 from salesmart.plans import warehouse_reports as whr
 from salesmart.sources import files, versions
 from salesmart.sources.csv import read_csv, write_csv
-from salesmart.sources.tables import read_order_lines, read_warehouse
+from salesmart.sources.tables import read_order_lines, read_table, read_warehouse
 
 WAREHOUSE_TARGETS = ("customer_accounts", "order_headers", "product_catalog",
                      "loaded_dates", "booked_sales")
@@ -72,11 +72,11 @@ def run_together(tasks):
 def publish_star(spark: SparkSession, lines: DataFrame, builders: dict, out_dir: str) -> DataFrame:
     """Build and overwrite each star table of ``builders`` under ``out_dir``.
 
-    The extract is bound by name (a missing column raises ``ValueError``
-    naming it) and read once: it is persisted while the tables are built.
-    Returns (table, rows).
+    The columns the tables read are bound by name (a missing one raises
+    ``ValueError`` naming it) and read once: only they are persisted while
+    the tables are built. Returns (table, rows).
     """
-    bound = schemas.bind(lines, schemas.ORDER_LINES).persist()
+    bound = schemas.bind(lines, schemas.ORDER_LINES, star.input_columns(builders)).persist()
     try:
         names = list(builders)
         counts = run_together([(lambda n=n: write_counted(builders[n](bound), f"{out_dir}/{n}"))
@@ -128,9 +128,10 @@ def daily_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
 
     Returns (layer, table, rows) for the eight star and seven warehouse tables.
     """
-    lines = schemas.bind(read_order_lines(spark, data_dir), schemas.ORDER_LINES).persist()
+    builders = {**star.SALES_STAR, **star.CUSTOMER_ORDER_STAR, **star.LOCATION_STAR}
+    lines = schemas.bind(read_table(spark, data_dir, "order_lines"), schemas.ORDER_LINES,
+                         star.input_columns(builders)).persist()
     try:
-        builders = {**star.SALES_STAR, **star.CUSTOMER_ORDER_STAR, **star.LOCATION_STAR}
         published = run_together([
             (lambda n=n: write_once(spark, builders[n](lines), f"{out_dir}/star/{n}")[1])
             for n in builders])

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import parse_order_date
 from salesmart.functions.money import line_revenue
 from salesmart.operators.dedup import distinct_with_first_pos, first_per_key
+from salesmart.schemas import ORDER_LINES
 
 FACT_SALES_KEY = ["ORDERNUMBER", "PRODUCTCODE", "ORDERDATE", "QUANTITYORDERED", "PRICEEACH"]
 FACT_CUSTOMER_ORDER_KEY = ["ORDERNUMBER", "CUSTOMERNAME", "SALES", "DAYS_SINCE_LASTORDER"]
@@ -94,6 +95,25 @@ def dim_time_loc(lines: DataFrame) -> DataFrame:
     return dim_time(lines)
 
 
+# The extract columns each star table reads.
+INPUT_COLUMNS = {
+    "fact_sales": ["LINE_POS", *FACT_SALES_KEY],
+    "dim_product": ["LINE_POS", "PRODUCTCODE", "PRODUCTLINE", "MSRP"],
+    "dim_time": ["ORDERDATE"],
+    "fact_customer_order": ["LINE_POS", *FACT_CUSTOMER_ORDER_KEY],
+    "dim_customer": ["LINE_POS", "CUSTOMERNAME", *CUSTOMER_FIELDS],
+    "fact_sales_by_location": ["LINE_POS", *FACT_LOCATION_KEY],
+    "dim_location": ["LINE_POS", "CUSTOMERNAME", "PRODUCTLINE", "COUNTRY", "ADDRESSLINE1"],
+    "dim_time_loc": ["ORDERDATE"],
+}
+
+
+def input_columns(tables) -> list[str]:
+    """The extract columns the named star tables read, in extract order."""
+    wanted = {c for t in tables for c in INPUT_COLUMNS[t]}
+    return [c for c in ORDER_LINES.fieldNames() if c in wanted]
+
+
 SALES_STAR = {"fact_sales": fact_sales, "dim_product": dim_product, "dim_time": dim_time}
 CUSTOMER_ORDER_STAR = {"fact_customer_order": fact_customer_order,
                        "dim_customer": dim_customer}

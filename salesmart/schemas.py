@@ -108,15 +108,17 @@ def require_columns(df: DataFrame, columns) -> None:
             raise ValueError(f"required column {name!r} is missing from the input")
 
 
-def bind(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the schema's columns by name, in schema order, cast to its types.
+def bind(df: DataFrame, schema: T.StructType, columns=None) -> DataFrame:
+    """Select the schema's columns (or only ``columns`` of them) by name, in
+    schema order, cast to the schema's types.
 
     Extra input columns are ignored; a missing one raises ``ValueError``.
     """
-    require_columns(df, schema.fieldNames())
+    fields = [f for f in schema.fields if columns is None or f.name in set(columns)]
+    require_columns(df, [f.name for f in fields])
     types = dict(df.dtypes)
     cols = []
-    for field in schema.fields:
+    for field in fields:
         c = F.col(field.name)
         if types[field.name] != field.dataType.simpleString():
             c = c.cast(field.dataType)

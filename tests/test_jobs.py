@@ -176,3 +176,11 @@ def test_upsert_overwrites_matching_keys_and_keeps_the_rest(spark):
     assert once == [(1997.0, "a"), (1998.0, "new"), (1998.5, "x"), (1999.0, "added")]
     twice = spark.createDataFrame(once, "k double, v string")
     assert _rows(upsert(twice, batch, ["k"])) == once
+
+
+def test_publish_star_needs_only_the_columns_it_reads(spark):
+    lines = eight_lines(spark).drop("ORDERLINENUMBER", "EXTRACT_DATE", "DEALSIZE")
+    counts = dict(jobs.publish_star(spark, lines, star.SALES_STAR, _run(spark, "star-few")).collect())
+    assert counts == {"fact_sales": 7, "dim_product": 3, "dim_time": 4}
+    with pytest.raises(ValueError, match="DEALSIZE"):
+        jobs.publish_star(spark, lines, star.CUSTOMER_ORDER_STAR, _run(spark, "star-few2"))
