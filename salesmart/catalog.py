@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import audits, jobs, reports, segments, star, validation
+from salesmart.plans import audits, csv_trends, jobs, reports, segments, star, validation
 from salesmart.plans import warehouse as wh
 from salesmart.plans import warehouse_reports as whr
 from salesmart.session import new_run_dir
@@ -347,6 +347,19 @@ def csv_export_roundtrip(spark, data_dir):
                               new_run_dir(spark, "csv_export"))
 
 
+def sales_trend_from_csv_exports(spark, data_dir):
+    paths = csv_trends.export_sales_star_csv(_lines(spark, data_dir),
+                                             new_run_dir(spark, "sales_star_csv"))
+    return csv_trends.sales_trend_from_csv(spark, paths["fact_sales"], paths["dim_time"])
+
+
+def product_line_trend_from_csv_exports(spark, data_dir):
+    paths = csv_trends.export_sales_star_csv(_lines(spark, data_dir),
+                                             new_run_dir(spark, "sales_star_csv"))
+    return csv_trends.product_line_trend_from_csv(spark, paths["fact_sales"],
+                                                  paths["dim_product"], paths["dim_time"])
+
+
 def segments_after_load(spark, data_dir):
     return jobs.segments_after_load(spark, data_dir, new_run_dir(spark, "segments_after_load"))
 

@@ -184,3 +184,59 @@ def test_publish_star_needs_only_the_columns_it_reads(spark):
     assert counts == {"fact_sales": 7, "dim_product": 3, "dim_time": 4}
     with pytest.raises(ValueError, match="DEALSIZE"):
         jobs.publish_star(spark, lines, star.CUSTOMER_ORDER_STAR, _run(spark, "star-few2"))
+
+
+def _fitted(points):
+    import numpy as np
+    x = np.array([p[0] for p in points], dtype=float)
+    y = np.array([float(p[1]) for p in points])
+    b, a = np.polyfit(x, y, 1)
+    return [round(a + b * xi, 2) for xi in x]
+
+
+def test_trends_from_csv_clean_text_measures(spark):
+    from salesmart.plans import csv_trends
+    from salesmart.sources.csv import write_csv
+    out = _run(spark, "star-csv")
+    # Invented star files as text: an unparsable amount, a missing amount, a
+    # date with no time row and a product code with no line.
+    facts = spark.createDataFrame(
+        [("S1", "2003-01-05", "100.00"), ("S1", "2003-01-20", "50.50"),
+         ("S2", "2003-01-20", "n/a"), ("S2", "2003-02-01", None),
+         ("S2", "2003-02-03", "30.00"), ("S3", "2003-02-03", "40.00"),
+         ("S1", "2003-03-09", "20.00"), ("S1", "2003-04-01", "10.00")],
+        "PRODUCTCODE string, ORDERDATE string, SALES string")
+    times = spark.createDataFrame(
+        [("2003-01-05", "1", "2003"), ("2003-01-20", "1", "2003"), ("2003-02-01", "2", "2003"),
+         ("2003-02-03", "2", "2003"), ("2003-04-01", "4", "2003")],
+        "ORDERDATE string, MONTH string, YEAR string")
+    products = spark.createDataFrame([("S1", "Classic Cars"), ("S2", "Motorcycles"), ("S3", None)],
+                                     "PRODUCTCODE string, PRODUCTLINE string")
+    for name, df in (("fact_sales", facts), ("dim_time", times), ("dim_product", products)):
+        write_csv(df, f"{out}/{name}")
+
+    trend = csv_trends.sales_trend_from_csv(spark, f"{out}/fact_sales", f"{out}/dim_time").collect()
+    points = [(24037, D("150.50")), (24038, D("70.00")), (24040, D("10.00"))]
+    assert [(r.period, r.time_index, r.actual) for r in trend] == [
+        ("2003-01", 24037, D("150.50")), ("2003-02", 24038, D("70.00")), ("2003-04", 24040, D("10.00"))]
+    assert [r.predicted for r in trend] == pytest.approx(_fitted(points), abs=0.006)
+
+    by_line = csv_trends.product_line_trend_from_csv(
+        spark, f"{out}/fact_sales", f"{out}/dim_product", f"{out}/dim_time").collect()
+    assert [(r.PRODUCTLINE, r.period, r.actual) for r in by_line] == [
+        ("Classic Cars", "2003-01", D("150.50")), ("Classic Cars", "2003-04", D("10.00")),
+        ("Motorcycles", "2003-01", D("0.00")), ("Motorcycles", "2003-02", D("30.00"))]
+    # Two points per line: the fit passes through both.
+    assert [r.predicted for r in by_line] == [150.5, 10.0, 0.0, 30.0]
+
+
+def test_trends_from_csv_exports_equal_star_trends(spark, small_dir):
+    from salesmart.plans import csv_trends, reports
+    lines = read_order_lines(spark, small_dir)
+    paths = csv_trends.export_sales_star_csv(lines, _run(spark, "star-export"))
+    fact, products = star.fact_sales(lines), star.dim_product(lines)
+    assert csv_trends.sales_trend_from_csv(spark, paths["fact_sales"], paths["dim_time"]).collect() \
+        == reports.sales_trend(fact).collect()
+    assert csv_trends.product_line_trend_from_csv(
+        spark, paths["fact_sales"], paths["dim_product"], paths["dim_time"]).collect() \
+        == reports.product_line_trend(fact, products).collect()
