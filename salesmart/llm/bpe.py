@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 # Distinct pieces whose ids a worker process remembers; beyond that it starts anew.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 350_000
 # Texts encoded together, and the longest word whose merges are computed with others'.
 TEXTS = 500
 TOGETHER = 64
