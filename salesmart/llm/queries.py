@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import bpe, line_dedup, mixing, quality, simhash
+from salesmart.llm import bpe, html_text, line_dedup, mixing, pii, quality, simhash
 from salesmart.llm.common import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -58,3 +58,21 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.drop_repeated_lines(docs).select(
         "doc_id", "n_lines", "n_dropped",
         F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the base kinds and all spans."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(docs).select("doc_id", "spans")
+    base = F.filter("spans", lambda s: s["kind"].isin(*pii.BASE_KINDS))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in pii.BASE_KINDS]
+    return found.select("doc_id", *counts, F.sha2(pii.span_list(base), 256).alias("base_sha256"),
+                        pii.span_list(F.col("spans")).alias("spans"))
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract_text(read_table(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
