@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import bpe, html_text, line_dedup, mixing, pii, quality, simhash
+from salesmart.llm import (bpe, html_text, licenses, line_dedup, mixing, pii, quality, simhash,
+                           vector_dedup)
 from salesmart.llm.common import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -76,3 +77,17 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.extract_text(read_table(spark, data_dir, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences named or quoted by every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return licenses.scan_licences(docs).select(
+        "doc_id", F.size("licence_sentences").cast("long").alias("n_sentences"),
+        F.array_join("licence_sentences", ",").alias("sentences"),
+        F.array_join("licences", ",").alias("licences"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and group of near copies of every embedding."""
+    return vector_dedup.near_vectors(read_table(spark, data_dir, "embeddings"))
