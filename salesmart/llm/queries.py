@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import (bpe, html_text, licenses, line_dedup, mixing, pii, quality, simhash,
-                           vector_dedup)
+                           toxicity, vector_dedup)
 from salesmart.llm.common import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -91,3 +91,16 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and group of near copies of every embedding."""
     return vector_dedup.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, from a classifier chain fitted on the labelled ones.
+
+    The labels judge quality and toxicity, so the chain predicts low quality
+    first and toxicity with it.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select(
+        "doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
+    chain = toxicity.fit_chain(docs, labels, ["low_quality", "toxic"])
+    return toxicity.score_toxicity(docs, chain)
