@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 TOKEN = regex.compile(r"\p{L}+|[^\s\p{L}\p{N}]+")
 BEGINNINGS = (5, 6, 7)
 # Labelled documents used for fitting: more add little to a few hundred weights.
-MAX_LABELLED = 10_000
-FEATURES = 300
+MAX_LABELLED = 5_000
+FEATURES = 200
 FOLDS = 5
 RIDGE = 1.0
 
@@ -56,7 +56,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = RIDGE) -> np.ndarr
         curve = (x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty)
         step = np.linalg.solve(curve, slope)
         weights = weights - step * min(1.0, 5 / max(1e-9, np.abs(step).max()))
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-4:
             break
     return weights
 
