@@ -131,8 +131,11 @@ def repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int = M
 
     seen = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
         suspects, "doc_id long, digest binary"), "suspected-lines")
-    repeats = (seen.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.max("doc_id").alias("last"))
-               .where(F.col("n") >= min_docs).select(F.col("digest").alias("repeat"), "last"))
+    # Read back from files, both sides of the join are dealt anew, so Spark can
+    # split the partition of a line that very many documents share.
+    repeats = stored(seen.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.max("doc_id").alias("last"))
+                     .where(F.col("n") >= min_docs).select(F.col("digest").alias("repeat"), "last"),
+                     "repeated-lines")
     return (seen.join(repeats, seen["digest"] == repeats["repeat"]).where("doc_id < last")
             .groupBy("doc_id").agg(F.collect_set("digest").alias("digests")))
 
