@@ -18,15 +18,16 @@ def _star(neighbours: DataFrame, larger_only: bool) -> DataFrame:
     The smallest neighbour is a pre-aggregated minimum that is joined back, so a
     hub with very many links is split over tasks like any skewed join key.
     """
-    least = neighbours.groupBy("a").agg(F.min("b").alias("m"))
-    least = least.select(F.col("a").alias("hub"), F.least("a", "m").alias("m"))
+    # The hub is read as an aggregate, which hides that rows are dealt by it
+    # already: both join sides are dealt anew, and only then can Spark split one.
+    least = neighbours.groupBy("a").agg(F.max("a").alias("hub"), F.min("b").alias("m"))
+    least = least.select("hub", F.least("hub", "m").alias("m"))
     joined = neighbours.join(least, neighbours["a"] == least["hub"])
-    linked = joined.select(F.col("b").alias("a"), F.col("m").alias("b"))
     if larger_only:
         linked = joined.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"),
                                                               F.col("m").alias("b"))
     else:
-        linked = linked.union(least.select(F.col("hub").alias("a"), F.col("m").alias("b")))
+        linked = joined.select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select(F.col("hub").alias("a"), F.col("m").alias("b")))
     return linked.where("a > b").distinct()
 
 
