@@ -31,8 +31,7 @@ def mix(_spark: SparkSession, docs: DataFrame, _data_dir: str) -> DataFrame:
 
 def tokenize(_spark: SparkSession, docs: DataFrame, _data_dir: str) -> DataFrame:
     """Encode each text as token ids, with the text that they decode to."""
-    path = tokenizer_file()
-    return bpe.decode(bpe.encode(docs, path, keep=["doc_id", "source"]), path)
+    return bpe.encode(docs, tokenizer_file(), keep=["doc_id", "source"], decoded=True)
 
 
 STAGES = [

@@ -13,18 +13,18 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 # Distinct pieces whose ids a worker process remembers; beyond that it starts anew.
-REMEMBERED_WORDS = 350_000
+REMEMBERED_WORDS = 250_000
 # Texts encoded together, and the longest word whose merges are computed with others'.
 TEXTS = 500
 TOGETHER = 64
@@ -256,11 +256,17 @@ def token_texts(definition: str) -> list[str]:
     return [texts.get(i, "") for i in range(max(texts) + 1)]
 
 
-def _mapped(df: DataFrame, source: str, target: str, kind: str,
-            make: Callable[[], Callable[[list[bytes]], list]]) -> DataFrame:
-    """``df`` with a binary column mapped to a new one; ``make`` builds the mapping in each task."""
-    columns = [c for c in df.columns if c != target]
-    arrow_type = pa.string() if kind == "string" else pa.binary()
+def _texts_of(definition: str) -> Callable[[bytes], str]:
+    """The decoder of packed token ids: token texts, separated by spaces."""
+    texts = token_texts(definition)
+    return lambda ids: " ".join([texts[i] for i in np.frombuffer(ids, "<u4").tolist()])
+
+
+def _add_columns(df: DataFrame, source: Column, added: dict[str, str],
+                 make: Callable[[], Callable[[list[bytes]], list[list]]]) -> DataFrame:
+    """``df`` with columns computed from a binary ``source``; ``make`` builds the mapping in each task."""
+    columns = [c for c in df.columns if c not in added]
+    types = [pa.string() if kind == "string" else pa.binary() for kind in added.values()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mapping = make()
@@ -268,27 +274,44 @@ def _mapped(df: DataFrame, source: str, target: str, kind: str,
             for start in range(0, len(whole), TEXTS):
                 batch = whole.slice(start, TEXTS)
                 made = mapping([value.as_py() or b"" for value in batch.column(0)])
-                yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(made, arrow_type)],
-                                                 names=[*columns, target])
+                yield pa.RecordBatch.from_arrays([*batch.columns[1:], *map(pa.array, made, types)],
+                                                 names=[*columns, *added])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name != target)
-    return df.select(F.col(f"`{source}`").cast("binary").alias("_in"), *(F.col(f"`{c}`") for c in columns)
-                     ).mapInArrow(run, f"{schema}{', ' if schema else ''}`{target}` {kind}")
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name in columns]
+    fields += [f"`{name}` {kind}" for name, kind in added.items()]
+    return df.select(source.cast("binary").alias("_in"), *(F.col(f"`{c}`") for c in columns)
+                     ).mapInArrow(run, ", ".join(fields))
 
 
-def encode(docs: DataFrame, tokenizer_file: str, keep: list[str] | None = None) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, keep: Sequence[str] | None = None,
+           decoded: bool = False) -> DataFrame:
     """Return ``docs`` with ``ids``: each text's tokens as little-endian 32-bit numbers.
 
     ``tokenizer_file`` is a JSON definition of a BPE tokenizer whose words never
     span ASCII white space. Special tokens are recognised in the text and none
     are added. A null or empty text has no tokens. ``keep`` names the columns to
-    return (all by default); a column called ``ids`` is replaced.
+    return (all by default). With ``decoded``, the ids are decoded again in the
+    same pass into that column. Columns with the new names are replaced.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
-    kept = [c for c in (docs.columns if keep is None else keep) if c != "ids"]
-    rows = docs.select(*(F.col(f"`{c}`") for c in kept), F.col("text").cast("binary").alias("ids"))
-    return _mapped(rows, "ids", "ids", "binary", lambda: encoder(definition.value).encode)
+
+    def make() -> Callable[[list[bytes]], list[list]]:
+        to_ids = encoder(definition.value).encode
+        if not decoded:
+            return lambda texts: [to_ids(texts)]
+        to_text = _texts_of(definition.value)
+
+        def both(texts: list[bytes]) -> list[list]:
+            ids = to_ids(texts)
+            return [ids, [to_text(packed) for packed in ids]]
+
+        return both
+
+    added = {"ids": "binary"} | ({"decoded": "string"} if decoded else {})
+    kept = [c for c in (docs.columns if keep is None else keep) if c not in added]
+    source = docs.select(*(F.col(f"`{c}`") for c in kept), F.col("text").alias("ids"))
+    return _add_columns(source, F.col("ids"), added, make)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -299,9 +322,8 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = encoded.sparkSession.sparkContext.broadcast(file.read())
 
-    def make() -> Callable[[list[bytes]], list[str]]:
-        texts = token_texts(definition.value)
-        return lambda rows: [" ".join([texts[i] for i in np.frombuffer(ids, "<u4").tolist()])
-                             for ids in rows]
+    def make() -> Callable[[list[bytes]], list[list]]:
+        to_text = _texts_of(definition.value)
+        return lambda rows: [[to_text(ids) for ids in rows]]
 
-    return _mapped(encoded, "ids", "decoded", "string", make)
+    return _add_columns(encoded, F.col("ids"), {"decoded": "string"}, make)

@@ -46,9 +46,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and decoded text."""
-    path = tokenizer_file()
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), path, keep=["doc_id"])
-    return bpe.decode(encoded, path).select(
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.encode(docs, tokenizer_file(), keep=["doc_id"], decoded=True).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
