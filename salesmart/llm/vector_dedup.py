@@ -25,7 +25,7 @@ from salesmart.llm.components import connected_components
 
 MIN_COSINE = 0.9
 BLOCK_DIMS = 16
-STRIP_ROWS = 4096
+STRIP_ROWS = 8192
 # Equal coordinates are set apart by less than this, so that strips can part them.
 JITTER = 1e-6
 
@@ -60,13 +60,15 @@ def linked_pairs(left: np.ndarray, right: np.ndarray, turn: np.ndarray, block: i
     shares = total * np.diff(edges) / len(turn)
     a, b = (side @ turn for side in (left, right))
     part = slice(edges[block], edges[block + 1])
-    a32, b32 = (side[:, part].astype(np.float32) for side in (a, b))
-    b_norms = (b32 ** 2).sum(axis=1)
+    # With two more columns, one product gives all squared distances.
+    ones = [np.ones((len(side), 1)) for side in (a, b)]
+    squares = [(side[:, part] ** 2).sum(axis=1, keepdims=True) for side in (a, b)]
+    a32 = np.hstack([-2 * a[:, part], squares[0], ones[0]]).astype(np.float32)
+    b32 = np.hstack([b[:, part], ones[1], squares[1]]).astype(np.float32).T.copy()
     found: list[tuple[np.ndarray, np.ndarray]] = []
     for start in range(0, len(a), 512):
-        chunk = a32[start:start + 512]
-        distance = (chunk ** 2).sum(axis=1)[:, None] + b_norms - 2 * (chunk @ b32.T)
-        i, j = np.nonzero(distance <= shares[block] + 1e-5)  # single precision: a little wider
+        near = a32[start:start + 512] @ b32 <= shares[block] + 1e-5  # single precision: a little wider
+        i, j = np.divmod(np.flatnonzero(near), len(b))
         i += start
         if same:
             i, j = i[i < j], j[i < j]
