@@ -87,6 +87,7 @@ def near_links(fps: np.ndarray, ids: np.ndarray, radius: int) -> list[tuple[int,
     Each fingerprint reached is compared with those not reached yet, so a dense
     group of n gives n - 1 links and not all its pairs.
     """
+    fps = fps.view(np.uint64)  # bits of a negative number would be counted without its sign
     links: list[tuple[int, int]] = []
     while len(fps) > 1:
         reached, fps, ids = [(fps[0], ids[0])], fps[1:], ids[1:]
