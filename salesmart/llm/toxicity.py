@@ -27,6 +27,7 @@ BEGINNINGS = (5, 6, 7)
 # Labelled documents used for fitting: more add little to a few hundred weights.
 MAX_LABELLED = 5_000
 FEATURES = 200
+CLEAR_GAP = 3.0
 FOLDS = 5
 RIDGE = 1.0
 
@@ -156,7 +157,9 @@ def _telling_features(sample: DataFrame, categories: Sequence[str], limit: int)
         share_in, share_out = F.col(f"n{k}") / inside, (F.col("n") - F.col(f"n{k}")) / outside
         share = F.col("n") / totals[0]
         gap = F.abs(share_in - share_out) / F.sqrt(share * (1 - share) + 1 / totals[0])
-        top = counts.orderBy(F.desc(gap), "feature").select("feature").limit(limit)
+        # Smaller gaps than this many standard errors are mostly chance.
+        clear = gap * (inside * outside / totals[0]) ** 0.5 >= CLEAR_GAP
+        top = counts.where(clear).orderBy(F.desc(gap), "feature").select("feature").limit(limit)
         best |= dict.fromkeys(row[0] for row in top.collect())
     return list(best)
 
