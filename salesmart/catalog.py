@@ -11,6 +11,8 @@ shared work folder and return what they wrote. The command line
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans import audits, csv_trends, jobs, reports, segments, star, validation
@@ -20,6 +22,10 @@ from salesmart.session import new_run_dir
 from salesmart.sources.tables import read_order_lines, read_warehouse
 
 
+# The warehouse was last loaded with orders before this day.
+LAST_LOAD_BEFORE = datetime.date(2019, 7, 1)
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_order_lines(spark, data_dir)
 
@@ -67,7 +73,8 @@ def dim_time_loc(spark, data_dir):
 # ---------------------------------------------------------- validation
 
 def typed_order_lines(spark, data_dir):
-    return validation.typed_order_lines(_lines(spark, data_dir))
+    return jobs.store_typed_lines(spark, _lines(spark, data_dir),
+                                  new_run_dir(spark, "typed_order_lines"))
 
 
 def quarantined_lines(spark, data_dir):
@@ -108,8 +115,8 @@ def order_gap_audit(spark, data_dir):
     return audits.order_gap_audit(_lines(spark, data_dir))
 
 
-def extract_lateness(spark, data_dir):
-    return audits.extract_lateness(_lines(spark, data_dir))
+def extract_lateness(spark, data_dir, days=30):
+    return audits.extract_lateness(_lines(spark, data_dir), days)
 
 
 # ------------------------------------------------------ star reports
@@ -144,8 +151,8 @@ def sales_trend(spark, data_dir):
     return reports.sales_trend(star.fact_sales(_lines(spark, data_dir)))
 
 
-def product_line_trend(spark, data_dir):
-    return reports.product_line_trend(*_sales_star(spark, data_dir))
+def product_line_trend(spark, data_dir, line=None):
+    return reports.product_line_trend(*_sales_star(spark, data_dir), line=line)
 
 
 def top_products_per_line(spark, data_dir, k=5):
@@ -227,7 +234,7 @@ def monthly_sales(spark, data_dir):
 
 def reconcile_booked_vs_extract(spark, data_dir):
     return whr.reconcile_booked_vs_extract(read_warehouse(spark, data_dir, "booked_sales"),
-                                           star.fact_sales(_lines(spark, data_dir)))
+                                           star.fact_sales(_lines(spark, data_dir)), LAST_LOAD_BEFORE)
 
 
 # ------------------------------------------------------------ segments
@@ -236,10 +243,6 @@ def customer_segments(spark, data_dir):
     return segments.customer_segments(read_warehouse(spark, data_dir, "order_headers"))
 
 
-def customer_segments_seeded(spark, data_dir):
-    return segments.customer_segments_seeded(read_warehouse(spark, data_dir, "order_headers"))
-
-
 def segment_counts(spark, data_dir):
     return segments.segment_counts(customer_segments(spark, data_dir))
 
@@ -258,49 +261,40 @@ def customer_segments_all_lines(spark, data_dir):
 
 # ---------------------------------------------------------- warehouse loads
 
-def _loaded(spark, data_dir) -> wh.Warehouse:
-    return wh.load_all(wh.build_stars(_lines(spark, data_dir)), _targets(spark, data_dir))
+def _load(spark, data_dir, name):
+    return jobs.load_one(spark, data_dir, new_run_dir(spark, f"load_{name}"), name)
 
 
 def load_customer(spark, data_dir):
-    lines = _lines(spark, data_dir)
-    return wh.load_customer(star.dim_customer(lines),
-                            read_warehouse(spark, data_dir, "customer_accounts")).table
+    return _load(spark, data_dir, "customer")
 
 
 def load_customer_order(spark, data_dir):
-    lines = _lines(spark, data_dir)
-    customers = wh.load_customer(star.dim_customer(lines),
-                                 read_warehouse(spark, data_dir, "customer_accounts")).table
-    return wh.load_customer_order(star.fact_customer_order(lines), customers,
-                                  read_warehouse(spark, data_dir, "order_headers")).table
+    return _load(spark, data_dir, "customer_order")
 
 
 def load_product(spark, data_dir):
-    return wh.load_product(star.dim_product(_lines(spark, data_dir)),
-                           read_warehouse(spark, data_dir, "product_catalog")).table
+    return _load(spark, data_dir, "product")
 
 
 def load_time(spark, data_dir):
-    return wh.load_time(star.dim_time(_lines(spark, data_dir)),
-                        read_warehouse(spark, data_dir, "loaded_dates")).table
+    return _load(spark, data_dir, "time")
 
 
 def load_sales_fact(spark, data_dir):
-    return _loaded(spark, data_dir).sales_fact.table
+    return _load(spark, data_dir, "sales_fact")
 
 
 def load_location(spark, data_dir):
-    return wh.load_location(star.dim_location(_lines(spark, data_dir))).table
+    return _load(spark, data_dir, "location")
 
 
 def load_sales_by_location(spark, data_dir):
-    return wh.load_sales_by_location(star.fact_sales_by_location(_lines(spark, data_dir))).table
+    return _load(spark, data_dir, "sales_by_location")
 
 
 def warehouse_rejects(spark, data_dir):
-    w = _loaded(spark, data_dir)
-    return wh.warehouse_rejects(w.customer_order, w.sales_fact, w.sales_by_location)
+    return jobs.store_rejects(spark, data_dir, new_run_dir(spark, "warehouse_rejects"))
 
 
 def customer_account_changes(spark, data_dir):

@@ -39,19 +39,31 @@ def write_counted(df: DataFrame, path: str) -> int:
     return seen.get["rows"]
 
 
-def write_once(spark: SparkSession, df: DataFrame, path: str) -> tuple[DataFrame, int]:
-    """Write ``df`` to ``path`` unless a completed copy is there; read it back.
-
-    Returns the stored table and its row count. Reading back cuts the
-    lineage, so later steps start from stored rows.
+def write_once(spark: SparkSession, df: DataFrame, path: str,
+               run_id: str = "") -> tuple[DataFrame, int]:
+    """Write ``df`` to ``path`` unless this run completed it before; read it back.
+
+    A finished table carries a marker with its ``run_id``, so a rerun after a
+    stop keeps it and a later run replaces it. Returns the stored table and its
+    row count. Reading back cuts the lineage, so later steps start from stored
+    rows.
     """
-    if files.is_complete(spark, path):
+    marker = f"{path}/_RUN_{run_id}"
+    if files.is_complete(spark, path) and files.exists(spark, marker):
         stored = spark.read.parquet(path)
         return stored, stored.count()
     rows = write_counted(df, path)
+    files.touch(spark, marker)
     return spark.read.parquet(path), rows
 
 
+def extract_run_id(spark: SparkSession, data_dir: str) -> str:
+    """Names the run of an extract: its last day, number of rows and row positions."""
+    last, rows, places = read_order_lines(spark, data_dir).agg(
+        F.max("EXTRACT_DATE"), F.count(F.lit(1)), F.sum(F.col("LINE_POS").cast("decimal(38,0)"))).first()
+    return f"{last}-{rows}-{places}"
+
+
 def _counts(spark: SparkSession, rows, schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
@@ -91,13 +103,13 @@ def publish_star(spark: SparkSession, lines: DataFrame, builders: dict, out_dir:
 
 def load_warehouse(spark: SparkSession, stars: dict[str, DataFrame],
                    targets: dict[str, DataFrame], out_dir: str,
-                   include=None) -> DataFrame:
+                   include=None, run_id: str = "") -> DataFrame:
     """Run the seven loads in dependency order, writing each merged table and
     its refused rows under ``out_dir``; returns (table, rows, rejected).
 
     Each merged table is written before a later load reads it as a parent. A
-    rerun with the same ``out_dir`` after a stop keeps the tables already
-    completed and redoes the others.
+    rerun with the same ``out_dir`` and ``run_id`` after a stop keeps the tables
+    already completed and redoes the others; another ``run_id`` replaces all.
     """
     counts = {}
 
@@ -105,8 +117,8 @@ def load_warehouse(spark: SparkSession, stars: dict[str, DataFrame],
         if result.checked is not None:
             result.checked.persist()
         try:
-            table, table_rows = write_once(spark, result.table, f"{out_dir}/{name}")
-            rejects, rejected = write_once(spark, result.rejects, f"{out_dir}/rejects/{name}")
+            table, table_rows = write_once(spark, result.table, f"{out_dir}/{name}", run_id)
+            rejects, rejected = write_once(spark, result.rejects, f"{out_dir}/rejects/{name}", run_id)
         finally:
             if result.checked is not None:
                 result.checked.unpersist()
@@ -126,29 +138,77 @@ def daily_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
     """The whole daily run: read the extract once, publish the three stars,
     then load the warehouse from the published star tables.
 
+    A rerun on the same extract resumes; a new extract replaces every table.
     Returns (layer, table, rows) for the eight star and seven warehouse tables.
     """
+    run_id = extract_run_id(spark, data_dir)
     builders = {**star.SALES_STAR, **star.CUSTOMER_ORDER_STAR, **star.LOCATION_STAR}
     lines = schemas.bind(read_table(spark, data_dir, "order_lines"), schemas.ORDER_LINES,
                          star.input_columns(builders)).persist()
     try:
         published = run_together([
-            (lambda n=n: write_once(spark, builders[n](lines), f"{out_dir}/star/{n}")[1])
+            (lambda n=n: write_once(spark, builders[n](lines), f"{out_dir}/star/{n}", run_id)[1])
             for n in builders])
         rows = [("star", name, count) for name, count in zip(builders, published)]
     finally:
         lines.unpersist()
     stars = {name: spark.read.parquet(f"{out_dir}/star/{name}") for _, name, _ in rows}
-    loaded = load_warehouse(spark, stars, _targets(spark, data_dir), f"{out_dir}/warehouse")
+    loaded = load_warehouse(spark, stars, _targets(spark, data_dir), f"{out_dir}/warehouse",
+                            run_id=run_id)
     rows += [("warehouse", r["table"], r["rows"]) for r in loaded.collect()]
     return _counts(spark, rows, "layer string, table string, rows bigint")
 
 
+# Each load with the loads whose tables it checks its rows against.
+PARENTS = {
+    "customer": {"customer"},
+    "customer_order": {"customer", "customer_order"},
+    "product": {"product"},
+    "time": {"time"},
+    "sales_fact": {"customer", "customer_order", "product", "time", "sales_fact"},
+    "location": {"location"},
+    "sales_by_location": {"sales_by_location"},
+}
+
+
+def load_one(spark: SparkSession, data_dir: str, out_dir: str, name: str) -> DataFrame:
+    """Run one load after the loads of its parents and return its stored table.
+
+    Each table is written to ``<out_dir>/<name>`` and the rows it refused, with
+    their reasons, to ``<out_dir>/rejects/<name>``.
+    """
+    load_warehouse(spark, wh.build_stars(read_order_lines(spark, data_dir)), _targets(spark, data_dir),
+                   out_dir, include=PARENTS[name], run_id=extract_run_id(spark, data_dir))
+    return spark.read.parquet(f"{out_dir}/{name}")
+
+
+def store_rejects(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Run the loads that check parents and store all rows they refused as one table."""
+    checked = ("customer_order", "sales_fact", "sales_by_location")
+    load_warehouse(spark, wh.build_stars(read_order_lines(spark, data_dir)), _targets(spark, data_dir),
+                   out_dir, include=set().union(*(PARENTS[name] for name in checked)),
+                   run_id=extract_run_id(spark, data_dir))
+    results = [wh.LoadResult(spark.read.parquet(f"{out_dir}/{name}"),
+                             spark.read.parquet(f"{out_dir}/rejects/{name}")) for name in checked]
+    write_counted(wh.warehouse_rejects(*results), f"{out_dir}/warehouse_rejects")
+    return spark.read.parquet(f"{out_dir}/warehouse_rejects")
+
+
+def store_typed_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Write the lines fit to load and, with a reason each, the others; return the first table.
+
+    They go to ``<out_dir>/typed`` and ``<out_dir>/quarantine``.
+    """
+    run_together([lambda: write_counted(validation.typed_order_lines(lines), f"{out_dir}/typed"),
+                  lambda: write_counted(validation.quarantined_lines(lines), f"{out_dir}/quarantine")])
+    return spark.read.parquet(f"{out_dir}/typed")
+
+
 def segments_after_load(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Load today's customer orders, then segment customers on the loaded amounts."""
     stars = wh.build_stars(read_order_lines(spark, data_dir))
     load_warehouse(spark, stars, _targets(spark, data_dir), out_dir,
-                   include={"customer", "customer_order"})
+                   include={"customer", "customer_order"}, run_id=extract_run_id(spark, data_dir))
     return seg.customer_segments(spark.read.parquet(f"{out_dir}/customer_order"))
 
 
@@ -156,7 +216,7 @@ def monthly_sales_after_load(spark: SparkSession, data_dir: str, out_dir: str) -
     """Load today's sales facts and calendar, then report booked sales per month."""
     stars = wh.build_stars(read_order_lines(spark, data_dir))
     load_warehouse(spark, stars, _targets(spark, data_dir), out_dir,
-                   include={"customer", "customer_order", "product", "time", "sales_fact"})
+                   include=PARENTS["sales_fact"], run_id=extract_run_id(spark, data_dir))
     return whr.monthly_sales(spark.read.parquet(f"{out_dir}/sales_fact"),
                              spark.read.parquet(f"{out_dir}/time"))
 

@@ -110,9 +110,14 @@ def sales_trend(fact_sales: DataFrame) -> DataFrame:
             .orderBy("period"))
 
 
-def product_line_trend(fact_sales: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Per product line, monthly revenue with that line's own least-squares fit."""
-    lines = dim_product.where(F.col("PRODUCTLINE").isNotNull()).select("PRODUCTCODE", "PRODUCTLINE")
+def product_line_trend(fact_sales: DataFrame, dim_product: DataFrame,
+                       line: str | None = None) -> DataFrame:
+    """Per product line, monthly revenue with that line's own least-squares fit.
+
+    With ``line``, only that one, chosen before the sums.
+    """
+    chosen = F.col("PRODUCTLINE").isNotNull() if line is None else F.col("PRODUCTLINE") == F.lit(line)
+    lines = dim_product.where(chosen).select("PRODUCTCODE", "PRODUCTLINE")
     per_code = (fact_sales.where(F.col("ORDERDATE").isNotNull() & F.col("SALES").isNotNull())
                 .groupBy("PRODUCTCODE", period("ORDERDATE").alias("period"))
                 .agg(F.sum("SALES").alias("s0")))
@@ -294,14 +299,16 @@ def approx_distinct_customers_by_month(typed_lines: DataFrame, rsd: float = 0.01
 
 def monthly_sales_growth(fact_sales: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Per product line and month present, revenue, the previous month's
-    revenue (the line's previous month with facts) and the relative change.
+    revenue and the relative change.
 
-    ``growth`` is null for a line's first month or when the previous total is 0.
-    The window runs per line over one row per month.
+    ``previous_total`` is null when the line has no facts in the month right
+    before; ``growth`` is null then, and when the previous total is 0. The
+    window runs per line over one row per month.
     """
     monthly = sales_by_product_line_month(fact_sales, dim_product)
     w = Window.partitionBy("PRODUCTLINE").orderBy("period")
-    previous = F.lag("total_sales").over(w)
+    month = time_index_of_period("period")
+    previous = F.when(month - F.lag(month).over(w) == 1, F.lag("total_sales").over(w))
     return (monthly.withColumn("previous_total", previous)
             .withColumn("growth", F.when(F.col("previous_total") != 0,
                                          ((F.col("total_sales") - F.col("previous_total"))
@@ -485,8 +492,9 @@ monthly AS (SELECT p.PRODUCTLINE, strftime(f.ORDERDATE, '%Y-%m') AS period,
 SELECT PRODUCTLINE, period, total_sales, previous_total,
        CASE WHEN previous_total <> 0
             THEN CAST((total_sales - previous_total) / previous_total AS DOUBLE) END AS growth
-FROM (SELECT *, lag(total_sales) OVER (PARTITION BY PRODUCTLINE ORDER BY period) AS previous_total
-      FROM monthly)
+FROM (SELECT m.*, p.total_sales AS previous_total FROM monthly m
+      LEFT JOIN monthly p ON m.PRODUCTLINE = p.PRODUCTLINE
+       AND p.period = strftime(strptime(m.period, '%Y-%m') - INTERVAL 1 MONTH, '%Y-%m'))
 ORDER BY 1, 2
 """
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.kmeans import segment
-from salesmart.operators.kmeans_seeded import segment_seeded
 from salesmart.plans.reports import all_lines_totals
 from salesmart.plans.star import FACT_CUSTOMER_ORDER_SQL
 from salesmart.plans.warehouse import LOAD_CUSTOMER_ORDER_SQL
@@ -39,19 +38,6 @@ def customer_segments_all_lines(fact_customer_order: DataFrame) -> DataFrame:
     return segment_totals(all_lines_totals(fact_customer_order), "CUSTOMERNAME")
 
 
-def customer_segments_seeded(orders: DataFrame, seed: int = 42) -> DataFrame:
-    """Segments from a seeded k-means++ start over the customers in name order.
-
-    This is the result a seeded k-means (seed 42, k-means++ start,
-    tolerance-based stop) gives on the same totals; its labels can differ
-    from ``customer_segments`` for customers near a boundary.
-    """
-    values = customer_totals(orders).select("customer_name", "total_sales")
-    return (segment_seeded(values, "total_sales", "customer_name", LABELS, seed=seed)
-            .select("customer_name", "total_sales", "segment", "centroid")
-            .orderBy("customer_name"))
-
-
 def segment_counts(segments: DataFrame) -> DataFrame:
     """Customers per segment label, by label."""
     return (segments.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"))

@@ -6,6 +6,8 @@ they meet the dimension, so the join sees one row per key on each side.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,19 +56,14 @@ def monthly_sales(booked: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def reconcile_booked_vs_extract(booked: DataFrame, fact_sales: DataFrame,
-                                before=None) -> DataFrame:
+                                before: datetime.date) -> DataFrame:
     """Monthly booked sales against the monthly revenue of the current extract.
 
-    Months are those before ``before`` (a date; by default the first day of
-    the month after the latest booked order date, that is the months the last
-    load covered) present on either side. Each side is 0 where it has no rows;
-    ``difference`` is extract minus booked.
+    Months are those of order dates before ``before`` that are present on
+    either side. Each side is 0 where it has no rows; ``difference`` is extract
+    minus booked.
     """
-    if before is None:
-        last = booked.agg(F.max("order_date").alias("d"))
-        cutoff = F.add_months(F.trunc(last.scalar(), "month"), 1)
-    else:
-        cutoff = F.lit(before).cast("date")
+    cutoff = F.lit(before).cast("date")
     b = (booked.where(F.col("order_date") < cutoff)
          .groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"))
          .agg(F.sum("sales").alias("booked")))
@@ -103,8 +100,7 @@ GROUP BY 1, 2 ORDER BY 1, 2
 """
 
 
-# The last load covered orders before July 2019, the month after the latest
-# booked order date in the shipped warehouse.
+# The last load covered orders before July 2019.
 RECONCILE_BOOKED_VS_EXTRACT_SQL = f"""
 WITH f AS ({FACT_SALES_SQL}),
 b AS (SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath, True).close()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a table folder was written to the end (Spark's ``_SUCCESS`` marker)."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")

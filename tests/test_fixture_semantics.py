@@ -136,3 +136,30 @@ def test_fewer_customers_than_segments_is_an_error(spark):
 def test_missing_column_is_named(spark, lines):
     with pytest.raises(ValueError, match="PRICEEACH"):
         schemas.bind(lines.drop("PRICEEACH"), schemas.ORDER_LINES)
+
+
+def test_growth_needs_the_month_right_before(spark):
+    """Made-up facts: December, February and March; January has none."""
+    from datetime import date
+    from decimal import Decimal
+
+    facts = spark.createDataFrame(
+        [("p", date(2018, 12, 5), Decimal(100)), ("p", date(2019, 2, 5), Decimal(50)),
+         ("p", date(2019, 3, 5), Decimal(75))], "PRODUCTCODE string, ORDERDATE date, SALES decimal(15,2)")
+    products = spark.createDataFrame([("p", "Ships")], "PRODUCTCODE string, PRODUCTLINE string")
+    got = [(r["period"], r["previous_total"], r["growth"])
+           for r in reports.monthly_sales_growth(facts, products).collect()]
+    assert got == [("2018-12", None, None), ("2019-02", None, None), ("2019-03", Decimal("50.00"), 0.5)]
+
+
+def test_reconcile_keeps_months_without_bookings(spark):
+    from datetime import date
+    from decimal import Decimal
+
+    from salesmart.plans import warehouse_reports
+
+    booked = spark.createDataFrame([], "order_date date, sales decimal(15,2)")
+    facts = spark.createDataFrame([(date(2019, 6, 30), Decimal(7)), (date(2019, 7, 1), Decimal(9))],
+                                  "ORDERDATE date, SALES decimal(15,2)")
+    rows = warehouse_reports.reconcile_booked_vs_extract(booked, facts, date(2019, 7, 1)).collect()
+    assert [(r["year"], r["month"], r["booked"], r["extract"]) for r in rows] == [(2019, 6, 0, 7)]

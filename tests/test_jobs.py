@@ -240,3 +240,29 @@ def test_trends_from_csv_exports_equal_star_trends(spark, small_dir):
     assert csv_trends.product_line_trend_from_csv(
         spark, paths["fact_sales"], paths["dim_product"], paths["dim_time"]).collect() \
         == reports.product_line_trend(fact, products).collect()
+
+
+def test_second_extract_replaces_the_first_and_a_rerun_resumes(spark, small_dir, tmp_path):
+    """Two made-up days: the second extract holds all rows, the first the older half."""
+    import os
+
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    os.makedirs(data)
+    for name in os.listdir(small_dir):
+        if name != "order_lines.parquet":
+            os.symlink(os.path.join(small_dir, name), os.path.join(data, name))
+    lines = spark.read.parquet(f"{small_dir}/order_lines.parquet")
+    lines.where("EXTRACT_DATE < '2018-07-01'").write.parquet(f"{data}/order_lines.parquet")
+    first = {(r["layer"], r["table"]): r["rows"] for r in jobs.daily_refresh(spark, data, out).collect()}
+    assert {(r["layer"], r["table"]): r["rows"] for r in jobs.daily_refresh(spark, data, out).collect()} == first
+    second = {(r["layer"], r["table"]): r["rows"] for r in jobs.daily_refresh(spark, small_dir, out).collect()}
+    fresh = {(r["layer"], r["table"]): r["rows"]
+             for r in jobs.daily_refresh(spark, small_dir, f"{out}-fresh").collect()}
+    assert second == fresh != first
+
+
+def test_one_load_stores_its_table_and_its_rejects(spark, small_dir, tmp_path):
+    out = str(tmp_path)
+    table = jobs.load_one(spark, small_dir, out, "customer_order")
+    assert table.count() == spark.read.parquet(f"{out}/customer_order").count() > 0
+    assert spark.read.parquet(f"{out}/rejects/customer_order").where("reason is null").count() == 0

@@ -57,55 +57,3 @@ def test_segments_are_contiguous_ranges(spark):
     for name in LABELS:
         idx = [i for i, s in enumerate(labels) if s == name]
         assert idx == list(range(idx[0], idx[-1] + 1))
-
-
-def seeded_brute_force(values, seed=42, k=3, tol=1e-4):
-    """Seeded k-means++ and Lloyd written directly over an in-memory array."""
-    x = np.array([float(v) for v in values])
-    mean = x.mean()
-    xc = x - mean
-    n = len(x)
-    rs = np.random.RandomState(seed)
-    centres = [xc[min(int(rs.random_sample() * n), n - 1)]]
-    closest = (xc - centres[0]) ** 2
-    pot = closest.sum()
-    for _ in range(1, k):
-        targets = rs.uniform(size=2 + int(np.log(k))) * pot
-        ids = np.clip(np.searchsorted(np.cumsum(closest), targets), None, n - 1)
-        cand = [np.minimum(closest, (xc - xc[i]) ** 2) for i in ids]
-        pots = [c.sum() for c in cand]
-        best = int(np.argmin(pots))
-        pot, closest = pots[best], cand[best]
-        centres.append(xc[ids[best]])
-    cents = [c + mean for c in centres]
-    exact = [Decimal(v) for v in values]
-    prev = None
-    for _ in range(300):
-        assign = np.array([min(range(k), key=lambda i: (abs(v - cents[i]), i)) for v in x])
-        new = [float(sum(e for e, a in zip(exact, assign) if a == i) / int((assign == i).sum()))
-               if (assign == i).any() else cents[i] for i in range(k)]
-        shift = sum((a - b) ** 2 for a, b in zip(new, cents))
-        cents = new
-        if (prev is not None and (assign == prev).all()) or shift <= x.var() * tol:
-            break
-        prev = assign
-    assign = np.array([min(range(k), key=lambda i: (abs(v - cents[i]), i)) for v in x])
-    order = sorted(range(k), key=lambda i: (cents[i], i))
-    names = {c: LABELS[r] for r, c in enumerate(order)}
-    return {i: (names[a], cents[a]) for i, a in enumerate(assign)}
-
-
-def test_seeded_start_matches_brute_force(spark, monkeypatch):
-    from salesmart.operators import kmeans_seeded
-    monkeypatch.setattr(kmeans_seeded, "ROWS_PER_BUCKET", 5)
-    rng = np.random.default_rng(11)
-    values = [Decimal(f"{v:.2f}") for v in rng.lognormal(9, 1.0, 120)]
-    # Row order is the order of the invented names, as the start depends on it.
-    df = spark.createDataFrame([(f"c{i:04d}", i, v) for i, v in enumerate(values)],
-                               "name string, id long, total decimal(25,2)")
-    got = {r["id"]: (r["segment"], r["centroid"]) for r in kmeans_seeded.segment_seeded(
-        df, "total", "name", LABELS).collect()}
-    want = seeded_brute_force(values)
-    for i in want:
-        assert got[i][0] == want[i][0]
-        assert got[i][1] == pytest.approx(want[i][1], rel=1e-9)
