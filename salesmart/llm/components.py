@@ -27,7 +27,8 @@ def _star(neighbours: DataFrame, larger_only: bool) -> DataFrame:
         linked = joined.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"),
                                                               F.col("m").alias("b"))
     else:
-        linked = joined.select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select(F.col("hub").alias("a"), F.col("m").alias("b")))
+        linked = joined.select(F.col("b").alias("a"), F.col("m").alias("b")).union(
+            least.select(F.col("hub").alias("a"), F.col("m").alias("b")))
     return linked.where("a > b").distinct()
 
 
