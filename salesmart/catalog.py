@@ -15,7 +15,8 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import audits, csv_trends, jobs, reports, segments, star, validation
+from salesmart.plans import (audits, csv_trends, customers, jobs, order_lines, reports, segments, star,
+                             validation)
 from salesmart.plans import warehouse as wh
 from salesmart.plans import warehouse_reports as whr
 from salesmart.session import new_run_dir
@@ -237,6 +238,38 @@ def reconcile_booked_vs_extract(spark, data_dir):
                                            star.fact_sales(_lines(spark, data_dir)), LAST_LOAD_BEFORE)
 
 
+# ------------------------------------------- customers and orders over time
+
+def _all_lines(spark, data_dir):
+    """The extract with the later ones."""
+    return _lines(spark, data_dir).unionByName(read_order_lines(spark, data_dir, "order_lines_later"))
+
+
+def customer_history(spark, data_dir):
+    return customers.customer_history(_all_lines(spark, data_dir))
+
+
+def customer_retention(spark, data_dir):
+    return customers.customer_retention(star.fact_sales_by_location(_lines(spark, data_dir)))
+
+
+def customer_name_merge(spark, data_dir):
+    return jobs.merge_customer_names(spark, _lines(spark, data_dir), new_run_dir(spark, "customer_names"))
+
+
+def corrected_monthly_revenue(spark, data_dir):
+    return order_lines.corrected_monthly_revenue(validation.typed_order_lines(_all_lines(spark, data_dir)))
+
+
+def products_bought_together(spark, data_dir):
+    return order_lines.products_bought_together(_lines(spark, data_dir))
+
+
+def product_line_forecast(spark, data_dir, line=None, months=12):
+    lines = _lines(spark, data_dir)
+    return reports.product_line_forecast(star.fact_sales(lines), star.dim_product(lines), line, months)
+
+
 # ------------------------------------------------------------ segments
 
 def customer_segments(spark, data_dir):
@@ -365,3 +398,7 @@ def monthly_sales_after_load(spark, data_dir):
 
 def daily_sales_fact_upsert(spark, data_dir):
     return jobs.daily_sales_fact_upsert(spark, data_dir, new_run_dir(spark, "daily_upsert"))
+
+
+def warehouse_next_load(spark, data_dir):
+    return jobs.warehouse_next_load(spark, data_dir, new_run_dir(spark, "warehouse"))

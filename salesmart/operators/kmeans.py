@@ -2,15 +2,12 @@
 
 In one dimension, with centroids in ascending order, every cluster is a
 contiguous range of values, so a Lloyd round only needs the count and the
-exact sum of the values on each side of two boundaries. The values are
-therefore range-partitioned once into sorted buckets and stored; Spark
-returns one summary row per bucket (count, exact decimal sum, least and
-greatest value). Each round is then computed on the driver from those
-summaries: a bucket that lies wholly inside one cluster adds its summary, and
-only a bucket that a boundary cuts is read row by row — its rows are few,
-since the number of buckets grows with the data, and it is kept for later
-rounds. Rounds thus cost no Spark job once the boundaries settle, and the
-driver never holds more than a few buckets.
+exact sum of the values on each side of two boundaries. Spark summarises the
+values once over ranges of equal width (count, exact decimal sum, least and
+greatest value). A range that lies wholly inside one cluster adds its summary.
+Spark counts and sums the sides of a range that a boundary cuts, and these
+sides replace the range. No value is ever collected, and rounds cost no Spark
+job once the boundaries stay in the gaps between ranges.
 
 Centroids stay sorted from the start (minimum, mean, maximum): a cluster's
 mean lies between its neighbours' boundaries, and an empty cluster keeps its
@@ -30,8 +27,7 @@ from pyspark.sql import functions as F
 from salesmart.session import shared_work_dir
 
 MAX_ROUNDS = 300
-ROWS_PER_BUCKET = 20000
-MAX_BUCKETS = 4096
+RANGES = 1000
 
 
 def nearest(value: Column, centroids: Sequence[float]) -> Column:
@@ -54,50 +50,47 @@ def _mean(total, count: int) -> float:
     return float(Decimal(total) / Decimal(count))
 
 
-class SortedBuckets:
-    """Values range-partitioned into sorted buckets, with per-bucket summaries."""
+class ValueRanges:
+    """Counts and exact sums of values over ranges that boundaries split further."""
 
-    def __init__(self, values: DataFrame, column: str, rows: int):
-        buckets = max(1, min(MAX_BUCKETS, -(-rows // ROWS_PER_BUCKET)))
+    def __init__(self, values: DataFrame, column: str, lo: float, hi: float):
         self.column = column
-        parted = (values.repartitionByRange(buckets, F.col(column))
-                  .withColumn("_bucket", F.spark_partition_id()))
-        self.stored = parted.checkpoint(eager=True)
-        x = F.col(column).cast("double")
-        summary = (self.stored.groupBy("_bucket")
-                   .agg(F.count(F.lit(1)).alias("n"), F.sum(column).alias("s"),
-                        F.min(x).alias("lo"), F.max(x).alias("hi"))
-                   .orderBy("_bucket").collect())
-        self.summary = [(r["_bucket"], r["n"], Decimal(r["s"]), r["lo"], r["hi"]) for r in summary]
-        self._rows: dict[int, list[tuple[float, Decimal]]] = {}
-
-    def rows(self, bucket: int) -> list[tuple[float, Decimal]]:
-        """(value as double, exact value) of every row of one bucket."""
-        if bucket not in self._rows:
-            got = (self.stored.where(F.col("_bucket") == bucket)
-                   .select(F.col(self.column).cast("double").alias("x"), F.col(self.column))
-                   .collect())
-            self._rows[bucket] = [(r[0], Decimal(r[1])) for r in got]
-        return self._rows[bucket]
+        self.stored = values.checkpoint(eager=True)
+        self.x = F.col(column).cast("double")
+        width = (hi - lo) / RANGES or 1.0
+        place = F.floor((self.x - F.lit(lo)) / F.lit(width))
+        self.ranges = self._summaries(self.stored, place)
+
+    def _summaries(self, values: DataFrame, *by: Column) -> list[tuple]:
+        got = (values.groupBy(*[part.alias(f"_{i}") for i, part in enumerate(by)])
+               .agg(F.min(self.x).alias("lo"), F.max(self.x).alias("hi"),
+                    F.count(F.lit(1)).alias("n"), F.sum(self.column).alias("s")).collect())
+        return [(r["lo"], r["hi"], r["n"], Decimal(r["s"])) for r in got]
+
+    def _split(self, centroids: Sequence[float]) -> None:
+        """Replace every range that a boundary cuts by its sides."""
+        cut = [r for r in self.ranges
+               if nearest_value(r[0], centroids) != nearest_value(r[1], centroids)]
+        if not cut:
+            return
+        which = F.coalesce(*[F.when(self.x.between(lo, hi), F.lit(i))
+                             for i, (lo, hi, _, _) in enumerate(cut)])
+        sides = self._summaries(self.stored.where(which.isNotNull()), which,
+                                nearest(self.x, centroids))
+        self.ranges = [r for r in self.ranges if r not in cut] + sides
 
     def assign(self, centroids: Sequence[float]) -> tuple[list[int], list[Decimal]]:
         """Cluster sizes and exact sums when each value joins its nearest centroid."""
-        k = len(centroids)
-        counts, sums = [0] * k, [Decimal(0)] * k
-        for bucket, n, s, lo, hi in self.summary:
-            first, last = nearest_value(lo, centroids), nearest_value(hi, centroids)
-            if first == last:
-                counts[first] += n
-                sums[first] += s
-                continue
-            for xd, exact in self.rows(bucket):
-                c = nearest_value(xd, centroids)
-                counts[c] += 1
-                sums[c] += exact
+        self._split(centroids)
+        counts, sums = [0] * len(centroids), [Decimal(0)] * len(centroids)
+        for lo, _, n, s in self.ranges:
+            cluster = nearest_value(lo, centroids)
+            counts[cluster] += n
+            sums[cluster] += s
         return counts, sums
 
 
-def fit(buckets: SortedBuckets, start: Sequence[float],
+def fit(ranges: ValueRanges, start: Sequence[float],
         max_rounds: int = MAX_ROUNDS) -> tuple[list[float], list[float]]:
     """Run Lloyd rounds from ``start``.
 
@@ -110,7 +103,7 @@ def fit(buckets: SortedBuckets, start: Sequence[float],
     previous_counts: list[int] | None = None
     current = [float(c) for c in start]
     for _ in range(max_rounds):
-        counts, sums = buckets.assign(current)
+        counts, sums = ranges.assign(current)
         updated = [_mean(sums[i], counts[i]) if counts[i] else current[i]
                    for i in range(len(current))]
         if previous_counts is not None and counts == previous_counts:
@@ -142,8 +135,8 @@ def segment(values: DataFrame, column: str, labels: Sequence[str],
         start = [lo, float(stats["mean"]), hi]
     else:
         start = [lo + (hi - lo) * i / (k - 1) for i in range(k)]
-    buckets = SortedBuckets(values.where(F.col(column).isNotNull()), column, stats["n"])
-    assigning, final = fit(buckets, start, max_rounds)
+    ranges = ValueRanges(values.where(F.col(column).isNotNull()), column, lo, hi)
+    assigning, final = fit(ranges, start, max_rounds)
     order = sorted(range(k), key=lambda i: (final[i], i))
     name_of = {cluster: labels[rank] for rank, cluster in enumerate(order)}
     cluster = nearest(F.col(column).cast("double"), assigning)
@@ -152,5 +145,5 @@ def segment(values: DataFrame, column: str, labels: Sequence[str],
     for i in range(1, k):
         seg = seg.when(cluster == i, F.lit(name_of[i]))
         cen = cen.when(cluster == i, F.lit(final[i]))
-    return (buckets.stored.drop("_bucket")
+    return (ranges.stored
             .withColumn("segment", seg).withColumn("centroid", cen.cast("double")))

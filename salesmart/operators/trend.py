@@ -18,12 +18,13 @@ def fit_trend(points: DataFrame, x: str, y: str, by: Sequence[str] = (),
     single distinct x gets slope 0, so its prediction is its mean. The fitted
     value is ``mean(y) + b * (x - mean(x))``, which avoids the cancellation of
     an explicit intercept when x is large. Rounded to 2 places, halves to even.
+    A point without ``y`` doesn't count in the fit but gets a prediction.
     The input is expected to hold one row per group and x (monthly totals), so
     a group never exceeds the number of months.
     """
     xd, yd = F.col(x).cast("double"), F.col(y).cast("double")
     stats = points.groupBy(*by).agg(
-        F.avg(xd).alias("_mx"), F.avg(yd).alias("_my"),
+        F.avg(F.when(yd.isNotNull(), xd)).alias("_mx"), F.avg(yd).alias("_my"),
         F.coalesce(F.regr_slope(yd, xd), F.lit(0.0)).alias("_b"))
     if by:
         joined = points.join(stats, on=list(by), how="inner")

@@ -9,7 +9,6 @@ completed and redoes the rest, so reruns give the same tables.
 
 from __future__ import annotations
 
-import datetime
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,12 +18,12 @@ from salesmart import schemas
 from salesmart.functions.money import line_revenue
 from salesmart.operators.parents import any_null
 from salesmart.operators.upsert import merge_newest
+from salesmart.plans import customers, star, validation
 from salesmart.plans import segments as seg
-from salesmart.plans import star, validation
 from salesmart.plans import warehouse as wh
 from salesmart.plans import warehouse_reports as whr
 from salesmart.sources import files, versions
-from salesmart.sources.csv import read_csv, write_csv
+from salesmart.sources.csv import read_csv, read_plain_extract, write_csv
 from salesmart.sources.tables import read_order_lines, read_table, read_warehouse
 
 WAREHOUSE_TARGETS = ("customer_accounts", "order_headers", "product_catalog",
@@ -57,9 +56,9 @@ def write_once(spark: SparkSession, df: DataFrame, path: str,
     return spark.read.parquet(path), rows
 
 
-def extract_run_id(spark: SparkSession, data_dir: str) -> str:
+def extract_run_id(lines: DataFrame) -> str:
     """Names the run of an extract: its last day, number of rows and row positions."""
-    last, rows, places = read_order_lines(spark, data_dir).agg(
+    last, rows, places = lines.agg(
         F.max("EXTRACT_DATE"), F.count(F.lit(1)), F.sum(F.col("LINE_POS").cast("decimal(38,0)"))).first()
     return f"{last}-{rows}-{places}"
 
@@ -99,6 +98,26 @@ def publish_star(spark: SparkSession, lines: DataFrame, builders: dict, out_dir:
     return _counts(spark, rows, "table string, rows bigint")
 
 
+def star_from_csv(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """Overwrite the sales star from a plain CSV extract, where the order of rows
+    tells which row comes first; return the facts with their product line and MSRP."""
+    lines = read_plain_extract(spark, csv_dir, star.input_columns(star.SALES_STAR))
+    run_together([(lambda n=n: write_counted(star.SALES_STAR[n](lines), f"{out_dir}/{n}"))
+                  for n in star.SALES_STAR])
+    facts, products = (spark.read.parquet(f"{out_dir}/{n}") for n in ("fact_sales", "dim_product"))
+    return facts.join(products, "PRODUCTCODE", "left").select(
+        *[c for c in facts.columns if c != "LINE_POS"], "PRODUCTLINE", "MSRP")
+
+
+def merge_customer_names(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Store which spellings of a customer's name belong together, then add up their sales.
+
+    The map from each spelling to its customer goes to ``<out_dir>/spellings``.
+    """
+    write_counted(customers.spelling_map(lines), f"{out_dir}/spellings")
+    return customers.sales_by_merged_customer(lines, spark.read.parquet(f"{out_dir}/spellings"))
+
+
 # ---------------------------------------------------------- warehouse load
 
 def load_warehouse(spark: SparkSession, stars: dict[str, DataFrame],
@@ -130,6 +149,51 @@ def load_warehouse(spark: SparkSession, stars: dict[str, DataFrame],
     return _counts(spark, rows, "table string, rows bigint, rejected bigint")
 
 
+# The stored table of a load that each target of the next load reads.
+CARRIED = {"customer_accounts": "customer", "order_headers": "customer_order",
+           "product_catalog": "product", "loaded_dates": "time", "booked_sales": "sales_fact",
+           "locations": "location", "sales_by_location": "sales_by_location"}
+
+
+def next_load(spark: SparkSession, stars: dict[str, DataFrame], initial: dict[str, DataFrame],
+              warehouse_dir: str, run_id: str) -> tuple[str, DataFrame]:
+    """Load a batch into the tables that the last finished load left.
+
+    Each load writes all its tables to a new folder ``<warehouse_dir>/load=<n>``;
+    the first one starts from ``initial``. A rerun with the ``run_id`` of the
+    last finished load changes nothing, and a rerun after a stop goes on where
+    that stopped. Returns the load's folder and its (table, rows, rejected).
+    """
+    finished = [int(name[5:]) for name in files.list_dirs(spark, warehouse_dir)
+                if name.startswith("load=") and files.exists(spark, f"{warehouse_dir}/{name}/_FINISHED")]
+    last = max(finished, default=0)
+    again = last and files.exists(spark, f"{warehouse_dir}/load={last:06d}/_RUN_{run_id}")
+    number = last if again else last + 1
+    before = f"{warehouse_dir}/load={number - 1:06d}"
+    targets = initial if number == 1 else {
+        target: spark.read.parquet(f"{before}/{table}") for target, table in CARRIED.items()}
+    out = f"{warehouse_dir}/load={number:06d}"
+    counts = load_warehouse(spark, stars, targets, out, run_id=run_id)
+    if not again:
+        files.touch(spark, f"{out}/_RUN_{run_id}")
+        files.touch(spark, f"{out}/_FINISHED")
+    return out, counts
+
+
+def warehouse_next_load(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Load the extract, then the later extracts on top; report the booked sales.
+
+    Each sale comes with its customer, product line and country as the tables
+    stand after the second load.
+    """
+    targets = _targets(spark, data_dir)
+    for name in ("order_lines", "order_lines_later"):
+        lines = read_order_lines(spark, data_dir, name)
+        last, _ = next_load(spark, wh.build_stars(lines), targets, out_dir, extract_run_id(lines))
+    return whr.described_sales(*[spark.read.parquet(f"{last}/{name}") for name in
+                                 ("sales_fact", "customer_order", "product", "location")])
+
+
 def _targets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_warehouse(spark, data_dir, name) for name in WAREHOUSE_TARGETS}
 
@@ -138,10 +202,11 @@ def daily_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
     """The whole daily run: read the extract once, publish the three stars,
     then load the warehouse from the published star tables.
 
-    A rerun on the same extract resumes; a new extract replaces every table.
+    A rerun on the same extract resumes. A new extract replaces the star tables
+    and is loaded into the warehouse tables that the last run left.
     Returns (layer, table, rows) for the eight star and seven warehouse tables.
     """
-    run_id = extract_run_id(spark, data_dir)
+    run_id = extract_run_id(read_order_lines(spark, data_dir))
     builders = {**star.SALES_STAR, **star.CUSTOMER_ORDER_STAR, **star.LOCATION_STAR}
     lines = schemas.bind(read_table(spark, data_dir, "order_lines"), schemas.ORDER_LINES,
                          star.input_columns(builders)).persist()
@@ -153,8 +218,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
     finally:
         lines.unpersist()
     stars = {name: spark.read.parquet(f"{out_dir}/star/{name}") for _, name, _ in rows}
-    loaded = load_warehouse(spark, stars, _targets(spark, data_dir), f"{out_dir}/warehouse",
-                            run_id=run_id)
+    _, loaded = next_load(spark, stars, _targets(spark, data_dir), f"{out_dir}/warehouse", run_id)
     rows += [("warehouse", r["table"], r["rows"]) for r in loaded.collect()]
     return _counts(spark, rows, "layer string, table string, rows bigint")
 
@@ -178,7 +242,7 @@ def load_one(spark: SparkSession, data_dir: str, out_dir: str, name: str) -> Dat
     their reasons, to ``<out_dir>/rejects/<name>``.
     """
     load_warehouse(spark, wh.build_stars(read_order_lines(spark, data_dir)), _targets(spark, data_dir),
-                   out_dir, include=PARENTS[name], run_id=extract_run_id(spark, data_dir))
+                   out_dir, include=PARENTS[name], run_id=extract_run_id(read_order_lines(spark, data_dir)))
     return spark.read.parquet(f"{out_dir}/{name}")
 
 
@@ -187,7 +251,7 @@ def store_rejects(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
     checked = ("customer_order", "sales_fact", "sales_by_location")
     load_warehouse(spark, wh.build_stars(read_order_lines(spark, data_dir)), _targets(spark, data_dir),
                    out_dir, include=set().union(*(PARENTS[name] for name in checked)),
-                   run_id=extract_run_id(spark, data_dir))
+                   run_id=extract_run_id(read_order_lines(spark, data_dir)))
     results = [wh.LoadResult(spark.read.parquet(f"{out_dir}/{name}"),
                              spark.read.parquet(f"{out_dir}/rejects/{name}")) for name in checked]
     write_counted(wh.warehouse_rejects(*results), f"{out_dir}/warehouse_rejects")
@@ -208,7 +272,7 @@ def segments_after_load(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
     """Load today's customer orders, then segment customers on the loaded amounts."""
     stars = wh.build_stars(read_order_lines(spark, data_dir))
     load_warehouse(spark, stars, _targets(spark, data_dir), out_dir,
-                   include={"customer", "customer_order"}, run_id=extract_run_id(spark, data_dir))
+                   include={"customer", "customer_order"}, run_id=extract_run_id(read_order_lines(spark, data_dir)))
     return seg.customer_segments(spark.read.parquet(f"{out_dir}/customer_order"))
 
 
@@ -216,7 +280,7 @@ def monthly_sales_after_load(spark: SparkSession, data_dir: str, out_dir: str) -
     """Load today's sales facts and calendar, then report booked sales per month."""
     stars = wh.build_stars(read_order_lines(spark, data_dir))
     load_warehouse(spark, stars, _targets(spark, data_dir), out_dir,
-                   include=PARENTS["sales_fact"], run_id=extract_run_id(spark, data_dir))
+                   include=PARENTS["sales_fact"], run_id=extract_run_id(read_order_lines(spark, data_dir)))
     return whr.monthly_sales(spark.read.parquet(f"{out_dir}/sales_fact"),
                              spark.read.parquet(f"{out_dir}/time"))
 
@@ -285,59 +349,47 @@ def fact_log(spark: SparkSession, state_dir: str, target: DataFrame) -> versions
 
 
 def apply_extracts(spark: SparkSession, typed_lines: DataFrame, target: DataFrame,
-                   state_dir: str, extracts_per_step: int = 1,
-                   max_steps: int | None = None, compact_every: int = 30) -> DataFrame:
-    """Apply the daily extracts in ascending EXTRACT_DATE as upserts.
+                   state_dir: str, max_steps: int | None = None,
+                   compact_every: int = 365) -> DataFrame:
+    """Apply the daily extracts in ascending EXTRACT_DATE as upserts, one step each.
 
     A row replaces the current row of its (order, product, date) or is added;
-    nothing is deleted and no parent is checked. Each step appends its
-    extracts' rows to the table's change log under ``step=<yyyymmdd of the
-    last extract applied>``; the folder's commit marker records the step, so
-    a restart resumes after the last committed extract and never applies one
-    twice. Every ``compact_every`` steps, and at the end, the table is
-    written whole as a snapshot. ``extracts_per_step`` sets how many pending
-    extracts one step applies: 1 for the daily run, more to catch up on a
-    backlog (rows carry their extract day and position and the newest wins,
-    so grouping gives the same table). ``max_steps`` stops early, as a
+    nothing is deleted and no parent is checked. One job writes the rows of all
+    pending extracts, a folder for each day. Then each extract is committed
+    in turn as ``step=<yyyymmdd>``, which makes its rows part of the table and
+    records it as applied. A restart resumes after the last committed extract and
+    never applies one twice. Every ``compact_every`` steps, and at the end, the
+    table is written whole as a snapshot. ``max_steps`` stops early, as a
     scheduler's stop would.
 
     Returns the current table without the version columns.
     """
     log = fact_log(spark, state_dir, target)
     done = log.steps()
-    # Every step reads its extracts from the one validated copy of the lines.
-    facts = extract_facts(typed_lines).persist()
+    pending = extract_facts(typed_lines).withColumn(
+        "step", F.date_format("_extract", "yyyyMMdd").cast("int"))
+    if done:
+        pending = pending.where(F.col("step") > done[-1])
+    pending = pending.persist()
     try:
-        pending = facts.select("_extract").distinct()
-        if done:
-            last = datetime.datetime.strptime(str(done[-1]), "%Y%m%d").date()
-            pending = pending.where(F.col("_extract") > F.lit(last))
-        # One value per extract day: the schedule is as long as the calendar.
-        days = [r["_extract"] for r in pending.orderBy("_extract").collect()]
-        steps = 0
-        for i in range(0, len(days), extracts_per_step):
-            if max_steps is not None and steps >= max_steps:
-                break
-            group = days[i:i + extracts_per_step]
-            step = int(group[-1].strftime("%Y%m%d"))
-            log.append(step, facts.where(F.col("_extract").isin(group)))
-            steps += 1
-            if steps % compact_every == 0:
-                log.compact(step)
-        if steps and steps % compact_every:
-            log.compact(log.steps()[-1])
+        # One value for each extract day: the schedule is as long as the calendar.
+        days = [r["step"] for r in pending.select("step").distinct().orderBy("step").collect()]
+        if days:
+            log.stage(pending.repartitionByRange("step", "_pos"), "step")
     finally:
-        facts.unpersist()
+        pending.unpersist()
+    applied = days[:max_steps]
+    for count, step in enumerate(applied, 1):
+        log.commit(step)
+        if count % compact_every == 0 or count == len(applied):
+            log.compact(step)
     return log.current().select(*schemas.SALES_FACT.fieldNames())
 
 
-def daily_sales_fact_upsert(spark: SparkSession, data_dir: str, state_dir: str,
-                            extracts_per_step: int = 92) -> DataFrame:
-    """Catch up the warehouse sales facts with every extract of the table,
-    about a quarter of daily extracts per step."""
+def daily_sales_fact_upsert(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
+    """Bring the warehouse sales facts up to date with every extract of the table."""
     typed = validation.typed_order_lines(read_order_lines(spark, data_dir))
-    return apply_extracts(spark, typed, read_warehouse(spark, data_dir, "booked_sales"),
-                          state_dir, extracts_per_step)
+    return apply_extracts(spark, typed, read_warehouse(spark, data_dir, "booked_sales"), state_dir)
 
 
 def latest_per_fact_key(typed_lines: DataFrame, target: DataFrame) -> DataFrame:
@@ -373,3 +425,7 @@ WITH s AS ({wh.LOAD_SALES_FACT_SQL}), t AS ({wh.LOAD_TIME_SQL})
 SELECT t.year, t.month, CAST(sum(s.sales) AS DECIMAL(25,2)) AS total_sales
 FROM s JOIN t ON s.order_date = t.order_date GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+# As the daily upsert, with the later extracts too.
+STREAM_SALES_FACT_CORRECTIONS_SQL = DAILY_SALES_FACT_UPSERT_SQL.replace(
+    "FROM order_lines)", "FROM (SELECT * FROM order_lines UNION ALL BY NAME SELECT * FROM order_lines_later))")

@@ -129,6 +129,27 @@ def product_line_trend(fact_sales: DataFrame, dim_product: DataFrame,
             .orderBy("PRODUCTLINE", "period"))
 
 
+def product_line_forecast(fact_sales: DataFrame, dim_product: DataFrame,
+                          line: str | None = None, months: int = 12) -> DataFrame:
+    """One product line's monthly revenue with its least-squares line, continued
+    for the ``months`` after its last one.
+
+    ``line`` defaults to the first of ``product_lines``; an unknown one gives no
+    rows. Coming months have no actual amount.
+    """
+    dated = fact_sales.where(F.col("SALES").isNotNull())
+    past = _monthly_actuals(product_line_monthly(dated, dim_product, line)
+                            .select("period", F.col("total_sales").alias("s")), [])
+    ahead = (past.agg(F.max("time_index").alias("_last")).where(F.col("_last").isNotNull())
+             .select(F.explode(F.sequence(F.col("_last") + 1, F.col("_last") + months)).alias("time_index"))
+             .select(F.format_string("%04d-%02d", F.floor((F.col("time_index") - 1) / 12),
+                                     (F.col("time_index") - 1) % 12 + 1).alias("period"),
+                     F.lit(None).cast(TOTAL).alias("actual"), "time_index"))
+    points = past.unionByName(ahead) if months > 0 else past
+    return (fit_trend(points, "time_index", "actual")
+            .select("period", "time_index", "actual", "predicted").orderBy("period"))
+
+
 def top_products_per_line(fact_sales: DataFrame, dim_product: DataFrame, k: int = 5) -> DataFrame:
     """Within each product line, the ``k`` codes with the largest revenue.
 
@@ -521,3 +542,16 @@ SELECT PRODUCTLINE, count(*) AS lines, avg(CAST(PRICEEACH AS DOUBLE) / CAST(MSRP
 FROM (SELECT DISTINCT * EXCLUDE (LINE_POS, EXTRACT_DATE) FROM typed)
 WHERE PRODUCTLINE IS NOT NULL AND MSRP > 0 GROUP BY 1 ORDER BY 1
 """
+
+PRODUCT_LINE_FORECAST_SQL = f"""
+WITH p AS (SELECT period, CAST(left(period, 4) AS INTEGER) * 12 + CAST(right(period, 2) AS INTEGER) AS x, actual
+           FROM ({PRODUCT_LINE_TREND_SQL})
+           WHERE PRODUCTLINE = (SELECT min(PRODUCTLINE) FROM ({star.DIM_PRODUCT_SQL}))),
+f AS (SELECT avg(CAST(actual AS DOUBLE)) AS my, avg(x) AS mx,
+             coalesce(regr_slope(CAST(actual AS DOUBLE), x), 0) AS b FROM p),
+a AS (SELECT * FROM p UNION ALL
+      SELECT format('{{:04d}}-{{:02d}}', (x - 1) // 12, (x - 1) % 12 + 1), x, NULL
+      FROM (SELECT (SELECT max(x) FROM p) + i AS x FROM range(1, 13) t(i)) WHERE x IS NOT NULL)
+SELECT period, CAST(x AS INTEGER) AS time_index, CAST(actual AS DECIMAL(25,2)) AS actual,
+       round_even(my + b * (x - mx), 2) AS predicted FROM a, f ORDER BY period
+"""

@@ -256,8 +256,9 @@ def _builders(stars: dict[str, DataFrame], targets: dict[str, DataFrame], done:
         "customer": lambda: load_customer(stars["dim_customer"], targets["customer_accounts"]),
         "product": lambda: load_product(stars["dim_product"], targets["product_catalog"]),
         "time": lambda: load_time(stars["dim_time"], targets["loaded_dates"]),
-        "location": lambda: load_location(stars["dim_location"]),
-        "sales_by_location": lambda: load_sales_by_location(stars["fact_sales_by_location"]),
+        "location": lambda: load_location(stars["dim_location"], targets.get("locations")),
+        "sales_by_location": lambda: load_sales_by_location(
+            stars["fact_sales_by_location"], targets.get("sales_by_location")),
         "customer_order": lambda: load_customer_order(
             stars["fact_customer_order"], done["customer"].table, targets["order_headers"]),
         "sales_fact": lambda: load_sales_fact(
@@ -272,7 +273,7 @@ def load_all(stars: dict[str, DataFrame], targets: dict[str, DataFrame], stage=N
 
     ``stars`` holds the star tables by name and ``targets`` the warehouse tables
     (customer_accounts, order_headers, product_catalog, loaded_dates,
-    booked_sales). ``stage(name, result)`` may store a merged table and return
+    booked_sales and, once there are any, locations and sales_by_location). ``stage(name, result)`` may store a merged table and return
     it read back; later loads then see the stored parents instead of
     recomputing them. ``include`` limits the loads to the named tables (their
     parents must be included too); the others are left as None.

@@ -55,6 +55,19 @@ def monthly_sales(booked: DataFrame, calendar: DataFrame) -> DataFrame:
             .orderBy("year", "month"))
 
 
+def described_sales(booked: DataFrame, orders: DataFrame, products: DataFrame,
+                    locations: DataFrame) -> DataFrame:
+    """Every booked sale with its order's customer, its product line and that customer's country.
+
+    A name, line or country is null where no row matches.
+    """
+    placed = (orders.select("order_number", "customer_name")
+              .join(locations.select("customer_name", "country"), "customer_name", "left"))
+    return (booked.join(placed, "order_number", "left")
+            .join(products.select("product_code", "product_line"), "product_code", "left")
+            .select(*booked.columns, "customer_name", "product_line", "country"))
+
+
 def reconcile_booked_vs_extract(booked: DataFrame, fact_sales: DataFrame,
                                 before: datetime.date) -> DataFrame:
     """Monthly booked sales against the monthly revenue of the current extract.

@@ -17,9 +17,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order-line extract with its columns bound by name and typed."""
-    return schemas.bind(read_table(spark, data_dir, "order_lines"), schemas.ORDER_LINES)
+def read_order_lines(spark: SparkSession, data_dir: str, name: str = "order_lines") -> DataFrame:
+    """An order-line extract with its columns bound by name and typed."""
+    return schemas.bind(read_table(spark, data_dir, name), schemas.ORDER_LINES)
 
 
 def read_warehouse(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

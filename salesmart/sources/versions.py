@@ -66,6 +66,18 @@ class ChangeLog:
     def append(self, step: int, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(f"{self.dir}/changes/step={step}")
 
+    def stage(self, rows: DataFrame, step: str) -> None:
+        """Write the rows of several steps in one job, a folder for each value of ``step``.
+
+        Readers see a step's rows once ``commit`` marked it.
+        """
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(step).parquet(f"{self.dir}/changes"))
+
+    def commit(self, step: int) -> None:
+        """Make the staged rows of one step part of the table."""
+        files.touch(self.spark, f"{self.dir}/changes/step={step}/_SUCCESS")
+
     def current(self) -> DataFrame:
         snaps = self._committed("snapshot")
         base = self.initial if not snaps else \
@@ -77,5 +89,7 @@ class ChangeLog:
         return self.merge(base, changes.select(*base.columns))
 
     def compact(self, step: int) -> None:
-        """Write the current table as the snapshot of ``step``."""
+        """Write the current table as the snapshot of ``step``, unless a run before did."""
+        if step in self._committed("snapshot"):
+            return
         self.current().write.mode("overwrite").parquet(f"{self.dir}/snapshot={step}")

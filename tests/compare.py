@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["order_lines", "customer_accounts", "order_headers", "product_catalog",
+TABLES = ["order_lines", "order_lines_later", "customer_accounts", "order_headers", "product_catalog",
           "loaded_dates", "booked_sales"]
 
 

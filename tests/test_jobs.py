@@ -131,21 +131,19 @@ def test_daily_upsert_applies_extracts_in_order_and_resumes(spark):
         [(7, "P1", datetime.date(2019, 1, 5), 100, D("2.00"), D("200.00")),
          (9, "P9", datetime.date(2019, 1, 5), 1, D("1.00"), D("1.00"))], schemas.SALES_FACT)
     one_step = _run(spark, "upsert1")
-    stepwise = _rows(jobs.apply_extracts(spark, typed, target, one_step, extracts_per_step=1))
+    stepwise = _rows(jobs.apply_extracts(spark, typed, target, one_step))
     assert stepwise == _rows(jobs.latest_per_fact_key(typed, target))
     got = {(r[0], r[1]): r[3] for r in stepwise}
     assert got == {(7, "P1"): 9, (8, "P2"): 3, (9, "P9"): 1}
     stopped = _run(spark, "upsert2")
-    jobs.apply_extracts(spark, typed, target, stopped, extracts_per_step=1, max_steps=2)
-    assert files.list_dirs(spark, f"{stopped}/table/changes") == ["step=20190106", "step=20190107"]
-    resumed = jobs.apply_extracts(spark, typed, target, stopped, extracts_per_step=1)
+    jobs.apply_extracts(spark, typed, target, stopped, max_steps=2)
+    assert jobs.fact_log(spark, stopped, target).steps() == [20190106, 20190107]
+    resumed = jobs.apply_extracts(spark, typed, target, stopped)
     assert _rows(resumed) == stepwise
-    again = jobs.apply_extracts(spark, typed, target, stopped, extracts_per_step=1)
+    again = jobs.apply_extracts(spark, typed, target, stopped)
     assert _rows(again) == stepwise
-    grouped = jobs.apply_extracts(spark, typed, target, _run(spark, "upsert3"), extracts_per_step=3)
-    assert _rows(grouped) == stepwise
-    compacting = jobs.apply_extracts(spark, typed, target, _run(spark, "upsert4"),
-                                     extracts_per_step=1, compact_every=1)
+    assert jobs.fact_log(spark, stopped, target).steps() == [20190106, 20190107, 20190109, 20190112]
+    compacting = jobs.apply_extracts(spark, typed, target, _run(spark, "upsert3"), compact_every=1)
     assert _rows(compacting) == stepwise
 
 
@@ -266,3 +264,40 @@ def test_one_load_stores_its_table_and_its_rejects(spark, small_dir, tmp_path):
     table = jobs.load_one(spark, small_dir, out, "customer_order")
     assert table.count() == spark.read.parquet(f"{out}/customer_order").count() > 0
     assert spark.read.parquet(f"{out}/rejects/customer_order").where("reason is null").count() == 0
+
+
+def test_next_load_builds_on_the_last_one(spark):
+    """Two made-up days: the second keeps the first day's rows and corrects one of them."""
+    empty = {"customer_accounts": schemas.CUSTOMER, "order_headers": schemas.CUSTOMER_ORDER,
+             "product_catalog": schemas.PRODUCT, "loaded_dates": schemas.CALENDAR,
+             "booked_sales": schemas.SALES_FACT}
+    targets = {name: spark.createDataFrame([], schema) for name, schema in empty.items()}
+
+    def day(*rows):
+        return wh.build_stars(frame(spark, [
+            line(pos, order, customer, "USA", "Small", "P1", "Cars", 1, "2019-01-05", quantity, "2.00", "2.00", 0)
+            for pos, order, customer, quantity in rows]))
+
+    out = _run(spark, "warehouse")
+    first, _ = jobs.next_load(spark, day((1, 7, "Acme", 1), (2, 8, "Bolt", 2)), targets, out, "day1")
+    second_day = day((1, 8, "Bolt", 5), (2, 9, "Cord", 3))
+    second, counts = jobs.next_load(spark, second_day, targets, out, "day2")
+    assert first != second
+    assert {r[0]: r[3] for r in _rows(spark.read.parquet(f"{second}/sales_fact"))} == {7: 1, 8: 5, 9: 3}
+    assert spark.read.parquet(f"{second}/location").count() == 3
+    again, same = jobs.next_load(spark, second_day, targets, out, "day2")
+    assert again == second and _rows(same) == _rows(counts)
+
+
+def test_plain_csv_extract_orders_rows_by_file_and_place(spark, tmp_path):
+    from salesmart.sources.csv import read_plain_extract
+    header = "PRODUCTCODE,PRODUCTLINE,MSRP\n"
+    # Made-up files: the first row of a product wins, whatever the files' sizes.
+    (tmp_path / "a.csv").write_text(header + "P1,NA,1.50\n")
+    (tmp_path / "b.csv").write_text(header + 'P2,"Cars, ""old""",n/a\nP2,Ships,3\nP1,Ships,4\n'
+                                    + "P3,Ships,5\n" * 50)
+    lines = read_plain_extract(spark, str(tmp_path), ["LINE_POS", "PRODUCTCODE", "PRODUCTLINE", "MSRP"])
+    assert _rows(star.dim_product(lines)) == [
+        ("P1", None, D("1.50")), ("P2", 'Cars, "old"', None), ("P3", "Ships", D("5.00"))]
+    with pytest.raises(ValueError, match="ORDERDATE"):
+        read_plain_extract(spark, str(tmp_path), ["ORDERDATE"])

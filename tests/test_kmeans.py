@@ -1,4 +1,4 @@
-"""Bucketed one-dimensional k-means against a direct NumPy Lloyd loop."""
+"""One-dimensional k-means against a direct NumPy Lloyd loop."""
 
 from decimal import Decimal
 
@@ -28,10 +28,10 @@ def brute_force(values, max_rounds=300):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_matches_brute_force_with_small_buckets(spark, monkeypatch, seed):
-    monkeypatch.setattr(kmeans, "ROWS_PER_BUCKET", 7)
+def test_matches_brute_force_with_wide_ranges(spark, monkeypatch, seed):
+    monkeypatch.setattr(kmeans, "RANGES", 7)
     rng = np.random.default_rng(seed)
-    # Skewed invented totals with repeats, so buckets are cut by boundaries
+    # Skewed invented totals with repeats, so ranges are cut by boundaries
     # and equal values must land in one cluster.
     raw = np.round(rng.lognormal(8, 1.2, 150), 2).tolist() + [1000.0] * 12 + [55.5] * 5
     values = [Decimal(f"{v:.2f}") for v in raw]
@@ -57,3 +57,12 @@ def test_segments_are_contiguous_ranges(spark):
     for name in LABELS:
         idx = [i for i, s in enumerate(labels) if s == name]
         assert idx == list(range(idx[0], idx[-1] + 1))
+
+
+def test_only_summaries_are_collected(spark):
+    """A thousand made-up customers at both ends of the range: the driver sees a few sums, not their rows."""
+    df = spark.range(1000).selectExpr("id", "cast(if(id % 2 = 0, id, 100000000 + id) as decimal(25,2)) total")
+    ranges = kmeans.ValueRanges(df, "total", 0.0, 100000999.0)
+    assert len(ranges.ranges) == 3
+    assert ranges.assign([0.0, 500.0, 100000000.0])[0] == [126, 374, 500]
+    assert len(ranges.ranges) == 4
