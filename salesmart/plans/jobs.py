@@ -425,7 +425,3 @@ WITH s AS ({wh.LOAD_SALES_FACT_SQL}), t AS ({wh.LOAD_TIME_SQL})
 SELECT t.year, t.month, CAST(sum(s.sales) AS DECIMAL(25,2)) AS total_sales
 FROM s JOIN t ON s.order_date = t.order_date GROUP BY 1, 2 ORDER BY 1, 2
 """
-
-# As the daily upsert, with the later extracts too.
-STREAM_SALES_FACT_CORRECTIONS_SQL = DAILY_SALES_FACT_UPSERT_SQL.replace(
-    "FROM order_lines)", "FROM (SELECT * FROM order_lines UNION ALL BY NAME SELECT * FROM order_lines_later))")
