@@ -9,6 +9,7 @@ hashes of document ids, so a rerun takes the same documents.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +20,9 @@ from salesmart.llm.common import stored, text_or_empty, word_count
 
 MAX_EPOCHS = 3
 WEIGHTS = (1, 2, 3)
-# Ranges of keys that are summed for each source before single documents are
-# looked at; only the range that the budget ends in is then sorted.
+# Least number of key ranges that are summed for each source before single
+# documents are looked at; only the range that the budget ends in is then sorted.
+# It grows with the square root of the documents, and so does the largest sort.
 KEY_RANGES = 2048
 
 
@@ -106,11 +108,12 @@ def mix_sources(docs: DataFrame, keep: Sequence[str] | None = None, weights: Seq
     sized = docs.withColumn("_size", word_count(text))
     sized = sized.withColumn("_key", sampling_key(F.col("doc_id"), document_weight(text, F.col("_size")),
                                                   seed))
-    # Keys are spread over equal ranges of their distribution function.
-    spread = F.floor((1 - F.exp(-F.col("_key"))) * ranges).cast("int")
     sized = stored(sized.select(
         *(F.col(f"`{c}`") for c in keep), F.col("source").alias("_source"), F.col("doc_id").alias("_id"),
-        "_size", "_key", spread.alias("_range")), "mix-documents")
+        "_size", "_key"), "mix-documents")
+    # Keys are spread over equal ranges of their distribution function.
+    ranges = max(ranges, math.isqrt(sized.count()))
+    sized = sized.withColumn("_range", F.floor((1 - F.exp(-F.col("_key"))) * ranges).cast("int"))
     totals = sized.groupBy(F.col("_source").alias("source")).agg(F.sum("_size").alias("source_size"))
     # Written first, the plan has a known size: Spark broadcasts it only if it is small.
     plan = stored(_cuts(sized, stored(source_targets(totals, weights, max_epochs), "mix-targets"), ranges),

@@ -24,6 +24,8 @@ from salesmart.llm.components import connected_components
 
 BITS = 64
 SEED = 42
+# Shingles of a text that are hashed and counted together.
+SHINGLES = 1 << 16
 # Fingerprints of one bucket that a task compares directly. Larger buckets are
 # split again by masks over their remaining bits, so none is ever left out.
 BUCKET_ROWS = 16_384
@@ -40,17 +42,17 @@ def fingerprint(text: bytes | None, shingle: int) -> int:
     if not joined:
         return 0
     gaps = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
-    starts = [0, *(gaps + 1).tolist()]
-    ends = [*gaps.tolist(), len(joined)]
-    digest = xxhash.xxh64_intdigest
-    if len(starts) < shingle:
-        hashes = [digest(joined, SEED)]
-    else:
-        hashes = [digest(joined[a:b], SEED) for a, b in zip(starts, ends[shingle - 1:])]
-    # Little-endian bytes, so bit k of a hash lands in column k.
-    bits = np.unpackbits(np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8), axis=1,
-                         bitorder="little")
-    majority = bits.sum(axis=0, dtype=np.int64) * 2 > len(hashes)
+    starts, ends = np.r_[0, gaps + 1], np.r_[gaps, len(joined)]
+    last = min(shingle, len(starts)) - 1
+    starts, ends = starts[:len(starts) - last], ends[last:]
+    ones = np.zeros(BITS, np.int64)
+    for at in range(0, len(starts), SHINGLES):  # a very long text takes no more memory than its words
+        spans = zip(starts[at:at + SHINGLES].tolist(), ends[at:at + SHINGLES].tolist())
+        hashes = np.array([xxhash.xxh64_intdigest(joined[a:b], SEED) for a, b in spans], "<u8")
+        # Little-endian bytes, so bit k of a hash lands in column k.
+        ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(
+            axis=0, dtype=np.int64)
+    majority = ones * 2 > len(starts)
     return int(np.packbits(majority, bitorder="little").view("<u8")[0])
 
 
