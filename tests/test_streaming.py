@@ -3,6 +3,7 @@ the second run restarts from the first run's checkpoint."""
 
 import datetime
 import uuid
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +73,26 @@ def test_stream_monthly_sales_counts_resent_lines_once(spark, small_dir, run_dir
     assert _rows(monthly.current_monthly(spark, f"{base}/table")) == _rows(expected)
 
 
+def test_replayed_monthly_batch_counts_once(spark, run_dir):
+    # Made-up lines: order 2 is resent in the second batch, which then runs twice.
+    schema = ("ORDERNUMBER long, PRODUCTCODE string, ORDERDATE string, QUANTITYORDERED int, "
+              "PRICEEACH decimal(10,2)")
+    first = [(1, "a", "2020-01-05", 2, Decimal("1.50")), (2, None, "2020-02-01", 1, Decimal("4.00"))]
+    second = [first[1], (3, "b", "05/01/2020", 1, Decimal("7.00")), (4, "b", "TBD", 1, Decimal("7.00"))]
+    table = f"{run_dir}/replayed"
+    for batch_id, rows in ((0, first), (1, second), (1, second)):
+        monthly.add_batch(spark.createDataFrame(rows, schema), batch_id, table)
+    assert _rows(monthly.current_monthly(spark, table)) == [
+        ("2020-01", 2, Decimal("10.00")), ("2020-02", 1, Decimal("4.00"))]
+
+
+def test_stream_names_a_missing_column(spark, small_dir, run_dir):
+    landing = f"{run_dir}/changed/landing"
+    read_order_lines(spark, small_dir).drop("PHONE").limit(5).write.parquet(landing)
+    with pytest.raises(ValueError, match="PHONE"):
+        read_extract_stream(spark, landing)
+
+
 def test_change_log_merges_steps_in_any_order(spark, run_dir):
     from salesmart.operators.upsert import merge_newest
     from salesmart.sources.versions import ChangeLog
