@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.common import bind, text_or_empty
 
-# Only sentences with one of these words are looked at.
-LICENCE_WORDS = r"(?i)licen[cs]|copyright|copying|permission|warrant|redistribut|rights reserved|public domain|as is"
+# Only sentences with one of these words are looked at: every known sentence has one.
+# Any run of other characters may part two words, a line break for example.
+_GAP = r"[^\p{L}\p{N}]+"
+LICENCE_WORDS = (r"(?i)licen[cs]|copyright|copying|permission|warrant|redistribut|endorse|attribution|[al]?gpl|\bcc0\b"
+                 rf"|\bcc{_GAP}by\b|rights{_GAP}reserved|public{_GAP}domain|creative{_GAP}commons|as{_GAP}is\b")
 
 # Licence sentences: identifier, and a pattern of the normalised sentence.
 SENTENCES = (
@@ -82,9 +85,9 @@ RULES = (
 def normalised_sentences(text: Column) -> Column:
     """Sentences with a licence word, in lower case with single spaces and no punctuation."""
     cut = F.split(text, r"(?<=[.!?:;])[\x20\x09-\x0D]+|\n[\x20\x09\r]*\n")
-    worded = F.filter(cut, lambda s: s.rlike(LICENCE_WORDS) | s.rlike(r"(?i)\bcc(0|[ -]by)|[al]?gpl"))
+    worded = F.filter(cut, lambda s: s.rlike(LICENCE_WORDS))
     spelled = F.transform(worded, lambda s: F.replace(F.lower(s), F.lit("licence"), F.lit("license")))
-    return F.transform(spelled, lambda s: F.trim(F.regexp_replace(s, r"[^\p{L}\p{N}]+", " ")))
+    return F.transform(spelled, lambda s: F.trim(F.regexp_replace(s, _GAP, " ")))
 
 
 def sentence_id(sentence: Column) -> Column:
@@ -116,7 +119,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     """
     text = text_or_empty()
     none = F.array().cast("array<string>")
-    ids = F.when(text.rlike(LICENCE_WORDS + r"|\bcc(0|[ -]by)|[al]?gpl"), bind(
+    ids = F.when(text.rlike(LICENCE_WORDS), bind(
         normalised_sentences(text), lambda found: F.array_compact(F.transform(found, sentence_id))))
     found = docs.withColumn("licence_sentences", F.coalesce(ids, none))
     return found.withColumn("licences", F.when(F.size("licence_sentences") > 0, _apply_rules(

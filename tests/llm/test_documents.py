@@ -126,6 +126,39 @@ def test_licence_rules_prefer_whole_texts(spark):
     assert rows == {0: ["MIT"], 1: ["CC-BY-NC", "All-Rights-Reserved"], 2: [], 3: []}
 
 
+# One made-up text for each known licence sentence, with few other words.
+LICENCE_SENTENCES = {
+    "apache-2-reference": "Apache License 2.0", "gpl-3-reference": "GPLv3", "gpl-2-reference": "GPL v2",
+    "apache-2-obey": "You may not use this file except in compliance with the License",
+    "apache-2-as-is": 'Distributed under the License is distributed on an "AS IS" BASIS',
+    "lgpl-reference": "GNU Lesser General Public License", "agpl-reference": "GNU Affero General Public License",
+    "gpl-no-warranty": "Distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY",
+    "mit-reference": "Released under the MIT licence",
+    "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+    "mit-notice": "The above copyright notice and this permission notice shall be included in all copies",
+    "as-is-provided": 'The software is provided "as is", without warranty of any kind',
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose",
+    "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted",
+    "bsd-source": "Redistributions of source code must retain the above copyright notice",
+    "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice",
+    "bsd-endorse": "Neither the name of the club may be used to endorse or promote products",
+    "bsd-as-is": 'This software is provided by us "as is" and any express or implied warranties',
+    "mpl-2-reference": "Mozilla Public License 2.0", "cc0-reference": "Released under Creative Commons Zero.",
+    "cc-by-nc-nd-reference": "Attribution-NonCommercial-NoDerivatives 4.0",
+    "cc-by-nc-sa-reference": "Attribution-NonCommercial-ShareAlike 4.0",
+    "cc-by-nc-reference": "Creative Commons Attribution-NonCommercial",
+    "cc-by-sa-reference": "Available under Creative Commons Attribution-ShareAlike 4.0.",
+    "cc-by-nd-reference": "Creative Commons Attribution-NoDerivatives",
+    "cc-by-reference": "Creative\nCommons Attribution", "all-rights-reserved": "All rights\nreserved",
+}
+
+
+def test_every_licence_sentence_is_looked_at(spark):
+    names = [name for name, *_ in licenses.SENTENCES]
+    rows = licenses.scan_licences(documents(spark, [LICENCE_SENTENCES[name] for name in names])).collect()
+    assert {names[r.doc_id]: r.licence_sentences for r in rows} == {name: [name] for name in names}
+
+
 @pytest.mark.parametrize("bits", [1 << 10, 1 << 20])
 def test_repeated_lines_stay_in_the_last_document(spark, bits):
     shared, short = "This line is shared by documents", "short line"
