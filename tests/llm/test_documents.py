@@ -133,7 +133,8 @@ LICENCE_SENTENCES = {
     "apache-2-as-is": 'Distributed under the License is distributed on an "AS IS" BASIS',
     "lgpl-reference": "GNU Lesser General Public License", "agpl-reference": "GNU Affero General Public License",
     "gpl-no-warranty": "Distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY",
-    "mit-reference": "Released under the MIT licence",
+    "mit-reference": "Released under the MIT licence", "isc-reference": "ISC License",
+    "bsd-3-reference": "License: BSD-3-Clause", "bsd-2-reference": "Two-clause BSD license",
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies",
     "as-is-provided": 'The software is provided "as is", without warranty of any kind',
@@ -159,6 +160,22 @@ def test_every_licence_sentence_is_looked_at(spark):
     assert {names[r.doc_id]: r.licence_sentences for r in rows} == {name: [name] for name in names}
 
 
+def test_every_licence_of_a_sentence_is_found(spark):
+    # Made-up licence notes.
+    want = {
+        "Licensed under the Apache License, Version 2.0 or the MIT license": ["Apache-2.0", "MIT"],
+        "Licensed under MIT or Apache-2.0, a licence of your choice.": ["MIT", "Apache-2.0"],
+        "LGPLv3 license": ["LGPL"], "AGPL v3": ["AGPL"], "GPLv3 or LGPL-2.1": ["GPL-3.0", "LGPL"],
+        "# SPDX-License-Identifier: Apache-2.0\nimport os": ["Apache-2.0"],
+        "SPDX-License-Identifier: (GPL-2.0-only OR BSD-3-Clause OR MIT)": ["GPL-2.0", "BSD-3-Clause", "MIT"],
+        "SPDX-License-Identifier: CC-BY-SA-4.0": ["CC-BY-SA"], "SPDX-License-Identifier: ISC": ["ISC"],
+        "This file is subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
+        "Copyright by researchers at MIT, who run Apache 2.0 servers.": [],
+    }
+    rows = licenses.scan_licences(documents(spark, list(want))).collect()
+    assert {r.text: r.licences for r in rows} == want
+
+
 @pytest.mark.parametrize("bits", [1 << 10, 1 << 20])
 def test_repeated_lines_stay_in_the_last_document(spark, bits):
     shared, short = "This line is shared by documents", "short line"
