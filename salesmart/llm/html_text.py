@@ -5,7 +5,8 @@ adjusted for how much of the text is links. Main text is long and has few tags
 and links, menus are the opposite. The element whose children's densities add up
 highest, among those at least as dense as the thinnest one on the path from it
 to the body, holds the article. Boilerplate inside it (navigation, adverts,
-forms, notices, comments) is known by its tags and class names and left out.
+forms, notices, comments) is known by its tags and class names and left out,
+unless it turns out to wrap the article or most of the text.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -20,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Elements that never hold article text.
-SKIPPED = frozenset("script style noscript template head nav footer aside form button select textarea "
-                    "iframe object svg canvas dialog menu title".split())
+# Elements that never hold article text, and those that do only if they wrap the article.
+HIDDEN = frozenset("script style noscript template head button select textarea iframe object svg canvas "
+                   "title".split())
+SKIPPED = frozenset("nav footer aside form dialog menu".split())
 # Elements that start and end a block of text.
 BLOCKS = frozenset("address article blockquote body caption center dd details div dl dt fieldset figcaption "
                    "figure h1 h2 h3 h4 h5 h6 header hr html legend li main ol p pre section summary table "
@@ -32,25 +35,48 @@ ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",
             "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 SCOPES = frozenset("ul ol dl table body html article section div".split())
 ENDS_PARAGRAPH = BLOCKS - frozenset("caption tbody td tfoot th thead tr html body".split())
-# Words in class, id and role that name boilerplate.
-BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|gdpr|notice|alert|"
-    r"popup|modal|newsletter|subscribe|signup|login|nav|navbar|navigation|menu|breadcrumbs?|pagination|pager|"
-    r"sidebar|footer|site-header|masthead|related|recommended|share|sharing|social|comments?|commentlist|"
-    r"disqus|replies|reactions|complementary|contentinfo|search|skip-link)(?:$|[\s_-])", re.IGNORECASE)
+# Names in class, id and role that tell boilerplate: other people's texts and other articles, texts
+# that may be longer than the article, and the rest.
+OTHERS = frozenset("related recommended comment comments commentlist disqus replies reactions".split())
+LONG = OTHERS | frozenset("ad ads advert adverts advertisement sponsor sponsored promo cookie cookies consent gdpr "
+                          "popup modal footer contentinfo".split())
+BOILERPLATE = LONG | frozenset(
+    "banner notice alert newsletter subscribe signup login nav navbar navigation menu breadcrumb breadcrumbs "
+    "pagination pager sidebar site-header masthead share sharing social complementary search skip-link".split())
+# Parts that a boilerplate name may have besides: "post-comments" tells boilerplate, "with-sidebar" does not.
+QUALIFIERS = frozenset(
+    "site page main global post posts article articles entry story user top bottom left right header primary secondary "
+    "mobile desktop sticky area list item items box bar block section container wrapper wrap inner outer widget form "
+    "link links button buttons icon icons slot unit text message media overlay toggle thread".split())
 SPACE = re.compile(r"\s+")
+NAME_PARTS = re.compile(r"[_-]+")
+
+
+@lru_cache(maxsize=4096)
+def boilerplate_names(names: str) -> frozenset[str]:
+    """The boilerplate words of the names that tell boilerplate as a whole."""
+    found: set[str] = set()
+    for name in names.lower().split():
+        parts = {name} if name in BOILERPLATE else {p for p in NAME_PARTS.split(name) if p and not p.isdigit()}
+        if parts <= BOILERPLATE | QUALIFIERS:
+            found |= parts & BOILERPLATE
+    return frozenset(found)
 
 
 class Node:
     """An element with its children: other elements and pieces of text."""
 
-    __slots__ = ("tag", "parent", "children", "skipped", "chars", "tags", "link_chars", "link_tags",
-                 "density", "density_sum")
+    __slots__ = ("tag", "parent", "children", "hidden", "boilerplate", "others", "long", "skipped", "prose", "chars",
+                 "tags", "link_chars", "link_tags", "density", "density_sum")
 
-    def __init__(self, tag: str, parent: Node | None, skipped: bool) -> None:
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    def __init__(self, tag: str, parent: Node | None, hidden: bool = False, boilerplate: bool = False,
+                 names: frozenset[str] = frozenset()) -> None:
+        self.tag, self.parent, self.hidden, self.boilerplate = tag, parent, hidden, boilerplate
+        self.others = tag in ("aside", "footer") or not names.isdisjoint(OTHERS)
+        self.long = self.others or tag == "dialog" or not names.isdisjoint(LONG)
         self.children: list[Node | str] = []
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+        self.skipped = False
+        self.prose = self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.density_sum = 0.0
 
 
@@ -59,7 +85,7 @@ class TreeBuilder(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = self.at = Node("html", None, False)
+        self.root = self.at = Node("html", None)
         self.order = [self.root]  # parents before their children
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -70,11 +96,10 @@ class TreeBuilder(HTMLParser):
         if tag in ENDED_BY:
             self._end(ENDED_BY[tag], SCOPES - {"div", "section", "article"})
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        hidden = any(name == "hidden" for name, _ in attrs)
+        hidden = self.at.hidden or tag in HIDDEN or any(name == "hidden" for name, _ in attrs)
         header = tag == "header" and not self._inside("article")
-        skipped = tag in SKIPPED or hidden or header or bool(
-            names and tag not in ("article", "main") and BOILERPLATE.search(names))
-        node = Node(tag, self.at, self.at.skipped or skipped)
+        told = boilerplate_names(names) if names and tag not in ("article", "main") else frozenset()
+        node = Node(tag, self.at, hidden, tag in SKIPPED or header or bool(told), told)
         self.at.children.append(node)
         self.order.append(node)
         if tag not in VOID:
@@ -107,6 +132,39 @@ class TreeBuilder(HTMLParser):
             self.at = node.parent
 
 
+def skip_boilerplate(order: list[Node]) -> None:
+    """Mark what is left out: hidden elements, and boilerplate that does not wrap the page's content.
+
+    Boilerplate is kept if it holds the longest article or most of the text
+    outside links. Articles among comments or in asides do not count, nor does the
+    length of texts such as consent notices, unless the page has no other text.
+    """
+    for node in reversed(order):
+        if not node.hidden:
+            node.prose += sum(len(child.strip()) for child in node.children if isinstance(child, str))
+            if node.parent is not None and node.tag != "a":
+                node.parent.prose += node.prose
+    for all_count in (False, True):
+        aside, articles = set(), []
+        for node in order:
+            if not all_count and (node.others or node.parent in aside):
+                aside.add(node)
+            if node.prose and (node.tag == "main" or node.tag == "article" and node not in aside):
+                articles.append(node)
+        wrappers, at = set(), max(articles, key=lambda node: node.prose, default=None)
+        while at is not None:
+            wrappers.add(at)
+            at = at.parent
+        left = False
+        for node in order:
+            most = 2 * node.prose > order[0].prose and (all_count or not node.long)
+            node.skipped = node.hidden or node.parent is not None and node.parent.skipped or (
+                node.boilerplate and not most and node not in wrappers)
+            left = left or not node.skipped and any(isinstance(c, str) and c.strip() for c in node.children)
+        if left:
+            return
+
+
 def measure(order: list[Node]) -> None:
     """Composite text density of every element that may hold article text."""
     for node in reversed(order):
@@ -194,6 +252,7 @@ def main_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    skip_boilerplate(builder.order)
     measure(builder.order)
     return "\n".join(blocks(main_node(builder.order)))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from salesmart.llm import html_text, toxicity, vector_dedup
 
@@ -40,6 +41,26 @@ def test_article_without_boilerplate():
     assert html_text.main_text("<div>" * 5000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<div class="content with-sidebar">', '<div class="site-content no-sidebar">', '<div id="sidebar">', "<form>",
+    "<nav>"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_wrapped_article_is_kept(wrapper, tag):
+    story = "A long paragraph of the story, with many words that go on for a while."
+    page = (f'<body><div class="main-menu"><a href=/>Home</a></div>{wrapper}<{tag}><p>{story}</p><p>{story}</p></{tag}>'
+            '<div class="post-comments"><article>First!</article></div><div class="ad-slot">Buy</div>')
+    assert html_text.main_text(page) == f"{story}\n{story}"
+
+
+def test_long_comments_are_not_the_article():
+    comments = "".join(f"<article><p>Comment {i} says much more than the story does.</p></article>" for i in range(30))
+    page = f'<div id="story"><p>A short story.</p><div class="comments">{comments}</div></div>'
+    assert html_text.main_text(page) == "A short story."
+    notice = "We and our partners store cookies for many purposes. " * 20
+    page = f'<article><p>A short story.</p></article><div class="cookie-notice">{notice}</div><footer>{notice}</footer>'
+    assert html_text.main_text(page) == "A short story."
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a</p>"), (1, "u", None)], "page_id long, url string, html string")
     assert sorted(tuple(r) for r in html_text.extract_text(pages).collect()) == [(1, "u", ""), (1, "u", "a")]
