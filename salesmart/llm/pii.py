@@ -51,6 +51,34 @@ def _mod_97(value: Column) -> Column:
     return F.length(plain).between(15, 34) & (rest == 1)
 
 
+# Characters of a bank account number, by the country code that it starts with.
+ACCOUNT_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Account numbers in one piece or in groups of four.
+
+    The country gives the length, so a number or word that follows is not taken
+    for another group. Other codes and lengths match as far as their groups go.
+    """
+    known = []
+    for length, countries in ACCOUNT_COUNTRIES.items():
+        groups, rest = divmod(length - 4, 4)
+        last = f" [A-Z0-9]{{{rest}}}" if rest else ""
+        known.append(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}"
+                     f"(?:[A-Z0-9]{{{length - 4}}}|(?: [A-Z0-9]{{4}}){{{groups}}}{last})(?![A-Za-z0-9])")
+    other = (r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)"
+             r"(?![A-Za-z0-9])")
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*known, other])})"
+
+
 @dataclass(frozen=True)
 class Kind:
     """A kind of personal data; ``context`` is a pattern of words that raise the score."""
@@ -74,8 +102,7 @@ KINDS = (
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", 0.7, _luhn, r"(?i)\b(card|visa|credit|payment)\b"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.6, _phone_length,
          r"(?i)\b(phone|tel|call|mobile|fax)\b", hint="+"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)"
-         r"(?![A-Za-z0-9])", 0.8, _mod_97, r"(?i)\b(iban|account|bank)\b"),
+    Kind("iban", _account_pattern(), 0.8, _mod_97, r"(?i)\b(iban|account|bank)\b"),
     Kind("secret", r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![A-Za-z0-9])", 0.3, _no_check,
          r"(?i)\b(token|key|secret|password|credential)s?\b"),
 )

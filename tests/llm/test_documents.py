@@ -117,6 +117,18 @@ def test_personal_data_spans(spark):
     assert [len(rows[i]) for i in (1, 2, 3, 4)] == [0, 0, 1, 0]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Example numbers of the account format, not real accounts.
+    texts = {"BE68 5390 0754 7034 2023": ["BE68 5390 0754 7034"],
+             "AT61 1904 3002 3457 3201 12 days": ["AT61 1904 3002 3457 3201"],
+             "to MT84 MALT 0110 0001 2345 MTLC AST0 01S.": ["MT84 MALT 0110 0001 2345 MTLC AST0 01S"],
+             "NO93 8601 1117 947 BE68539007547034 2023": ["NO93 8601 1117 947", "BE68539007547034"],
+             "BE68 5390 0754 7035 2023": []}
+    rows = {r.text: r.spans for r in pii.find_personal_data(documents(spark, texts)).collect()}
+    assert {text: [s.value for s in spans if s.kind == "iban"] for text, spans in rows.items()} == texts
+    assert all(text[s.start:s.end] == s.value for text, spans in rows.items() for s in spans)
+
+
 def test_licence_rules_prefer_whole_texts(spark):
     mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software. "
            "The above copyright notice and this permission notice shall be included in all copies. "
