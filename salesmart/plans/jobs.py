@@ -57,10 +57,17 @@ def write_once(spark: SparkSession, df: DataFrame, path: str,
 
 
 def extract_run_id(lines: DataFrame) -> str:
-    """Names the run of an extract: its last day, number of rows and row positions."""
-    last, rows, places = lines.agg(
-        F.max("EXTRACT_DATE"), F.count(F.lit(1)), F.sum(F.col("LINE_POS").cast("decimal(38,0)"))).first()
-    return f"{last}-{rows}-{places}"
+    """Names the run of an extract: its last day, number of rows, row positions and content.
+
+    The content is a sum of row hashes, so an extract corrected in place is a new
+    run. Hashing skips nulls; the flags tell which column a value is in.
+    """
+    columns = [F.col(f"`{name}`") for name in lines.columns]
+    content = F.xxhash64(*columns, *(column.isNull() for column in columns))
+    last, rows, places, hashes = lines.agg(
+        F.max("EXTRACT_DATE"), F.count(F.lit(1)), F.sum(F.col("LINE_POS").cast("decimal(38,0)")),
+        F.sum(content.cast("decimal(38,0)"))).first()
+    return f"{last}-{rows}-{places}-{hashes}"
 
 
 def _counts(spark: SparkSession, rows, schema: str) -> DataFrame:

@@ -259,6 +259,20 @@ def test_second_extract_replaces_the_first_and_a_rerun_resumes(spark, small_dir,
     assert second == fresh != first
 
 
+def test_extract_corrected_in_place_is_a_new_run(spark):
+    """Made-up lines: the correction changes a quantity and keeps rows and positions."""
+    def extract(quantity):
+        return frame(spark, [line(1, 7, "Acme", "USA", "Small", "P1", "Cars", 1, "2019-01-05", quantity,
+                                  "2.00", "2.00", 0)])
+
+    out = _run(spark, "corrected")
+    for quantity in (1, 5):
+        lines = extract(quantity)
+        stored, _ = jobs.write_once(spark, lines, out, jobs.extract_run_id(lines))
+        assert [r["QUANTITYORDERED"] for r in stored.collect()] == [quantity]
+    assert jobs.extract_run_id(extract(5)) == jobs.extract_run_id(lines)
+
+
 def test_one_load_stores_its_table_and_its_rejects(spark, small_dir, tmp_path):
     out = str(tmp_path)
     table = jobs.load_one(spark, small_dir, out, "customer_order")
