@@ -15,12 +15,12 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import (audits, csv_trends, customers, jobs, order_lines, reports, segments, star,
-                             validation)
+from salesmart.plans import (audits, behaviour, csv_trends, customers, jobs, order_lines, prices, reports,
+                             segments, star, validation)
 from salesmart.plans import warehouse as wh
 from salesmart.plans import warehouse_reports as whr
 from salesmart.session import new_run_dir
-from salesmart.sources.tables import read_order_lines, read_warehouse
+from salesmart.sources.tables import read_order_lines, read_warehouse, stored
 
 
 # The warehouse was last loaded with orders before this day.
@@ -270,6 +270,44 @@ def product_line_forecast(spark, data_dir, line=None, months=12):
     return reports.product_line_forecast(star.fact_sales(lines), star.dim_product(lines), line, months)
 
 
+def customer_name_suspects(spark, data_dir, limit=2):
+    return customers.name_suspects(_lines(spark, data_dir),
+                                   read_warehouse(spark, data_dir, "customer_accounts"), limit)
+
+
+def customer_buying_spells(spark, data_dir, pause=30):
+    lines = _lines(spark, data_dir)
+    return behaviour.buying_spells(validation.typed_order_lines(lines), customers.spelling_map(lines), pause)
+
+
+def product_line_paths(spark, data_dir, percent=20):
+    lines = _lines(spark, data_dir)
+    return behaviour.product_line_paths(validation.typed_order_lines(lines), star.dim_product(lines), percent)
+
+
+def frequent_product_sets(spark, data_dir, percent=1):
+    return order_lines.frequent_product_sets(_lines(spark, data_dir), percent)
+
+
+def unusual_order_lines(spark, data_dir, factor=5):
+    return order_lines.unusual_order_lines(star.fact_sales(_lines(spark, data_dir)), factor)
+
+
+def list_price_in_force(spark, data_dir):
+    lines = _all_lines(spark, data_dir)
+    history = stored(prices.list_price_history(lines), "list_prices")
+    return prices.sales_at_list_price(validation.typed_order_lines(lines), history)
+
+
+def product_line_seasonal_forecast(spark, data_dir, months=12):
+    lines = _lines(spark, data_dir)
+    return reports.product_line_seasonal_forecast(star.fact_sales(lines), star.dim_product(lines), months)
+
+
+def sales_subtotals(spark, data_dir):
+    return reports.sales_subtotals(validation.typed_order_lines(_lines(spark, data_dir)))
+
+
 # ------------------------------------------------------------ segments
 
 def customer_segments(spark, data_dir):

@@ -54,3 +54,9 @@ def time_index_of_period(label) -> Column:
     label = _col(label)
     return (F.substring(label, 1, 4).cast("int") * 12
             + F.substring(label, 6, 2).cast("int")).cast("int")
+
+
+def period_of_time_index(month) -> Column:
+    """The ``yyyy-MM`` label of a month ordinal."""
+    month = _col(month)
+    return F.format_string("%04d-%02d", F.floor((month - 1) / 12), (month - 1) % 12 + 1)

@@ -16,9 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.dates import period, time_index_of_period
-from salesmart.functions.money import total, total_or_zero
+from salesmart.functions.dates import period, period_of_time_index, time_index_of_period
+from salesmart.functions.money import line_revenue, total, total_or_zero
 from salesmart.operators.grid import grid_arrays, zero_filled_grid
+from salesmart.operators.seasonal import seasonal_forecast
 from salesmart.operators.trend import fit_trend
 from salesmart.plans import star
 from salesmart.plans.validation import TYPED_ORDER_LINES_SQL
@@ -142,14 +143,21 @@ def product_line_forecast(fact_sales: DataFrame, dim_product: DataFrame,
                             .select("period", F.col("total_sales").alias("s")), [])
     ahead = (past.agg(F.max("time_index").alias("_last")).where(F.col("_last").isNotNull())
              .select(F.explode(F.sequence(F.col("_last") + 1, F.col("_last") + months)).alias("time_index"))
-             .select(F.format_string("%04d-%02d", F.floor((F.col("time_index") - 1) / 12),
-                                     (F.col("time_index") - 1) % 12 + 1).alias("period"),
+             .select(period_of_time_index("time_index").alias("period"),
                      F.lit(None).cast(TOTAL).alias("actual"), "time_index"))
     points = past.unionByName(ahead) if months > 0 else past
     return (fit_trend(points, "time_index", "actual")
             .select("period", "time_index", "actual", "predicted").orderBy("period"))
 
 
+def product_line_seasonal_forecast(fact_sales: DataFrame, dim_product: DataFrame,
+                                   months: int = 12) -> DataFrame:
+    """Each product line's revenue expected for the next ``months``, with its yearly season."""
+    past = product_line_trend(fact_sales, dim_product)
+    return seasonal_forecast(past, "PRODUCTLINE", months).select(
+        "PRODUCTLINE", period_of_time_index("time_index").alias("period"), "predicted")
+
+
 def top_products_per_line(fact_sales: DataFrame, dim_product: DataFrame, k: int = 5) -> DataFrame:
     """Within each product line, the ``k`` codes with the largest revenue.
 
@@ -297,6 +305,23 @@ def sales_by_country_product_line(typed_lines: DataFrame) -> DataFrame:
             .orderBy("COUNTRY", "PRODUCTLINE"))
 
 
+def sales_subtotals(typed_lines: DataFrame) -> DataFrame:
+    """Revenue, lines, orders and customers by country, product line and month, with all subtotals.
+
+    A null in one of the three columns stands for all of its values. Rows are
+    first added up per order and customer, so the eight levels expand those.
+    """
+    rows = (_distinct_business_rows(typed_lines)
+            .where(F.col("COUNTRY").isNotNull() & F.col("PRODUCTLINE").isNotNull())
+            .groupBy("COUNTRY", "PRODUCTLINE", period("ORDERDATE").alias("period"),
+                     "ORDERNUMBER", "CUSTOMERNAME")
+            .agg(F.count(F.lit(1)).alias("_lines"), F.sum(line_revenue()).alias("_sales")))
+    return (rows.cube("COUNTRY", "PRODUCTLINE", "period")
+            .agg(F.sum("_lines").alias("lines"), F.count_distinct("ORDERNUMBER").alias("orders"),
+                 F.count_distinct("CUSTOMERNAME").alias("customers"), total("_sales").alias("total_sales"))
+            .where("lines > 0"))  # an empty extract has no grand total
+
+
 def sales_by_deal_size_month(typed_lines: DataFrame) -> DataFrame:
     """Monthly line counts and supplied sales per deal size."""
     rows = _distinct_business_rows(typed_lines).where(F.col("DEALSIZE").isNotNull())
@@ -492,6 +517,14 @@ FROM (SELECT DISTINCT * EXCLUDE (LINE_POS, EXTRACT_DATE) FROM typed)
 WHERE COUNTRY IS NOT NULL AND PRODUCTLINE IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
 """
 
+SALES_SUBTOTALS_SQL = _TYPED_CTE + """
+SELECT COUNTRY, PRODUCTLINE, strftime(ORDERDATE, '%Y-%m') AS period, count(*) AS lines,
+       count(DISTINCT ORDERNUMBER) AS orders, count(DISTINCT CUSTOMERNAME) AS customers,
+       CAST(sum(QUANTITYORDERED * PRICEEACH) AS DECIMAL(25,2)) AS total_sales
+FROM (SELECT DISTINCT * EXCLUDE (LINE_POS, EXTRACT_DATE) FROM typed)
+WHERE COUNTRY IS NOT NULL AND PRODUCTLINE IS NOT NULL GROUP BY CUBE (1, 2, 3)
+"""
+
 SALES_BY_DEAL_SIZE_MONTH_SQL = _TYPED_CTE + """
 SELECT DEALSIZE, strftime(ORDERDATE, '%Y-%m') AS period, count(*) AS lines,
        CAST(sum(SALES) AS DECIMAL(25,2)) AS total_sales
