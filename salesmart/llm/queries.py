@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import (bpe, html_text, licenses, line_dedup, mixing, pii, quality, simhash,
+from salesmart.llm import (bpe, html_text, licenses, line_dedup, mixing, pii, quality, shards, simhash,
                            toxicity, vector_dedup)
 from salesmart.llm.common import read_table
 
@@ -103,3 +103,11 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
     chain = toxicity.fit_chain(docs, labels, ["low_quality", "toxic"])
     return toxicity.score_toxicity(docs, chain)
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and place of every document, in equal shards that readers prune by source, language and size."""
+    docs = read_table(spark, data_dir, "documents")
+    return shards.hilbert_shards(docs, ["source", "lang", "size"], balance="rows", keep=["doc_id"]).select(
+        "doc.doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
