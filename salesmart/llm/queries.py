@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import (bpe, html_text, licenses, line_dedup, mixing, pii, quality, shards, simhash,
-                           toxicity, vector_dedup)
+from salesmart.llm import (bpe, collocations, html_text, licenses, line_dedup, mixing, pii, quality,
+                           shards, simhash, toxicity, vector_dedup)
 from salesmart.llm.common import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -111,3 +111,8 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return shards.hilbert_shards(docs, ["source", "lang", "size"], balance="rows", keep=["doc_id"]).select(
         "doc.doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The firmest phrases of two or three words in every language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
