@@ -167,14 +167,16 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: in
             rows.append((b"\n".join(stay).decode("utf-8", "replace"), len(lines) - len(stay)))
         return pd.DataFrame(rows, columns=["text", "n_dropped"])
 
-    gone = repeated_lines(docs, min_docs, min_chars, bits).select(
-        F.col("doc_id").alias("_gone_id"), F.col("digests").alias("_gone"))
+    gone = repeated_lines(docs, min_docs, min_chars, bits)
     columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    joined = docs.join(gone, docs["doc_id"] == gone["_gone_id"], "left")
+    # The other columns travel in a struct, so their names never clash with the ones used here.
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text", F.struct(
+        *(F.col(f"`{c}`") for c in columns if c != "text")).alias("rest"))
+    joined = rows.join(gone, rows["id"] == gone["doc_id"], "left")
     # Only texts that lose a line go through Python.
-    cut = without(F.when(F.col("_gone").isNotNull(), F.col("text")).cast("binary"), F.col("_gone"))
-    return joined.withColumn("_cut", cut).select(
-        *(F.coalesce("_cut.text", "text").alias("text") if c == "text" else F.col(f"`{c}`")
+    cut = without(F.when(F.col("digests").isNotNull(), F.col("text")).cast("binary"), F.col("digests"))
+    return joined.withColumn("cut", cut).select(
+        *(F.coalesce("cut.text", "text").alias("text") if c == "text" else F.col("rest").getField(c).alias(c)
           for c in columns),
         F.size(F.split(text_or_empty(), "\n")).cast("long").alias("n_lines"),
-        F.col("_cut.n_dropped").alias("n_dropped"))
+        F.col("cut.n_dropped").alias("n_dropped"))

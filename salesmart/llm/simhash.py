@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.common import stored
@@ -57,16 +57,17 @@ def fingerprint(text: bytes | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """Return ``(doc_id, fp)``: each document's fingerprint as a signed long."""
+    """Return ``(doc_id, text_hash, fp)``: each row's fingerprint as a signed long."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([fingerprint(text.as_py(), shingle) for text in batch.column(1)],
+            found = np.array([fingerprint(text.as_py(), shingle) for text in batch.column(2)],
                              dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))],
-                                             names=["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(found.view(np.int64))],
+                names=["doc_id", "text_hash", "fp"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")
-                       ).mapInArrow(run, "doc_id long, fp long")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"),
+                       F.col("text").cast("binary")).mapInArrow(run, "doc_id long, text_hash long, fp long")
 
 
 def covering_masks(radius: int, seed: int = 0) -> list[int]:
@@ -195,7 +196,7 @@ def fingerprint_links(distinct: DataFrame, radius: int, bucket_rows: int = BUCKE
 
 def simhash_groups(docs: DataFrame, shingle: int = 4, radius: int = 4,
                    bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """Return ``(doc_id, fp, component_id)`` for every row of ``docs``.
+    """Return ``(doc_id, text_hash, fp, component_id)`` for every row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` reachable through fingerprints
     that differ in at most ``radius`` bits. Null and empty texts share
@@ -210,16 +211,31 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, radius: int = 4,
     labels = distinct.join(linked, distinct["id"] == linked["node"], "left").select(
         F.col("fp").alias("label_fp"), F.coalesce("component", "id").alias("component_id"))
     return prints.join(labels, prints["fp"] == labels["label_fp"], "left").select(
-        "doc_id", "fp", "component_id")
+        "doc_id", "text_hash", "fp", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """Keep one document of each group: the one with the smallest ``doc_id``.
+    """Keep one row of each group: the one with the smallest ``doc_id``.
 
-    Columns stay as they are. Rows that repeat the surviving ``doc_id`` are
-    copies as well: one stays. Rows with a null ``doc_id`` cannot be told apart
-    by the groups and all stay.
+    Columns stay as they are. Rows are told apart by id and text, so a ``doc_id``
+    with two texts loses only the one that another row copies, and of repeated
+    rows one stays. Rows without an id stay only where no row with an id has their
+    fingerprint, one for each fingerprint.
     """
     groups = simhash_groups(docs, shingle, radius)
-    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
+    group = F.struct("component_id", F.when(F.col("component_id").isNull(), F.col("fp")).alias("fp"))
+    texts = groups.groupBy(group.alias("group"), "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("n"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    first = texts.groupBy("group").agg(F.min(order).alias("first"))
+    texts = stored(texts.join(first, texts["group"].eqNullSafe(first["group"])).select(
+        "doc_id", "text_hash", "n", (order == F.col("first")).alias("stays")), "near-copies")
+
+    def same(rows: DataFrame) -> Column:
+        return docs["doc_id"].eqNullSafe(rows["doc_id"]) & (F.xxhash64(docs["text"]) == rows["text_hash"])
+
+    repeated = texts.where("stays and n > 1")  # hardly ever any: only these rows are compared whole
+    gone = texts.where("not stays or n > 1")
+    once = docs.join(gone, same(gone), "left_anti")
+    if repeated.isEmpty():
+        return once
+    return once.union(docs.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 
 import numpy as np
@@ -103,6 +104,43 @@ def test_near_copies_keep_the_first(spark):
     assert {r.doc_id for r in simhash.drop_near_copies(docs).collect()} == {*groups.values()}
 
 
+def test_repeated_ids_lose_no_unique_text(spark):
+    copied, other = PROSE, "nothing like it at all but quite different words in here"
+    rows = [(1, copied), (1, copied), (2, copied), (2, other), (None, copied), (None, "seven more words of no document"),
+            (None, "seven more words of no document"), (3, None), (4, "")]
+    docs = spark.createDataFrame([(*row, "clash") for row in rows], "doc_id long, text string, fp string")
+    kept = simhash.drop_near_copies(docs)
+    assert kept.columns == docs.columns
+    found = sorted((row.doc_id or 0, row.text or "") for row in kept.collect())
+    # Null and empty texts are copies of each other.
+    assert found == [(0, rows[5][1]), (1, copied), (2, other), (3, "")]
+
+
+def test_line_removal_equals_plain_python(spark):
+    pick = random.Random(4)
+    lines = ["A line that is long enough", " a LINE that is long enough\t", "short", "", "É" * 20, "é" * 20, "é" * 19]
+    texts = ["\n".join(pick.choice(lines) for _ in range(pick.randrange(5))) for _ in range(9)] + [None]
+    rows = [(at, text, "clash", "clash") for at, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _gone string, digests string")
+
+    def key(line):
+        return re.sub("[A-Z]", lambda letter: letter[0].lower(), line.strip(" \t\n\v\f\r"))
+
+    holders = {}
+    for at, text in enumerate(texts):
+        for line in (text or "").split("\n"):
+            holders.setdefault(key(line), set()).add(at)
+    want = {}
+    for at, text in enumerate(texts):
+        split = (text or "").split("\n")
+        stay = [line for line in split if len(key(line)) < 20 or len(holders[key(line)]) < 3
+                or at == max(holders[key(line)])]
+        want[at] = (None if text is None else "\n".join(stay), "clash", "clash", len(split), len(split) - len(stay))
+    found = line_dedup.drop_repeated_lines(docs)
+    assert found.columns == [*docs.columns, "n_lines", "n_dropped"]
+    assert {row.doc_id: tuple(row)[1:] for row in found.collect()} == want
+
+
 def test_personal_data_spans(spark):
     # Made up: test numbers of the card and account checks, and a random token.
     text = ("é😀 me@x.example, +1 (017) 555-7713 card 4111 1111 1111 1111 from 10.0.0.1 and 999.1.1.1 "
@@ -242,7 +280,11 @@ def test_pipeline_on_documents_with_odd_rows(spark, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert rows and {r.doc_id for r in rows} <= set(range(12))
-    assert all(r.decoded.split()[:2] == ["doc", str(r.doc_id)[0] + "</w>"] for r in rows) or rows[0].ids
+    library = Tokenizer.from_file(queries.tokenizer_file())
+    for row in rows:
+        ids = np.frombuffer(row.ids, "<u4").tolist()
+        assert row.decoded == library.decode(ids, skip_special_tokens=False)
+        assert ids == library.encode(many[row.doc_id], add_special_tokens=False).ids
 
 
 def test_empty_tables(spark):
