@@ -33,7 +33,7 @@ DIGIT_BITS = 3
 DIGITS = 8
 MAX_WORDS = 1 << DIGIT_BITS * DIGITS
 # Phrases in one broadcast trie; more are looked up in several passes.
-TRIE_PHRASES = 1 << 21
+TRIE_PHRASES = 1 << 19
 
 
 class DoubleArrayTrie:
