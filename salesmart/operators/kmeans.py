@@ -3,11 +3,10 @@
 In one dimension, with centroids in ascending order, every cluster is a
 contiguous range of values, so a Lloyd round only needs the count and the
 exact sum of the values on each side of two boundaries. Spark summarises the
-values once over ranges of equal width (count, exact decimal sum, least and
+values once over many ranges of equal width (count, exact decimal sum, least and
 greatest value). A range that lies wholly inside one cluster adds its summary.
-Spark counts and sums the sides of a range that a boundary cuts, and these
-sides replace the range. No value is ever collected, and rounds cost no Spark
-job once the boundaries stay in the gaps between ranges.
+A range that a boundary cuts is summed again in many parts with its neighbours.
+No value is ever collected, and most rounds cost no Spark job.
 
 Centroids stay sorted from the start (minimum, mean, maximum): a cluster's
 mean lies between its neighbours' boundaries, and an empty cluster keeps its
@@ -21,13 +20,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.session import shared_work_dir
+from salesmart.sources.tables import stored
 
 MAX_ROUNDS = 300
-RANGES = 1000
+# Ranges that the values are first summed over, neighbours on each side of a cut range
+# that are split with it, and the parts that these are split into.
+RANGES = 1 << 14
+NEAR = 100
+PARTS = 1 << 14
 
 
 def nearest(value: Column, centroids: Sequence[float]) -> Column:
@@ -40,10 +44,9 @@ def nearest(value: Column, centroids: Sequence[float]) -> Column:
     return expr
 
 
-def nearest_value(x: float, centroids: Sequence[float]) -> int:
-    """The same rule on one double, computed as Spark computes ``nearest``."""
-    dist = [abs(x - c) for c in centroids]
-    return dist.index(min(dist))
+def nearest_values(x: np.ndarray, centroids: Sequence[float]) -> np.ndarray:
+    """The same rule on doubles, computed as Spark computes ``nearest``."""
+    return np.abs(x[:, None] - np.array(centroids)).argmin(axis=1)
 
 
 def _mean(total, count: int) -> float:
@@ -51,43 +54,53 @@ def _mean(total, count: int) -> float:
 
 
 class ValueRanges:
-    """Counts and exact sums of values over ranges that boundaries split further."""
+    """Counts and exact sums of stored values over ranges that boundaries split further."""
 
     def __init__(self, values: DataFrame, column: str, lo: float, hi: float):
-        self.column = column
-        self.stored = values.checkpoint(eager=True)
+        self.column, self.values = column, values
         self.x = F.col(column).cast("double")
         width = (hi - lo) / RANGES or 1.0
-        place = F.floor((self.x - F.lit(lo)) / F.lit(width))
-        self.ranges = self._summaries(self.stored, place)
+        self.ranges = self._summaries(values, F.floor((self.x - F.lit(lo)) / F.lit(width)))
 
-    def _summaries(self, values: DataFrame, *by: Column) -> list[tuple]:
+    def _summaries(self, values: DataFrame, *by: Column) -> list[np.ndarray]:
+        """Least and greatest value, count and sum of each range, a column each."""
         got = (values.groupBy(*[part.alias(f"_{i}") for i, part in enumerate(by)])
                .agg(F.min(self.x).alias("lo"), F.max(self.x).alias("hi"),
-                    F.count(F.lit(1)).alias("n"), F.sum(self.column).alias("s")).collect())
-        return [(r["lo"], r["hi"], r["n"], Decimal(r["s"])) for r in got]
+                    F.count(F.lit(1)).alias("n"), F.sum(self.column).alias("s")).toArrow())
+        sums = np.array([Decimal(s) for s in got["s"].to_pylist()], dtype=object)
+        return [*(got[name].to_numpy() for name in ("lo", "hi", "n")), sums]
 
     def _split(self, centroids: Sequence[float]) -> None:
-        """Replace every range that a boundary cuts by its sides."""
-        cut = [r for r in self.ranges
-               if nearest_value(r[0], centroids) != nearest_value(r[1], centroids)]
-        if not cut:
+        """Replace the ranges around a boundary by finer ones if it cuts one of them.
+
+        Boundaries move little by little, so the neighbours are split at once and
+        the next rounds need no further job.
+        """
+        order = self.ranges[0].argsort()
+        lows, highs = (column[order] for column in self.ranges[:2])
+        cuts = np.flatnonzero(nearest_values(lows, centroids) != nearest_values(highs, centroids))
+        if not len(cuts):
             return
-        which = F.coalesce(*[F.when(self.x.between(lo, hi), F.lit(i))
-                             for i, (lo, hi, _, _) in enumerate(cut)])
-        sides = self._summaries(self.stored.where(which.isNotNull()), which,
-                                nearest(self.x, centroids))
-        self.ranges = [r for r in self.ranges if r not in cut] + sides
+        which = part = F.lit(None)
+        stays = np.full(len(lows), True)
+        for i, cut in enumerate(cuts.tolist()):
+            near = slice(max(0, cut - NEAR), cut + NEAR + 1)
+            stays[near] = False
+            lo, hi = float(lows[near][0]), float(highs[near].max())
+            inside = self.x.between(lo, hi)
+            part = F.when(inside, F.floor((self.x - F.lit(lo)) / F.lit((hi - lo) / PARTS))).otherwise(part)
+            which = F.when(inside, F.lit(i)).otherwise(which)
+        sides = self._summaries(self.values.where(which.isNotNull()), which, part, nearest(self.x, centroids))
+        self.ranges = [np.concatenate([old[order][stays], new]) for old, new in zip(self.ranges, sides)]
 
     def assign(self, centroids: Sequence[float]) -> tuple[list[int], list[Decimal]]:
         """Cluster sizes and exact sums when each value joins its nearest centroid."""
         self._split(centroids)
-        counts, sums = [0] * len(centroids), [Decimal(0)] * len(centroids)
-        for lo, _, n, s in self.ranges:
-            cluster = nearest_value(lo, centroids)
-            counts[cluster] += n
-            sums[cluster] += s
-        return counts, sums
+        lows, _, counts, sums = self.ranges
+        cluster = nearest_values(lows, centroids)
+        members = [cluster == i for i in range(len(centroids))]
+        return ([int(counts[own].sum()) for own in members],
+                [sum(sums[own].tolist(), Decimal(0)) for own in members])
 
 
 def fit(ranges: ValueRanges, start: Sequence[float],
@@ -122,7 +135,7 @@ def segment(values: DataFrame, column: str, labels: Sequence[str],
     ``centroid``. Fewer rows than labels is an error unless there are none.
     """
     k = len(labels)
-    shared_work_dir(values.sparkSession)
+    values = stored(values, "kmeans")
     stats = values.agg(F.count(F.col(column)).alias("n"), F.min(column).alias("lo"),
                        F.avg(column).alias("mean"), F.max(column).alias("hi")).first()
     if stats["n"] == 0:
@@ -145,5 +158,5 @@ def segment(values: DataFrame, column: str, labels: Sequence[str],
     for i in range(1, k):
         seg = seg.when(cluster == i, F.lit(name_of[i]))
         cen = cen.when(cluster == i, F.lit(final[i]))
-    return (ranges.stored
+    return (ranges.values
             .withColumn("segment", seg).withColumn("centroid", cen.cast("double")))

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -40,8 +39,8 @@ def merge_newest(current: DataFrame, batch: DataFrame, key: Sequence[str],
     merge is idempotent and does not depend on how rows are split into batches
     or in which order batches arrive.
     """
-    both = current.unionByName(batch.select(*current.columns))
-    order = [F.col(v).desc_nulls_last() for v in version]
-    ranked = both.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
-    return ranked.where(F.col("_rank") == 1).drop("_rank")
+    rows = current.unionByName(batch.select(*current.columns))
+    rest = [c for c in current.columns if c not in key]
+    newest = F.max_by(F.struct(*rest), F.struct(*version))
+    return rows.groupBy(*key).agg(newest.alias("_newest")).select(
+        *(F.col(c) if c in key else F.col(f"_newest.{c}").alias(c) for c in current.columns))

@@ -22,7 +22,8 @@ from salesmart.plans import customers, star, validation
 from salesmart.plans import segments as seg
 from salesmart.plans import warehouse as wh
 from salesmart.plans import warehouse_reports as whr
-from salesmart.sources import files, versions
+from salesmart.session import new_run_dir
+from salesmart.sources import files
 from salesmart.sources.csv import read_csv, read_plain_extract, write_csv
 from salesmart.sources.tables import read_order_lines, read_table, read_warehouse
 
@@ -57,17 +58,15 @@ def write_once(spark: SparkSession, df: DataFrame, path: str,
 
 
 def extract_run_id(lines: DataFrame) -> str:
-    """Names the run of an extract: its last day, number of rows, row positions and content.
+    """Names the run of an extract by its files: their names, sizes and modification times.
 
-    The content is a sum of row hashes, so an extract corrected in place is a new
-    run. Hashing skips nulls; the flags tell which column a value is in.
+    An extract that arrives or is corrected in place is a new run. Files are listed, not read.
     """
-    columns = [F.col(f"`{name}`") for name in lines.columns]
-    content = F.xxhash64(*columns, *(column.isNull() for column in columns))
-    last, rows, places, hashes = lines.agg(
-        F.max("EXTRACT_DATE"), F.count(F.lit(1)), F.sum(F.col("LINE_POS").cast("decimal(38,0)")),
-        F.sum(content.cast("decimal(38,0)"))).first()
-    return f"{last}-{rows}-{places}-{hashes}"
+    spark = lines.sparkSession
+    listed = spark.read.format("binaryFile").load(lines.inputFiles())
+    count, content = listed.agg(F.count(F.lit(1)), F.sum(F.xxhash64(
+        "path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return f"{count}-{content}"
 
 
 def _counts(spark: SparkSession, rows, schema: str) -> DataFrame:
@@ -268,10 +267,14 @@ def store_rejects(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
 def store_typed_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Write the lines fit to load and, with a reason each, the others; return the first table.
 
-    They go to ``<out_dir>/typed`` and ``<out_dir>/quarantine``.
+    They go to ``<out_dir>/typed`` and ``<out_dir>/quarantine``. The extract is read once.
     """
-    run_together([lambda: write_counted(validation.typed_order_lines(lines), f"{out_dir}/typed"),
-                  lambda: write_counted(validation.quarantined_lines(lines), f"{out_dir}/quarantine")])
+    lines = lines.persist()
+    try:
+        write_counted(validation.typed_order_lines(lines), f"{out_dir}/typed")
+        write_counted(validation.quarantined_lines(lines), f"{out_dir}/quarantine")
+    finally:
+        lines.unpersist()
     return spark.read.parquet(f"{out_dir}/typed")
 
 
@@ -349,48 +352,48 @@ def versioned(target: DataFrame) -> DataFrame:
                          F.lit(None).cast("long").alias("_pos"))
 
 
-def fact_log(spark: SparkSession, state_dir: str, target: DataFrame) -> versions.ChangeLog:
-    """The sales-fact table kept as snapshots plus per-step changes."""
-    return versions.ChangeLog(spark, f"{state_dir}/table", versioned(target),
-                              lambda base, rows: merge_newest(base, rows, SALES_FACT_KEY, VERSION))
+def write_step(facts: DataFrame, table_dir: str, step) -> None:
+    """Write the facts of one extract or micro-batch to its own folder of the table.
+
+    A step that is run again replaces its folder.
+    """
+    facts.write.mode("overwrite").parquet(f"{table_dir}/step={step}")
+
+
+def current_facts(spark: SparkSession, table_dir: str, target: DataFrame) -> DataFrame:
+    """The sales facts as the steps so far leave them: per key the newest row, else the target's."""
+    facts = versioned(target)
+    if files.list_dirs(spark, table_dir):
+        facts = merge_newest(facts, spark.read.schema(facts.schema).parquet(table_dir), SALES_FACT_KEY, VERSION)
+    return facts.select(*schemas.SALES_FACT.fieldNames())
+
+
+def applied_extracts(spark: SparkSession, table_dir: str) -> list[str]:
+    """The days whose extracts are in the table."""
+    return [name[5:] for name in files.list_dirs(spark, table_dir)
+            if files.is_complete(spark, f"{table_dir}/{name}")]
 
 
 def apply_extracts(spark: SparkSession, typed_lines: DataFrame, target: DataFrame,
-                   state_dir: str, max_steps: int | None = None,
-                   compact_every: int = 365) -> DataFrame:
-    """Apply the daily extracts in ascending EXTRACT_DATE as upserts, one step each.
+                   table_dir: str, max_steps: int | None = None) -> DataFrame:
+    """Apply the daily extracts in ascending EXTRACT_DATE as upserts, one write each.
 
     A row replaces the current row of its (order, product, date) or is added;
-    nothing is deleted and no parent is checked. One job writes the rows of all
-    pending extracts, a folder for each day. Then each extract is committed
-    in turn as ``step=<yyyymmdd>``, which makes its rows part of the table and
-    records it as applied. A restart resumes after the last committed extract and
-    never applies one twice. Every ``compact_every`` steps, and at the end, the
-    table is written whole as a snapshot. ``max_steps`` stops early, as a
-    scheduler's stop would.
-
-    Returns the current table without the version columns.
+    nothing is deleted and no parent is checked. The table is a Parquet table with
+    a folder for each extract day, so an extract costs its own size. A restart
+    goes on after the last day written to the end. ``max_steps`` stops early, as a
+    scheduler's stop would. Returns the current table.
     """
-    log = fact_log(spark, state_dir, target)
-    done = log.steps()
-    pending = extract_facts(typed_lines).withColumn(
-        "step", F.date_format("_extract", "yyyyMMdd").cast("int"))
+    done = applied_extracts(spark, table_dir)
     if done:
-        pending = pending.where(F.col("step") > done[-1])
-    pending = pending.persist()
-    try:
-        # One value for each extract day: the schedule is as long as the calendar.
-        days = [r["step"] for r in pending.select("step").distinct().orderBy("step").collect()]
-        if days:
-            log.stage(pending.repartitionByRange("step", "_pos"), "step")
-    finally:
-        pending.unpersist()
-    applied = days[:max_steps]
-    for count, step in enumerate(applied, 1):
-        log.commit(step)
-        if count % compact_every == 0 or count == len(applied):
-            log.compact(step)
-    return log.current().select(*schemas.SALES_FACT.fieldNames())
+        typed_lines = typed_lines.where(F.col("EXTRACT_DATE") > F.lit(done[-1]).cast("date"))
+    # Dealt out by day once, so that each step reads its own rows only.
+    facts, by_day = extract_facts(typed_lines), new_run_dir(spark, "extracts")
+    (facts.withColumn("day", F.col("_extract")).repartitionByRange("day", "_pos")
+     .write.partitionBy("day").parquet(by_day))
+    for folder in files.list_dirs(spark, by_day)[:max_steps]:
+        write_step(spark.read.schema(facts.schema).parquet(f"{by_day}/{folder}"), table_dir, folder[4:])
+    return current_facts(spark, table_dir, target)
 
 
 def daily_sales_fact_upsert(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:

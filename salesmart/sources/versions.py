@@ -35,61 +35,3 @@ def read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame
 
 def write_version(df: DataFrame, table_dir: str, version: int) -> None:
     df.write.mode("overwrite").parquet(version_path(table_dir, version))
-
-
-class ChangeLog:
-    """A keyed table kept as snapshots plus appended changes (merge on read).
-
-    Each step appends only its own rows, versioned, to ``changes/step=<n>``;
-    the current table is the latest snapshot merged with the committed
-    changes of later steps, the newest version of every key winning. A
-    compaction writes the current table as ``snapshot=<n>``, so readers merge
-    few changes. A step costs the size of its batch, not of the table, and
-    nothing is ever deleted. Re-writing a step (a replay after a stop) gives
-    the same folder, and the newest-version merge makes the order and the
-    grouping of steps irrelevant.
-    """
-
-    def __init__(self, spark: SparkSession, table_dir: str, initial: DataFrame, merge):
-        self.spark, self.dir, self.initial, self.merge = spark, table_dir.rstrip("/"), initial, merge
-
-    def _committed(self, prefix: str, sub: str = "") -> list[int]:
-        root = f"{self.dir}/{sub}" if sub else self.dir
-        return sorted(int(name.split("=", 1)[1]) for name in files.list_dirs(self.spark, root)
-                      if name.startswith(prefix + "=")
-                      and files.is_complete(self.spark, f"{root}/{name}"))
-
-    def steps(self) -> list[int]:
-        """The steps whose changes are committed."""
-        return self._committed("step", "changes")
-
-    def append(self, step: int, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.dir}/changes/step={step}")
-
-    def stage(self, rows: DataFrame, step: str) -> None:
-        """Write the rows of several steps in one job, a folder for each value of ``step``.
-
-        Readers see a step's rows once ``commit`` marked it.
-        """
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(step).parquet(f"{self.dir}/changes"))
-
-    def commit(self, step: int) -> None:
-        """Make the staged rows of one step part of the table."""
-        files.touch(self.spark, f"{self.dir}/changes/step={step}/_SUCCESS")
-
-    def current(self) -> DataFrame:
-        snaps = self._committed("snapshot")
-        base = self.initial if not snaps else \
-            self.spark.read.parquet(f"{self.dir}/snapshot={snaps[-1]}")
-        later = [s for s in self.steps() if not snaps or s > snaps[-1]]
-        if not later:
-            return base
-        changes = self.spark.read.parquet(*[f"{self.dir}/changes/step={s}" for s in later])
-        return self.merge(base, changes.select(*base.columns))
-
-    def compact(self, step: int) -> None:
-        """Write the current table as the snapshot of ``step``, unless a run before did."""
-        if step in self._committed("snapshot"):
-            return
-        self.current().write.mode("overwrite").parquet(f"{self.dir}/snapshot={step}")

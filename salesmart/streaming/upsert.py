@@ -1,48 +1,29 @@
 """Streaming upsert of the warehouse sales facts.
 
-Each micro-batch is validated, mapped to sales facts versioned by (extract
-day, LINE_POS) and appended to the table's change log as step ``batch id``;
-every few batches the log is compacted into a snapshot. Reading the table
-merges the snapshot with later changes so that the newest version of every
-key wins. A batch therefore costs its own size, the result is the same
-however the stream is cut into batches or in which order files arrive, and a
-batch replayed after a restart rewrites its own step, so nothing is applied
-twice.
+Each micro-batch is validated, mapped to sales facts and written to a folder of
+its own, named by its batch id; a batch replayed after a restart replaces its
+folder, so nothing is applied twice. The current table takes the newest row of
+every key, by extract day and position, so it is the same however the stream is
+cut into batches and in whatever order files arrive.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from salesmart import schemas
-from salesmart.plans.jobs import extract_facts, fact_log
+from salesmart.plans.jobs import extract_facts, write_step
 from salesmart.plans.validation import typed_order_lines
 from salesmart.streaming.source import run_until_caught_up
 
 
-COMPACT_EVERY = 10
-
-
-def sales_fact_writer(stream: DataFrame, target: DataFrame, state_dir: str,
-                      checkpoint_dir: str, compact_every: int = COMPACT_EVERY):
-    """A stream writer that upserts each micro-batch into the fact table's log."""
-    log = fact_log(stream.sparkSession, state_dir, target)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch_id, extract_facts(typed_order_lines(batch)))
-        if (batch_id + 1) % compact_every == 0:
-            log.compact(batch_id)
-
-    return (stream.writeStream.foreachBatch(write_batch)
+def sales_fact_writer(stream: DataFrame, table_dir: str, checkpoint_dir: str):
+    """A stream writer that adds each micro-batch to the fact table."""
+    return (stream.writeStream
+            .foreachBatch(lambda batch, batch_id: write_step(extract_facts(typed_order_lines(batch)),
+                                                             table_dir, batch_id))
             .option("checkpointLocation", checkpoint_dir))
 
 
-def upsert_stream(stream: DataFrame, target: DataFrame, state_dir: str,
-                  checkpoint_dir: str) -> None:
+def upsert_stream(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
     """Process everything landed so far, then stop."""
-    run_until_caught_up(sales_fact_writer(stream, target, state_dir, checkpoint_dir))
-
-
-def current_facts(spark: SparkSession, state_dir: str, target: DataFrame) -> DataFrame:
-    """The sales-fact table as of the last committed micro-batch."""
-    return fact_log(spark, state_dir, target).current().select(*schemas.SALES_FACT.fieldNames())
+    run_until_caught_up(sales_fact_writer(stream, table_dir, checkpoint_dir))

@@ -137,14 +137,12 @@ def test_daily_upsert_applies_extracts_in_order_and_resumes(spark):
     assert got == {(7, "P1"): 9, (8, "P2"): 3, (9, "P9"): 1}
     stopped = _run(spark, "upsert2")
     jobs.apply_extracts(spark, typed, target, stopped, max_steps=2)
-    assert jobs.fact_log(spark, stopped, target).steps() == [20190106, 20190107]
+    assert jobs.applied_extracts(spark, stopped) == ["2019-01-06", "2019-01-07"]
     resumed = jobs.apply_extracts(spark, typed, target, stopped)
     assert _rows(resumed) == stepwise
     again = jobs.apply_extracts(spark, typed, target, stopped)
     assert _rows(again) == stepwise
-    assert jobs.fact_log(spark, stopped, target).steps() == [20190106, 20190107, 20190109, 20190112]
-    compacting = jobs.apply_extracts(spark, typed, target, _run(spark, "upsert3"), compact_every=1)
-    assert _rows(compacting) == stepwise
+    assert jobs.applied_extracts(spark, stopped) == ["2019-01-06", "2019-01-07", "2019-01-09", "2019-01-12"]
 
 
 def test_clean_measures_drops_nulls_and_zeroes_bad_text(spark):
@@ -265,12 +263,13 @@ def test_extract_corrected_in_place_is_a_new_run(spark):
         return frame(spark, [line(1, 7, "Acme", "USA", "Small", "P1", "Cars", 1, "2019-01-05", quantity,
                                   "2.00", "2.00", 0)])
 
-    out = _run(spark, "corrected")
+    out, path = _run(spark, "corrected"), f"{_run(spark, 'extract')}/lines"
     for quantity in (1, 5):
-        lines = extract(quantity)
+        extract(quantity).write.mode("overwrite").parquet(path)
+        lines = spark.read.parquet(path)
         stored, _ = jobs.write_once(spark, lines, out, jobs.extract_run_id(lines))
         assert [r["QUANTITYORDERED"] for r in stored.collect()] == [quantity]
-    assert jobs.extract_run_id(extract(5)) == jobs.extract_run_id(lines)
+    assert jobs.extract_run_id(spark.read.parquet(path)) == jobs.extract_run_id(lines)
 
 
 def test_one_load_stores_its_table_and_its_rejects(spark, small_dir, tmp_path):

@@ -29,7 +29,8 @@ def brute_force(values, max_rounds=300):
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_matches_brute_force_with_wide_ranges(spark, monkeypatch, seed):
-    monkeypatch.setattr(kmeans, "RANGES", 7)
+    for name, few in {"RANGES": 7, "NEAR": 1, "PARTS": 5}.items():
+        monkeypatch.setattr(kmeans, name, few)
     rng = np.random.default_rng(seed)
     # Skewed invented totals with repeats, so ranges are cut by boundaries
     # and equal values must land in one cluster.
@@ -59,10 +60,12 @@ def test_segments_are_contiguous_ranges(spark):
         assert idx == list(range(idx[0], idx[-1] + 1))
 
 
-def test_only_summaries_are_collected(spark):
-    """A thousand made-up customers at both ends of the range: the driver sees a few sums, not their rows."""
-    df = spark.range(1000).selectExpr("id", "cast(if(id % 2 = 0, id, 100000000 + id) as decimal(25,2)) total")
-    ranges = kmeans.ValueRanges(df, "total", 0.0, 100000999.0)
-    assert len(ranges.ranges) == 3
-    assert ranges.assign([0.0, 500.0, 100000000.0])[0] == [126, 374, 500]
-    assert len(ranges.ranges) == 4
+def test_only_summaries_are_collected(spark, monkeypatch):
+    """Made-up customers at both ends of the range: the driver sees a few sums, however many there are."""
+    for name, few in {"RANGES": 10, "NEAR": 1, "PARTS": 10}.items():
+        monkeypatch.setattr(kmeans, name, few)
+    df = spark.range(100_000).selectExpr("id", "cast(if(id % 2 = 0, id, 100000000 + id) as decimal(25,2)) total")
+    ranges = kmeans.ValueRanges(df, "total", 0.0, 100099999.0)
+    assert len(ranges.ranges[0]) == 3
+    assert ranges.assign([0.0, 500.0, 100000000.0])[0] == [126, 49874, 50000]
+    assert len(ranges.ranges[0]) <= 3 + 2 * 10

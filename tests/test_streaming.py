@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from salesmart.plans import jobs, star, validation
 from salesmart.session import shared_work_dir
 from salesmart.sources.tables import read_order_lines, read_warehouse
+from salesmart.operators.upsert import merge_newest
 from salesmart.streaming import monthly, upsert
 from salesmart.streaming import validation as vstream
 from salesmart.streaming.source import read_extract_stream
@@ -59,10 +60,10 @@ def test_stream_validation_is_exactly_once(spark, small_dir, run_dir):
 def test_stream_upsert_equals_the_batch_merge(spark, small_dir, run_dir):
     base = f"{run_dir}/upsert"
     target = read_warehouse(spark, small_dir, "booked_sales")
-    lines = _run_twice(spark, small_dir, run_dir, "upsert", lambda s: upsert.run_until_caught_up(
-        upsert.sales_fact_writer(s, target, f"{base}/state", f"{base}/checkpoint", compact_every=2)))
+    lines = _run_twice(spark, small_dir, run_dir, "upsert", lambda s: upsert.upsert_stream(
+        s, f"{base}/facts", f"{base}/checkpoint"))
     expected = jobs.latest_per_fact_key(validation.typed_order_lines(lines), target)
-    assert _rows(upsert.current_facts(spark, f"{base}/state", target)) == _rows(expected)
+    assert _rows(jobs.current_facts(spark, f"{base}/facts", target)) == _rows(expected)
 
 
 def test_stream_monthly_sales_counts_resent_lines_once(spark, small_dir, run_dir):
@@ -93,20 +94,12 @@ def test_stream_names_a_missing_column(spark, small_dir, run_dir):
         read_extract_stream(spark, landing)
 
 
-def test_change_log_merges_steps_in_any_order(spark, run_dir):
-    from salesmart.operators.upsert import merge_newest
-    from salesmart.sources.versions import ChangeLog
+def test_newest_version_wins_whatever_the_order_of_batches(spark):
     schema = "k long, v string, ver long"
-    initial = spark.createDataFrame([(1, "a", None), (2, "b", None)], schema)
-    log = ChangeLog(spark, f"{run_dir}/log", initial,
-                    lambda base, rows: merge_newest(base, rows, ["k"], ["ver"]))
-    log.append(5, spark.createDataFrame([(2, "late", 5), (3, "c", 5)], schema))
-    log.append(3, spark.createDataFrame([(2, "early", 3), (1, "a2", 3)], schema))
-    assert _rows(log.current()) == [(1, "a2", 3), (2, "late", 5), (3, "c", 5)]
-    log.compact(5)
-    log.append(6, spark.createDataFrame([(3, "c2", 6)], schema))
-    assert _rows(log.current()) == [(1, "a2", 3), (2, "late", 5), (3, "c2", 6)]
-    assert log.steps() == [3, 5, 6]
+    table = spark.createDataFrame([(1, "a", None), (2, "b", None)], schema)
+    for rows in ([(2, "late", 5), (3, "c", 5)], [(2, "early", 3), (1, "a2", 3)], [(3, "c2", 6)]):
+        table = merge_newest(table, spark.createDataFrame(rows, schema), ["k"], ["ver"])
+    assert _rows(table) == [(1, "a2", 3), (2, "late", 5), (3, "c2", 6)]
 
 
 def test_stream_quarantine_keeps_the_raw_date_text(spark, run_dir):
