@@ -20,8 +20,12 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from salesmart.streaming.source import run_until_caught_up
 
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Keyed timers need RocksDB, and days begin at midnight UTC in every session.
+SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.session.timeZone": "UTC",
+}
 SILENCES = "customer string, last_order date, silent_on date"
 
 
@@ -103,13 +107,15 @@ def silent_customers(stream: DataFrame, limit: int = 180) -> DataFrame:
 def silence_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str, limit: int = 180) -> None:
     """Report the silences of everything landed so far to ``out_dir``, then stop."""
     spark = stream.sparkSession
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)  # keyed timers need it; the running query keeps its own copy
+    before = {key: spark.conf.get(key) for key in SETTINGS}
     try:
+        for key, value in SETTINGS.items():  # the running query keeps its own copy
+            spark.conf.set(key, value)
         run_until_caught_up(silent_customers(stream, limit).writeStream.format("parquet")
                             .option("path", out_dir).option("checkpointLocation", checkpoint_dir))
     finally:
-        spark.conf.set(PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def read_silences(spark: SparkSession, out_dir: str) -> DataFrame:
