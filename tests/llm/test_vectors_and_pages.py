@@ -21,9 +21,9 @@ def test_vector_links_match_all_pairs(spark):
     for _ in range(20):
         label = np.array([min([label[i], *label[near[i]]]) for i in range(len(rows))])
     table = spark.createDataFrame(data, "vec_id long, embedding array<double>")
-    for strip_rows in (40, 8192):
+    for cell_rows in (40, 16_384):
         got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in vector_dedup.near_vectors(
-            table, strip_rows=strip_rows).collect()}
+            table, cell_rows=cell_rows).collect()}
         want = {i: (int(near[i].sum()), int(label[i]), label[i] == i) for i in range(len(rows))}
         assert got == want | {i: (0, i, True) for i in range(900, 905)}
     assert vector_dedup.near_vectors(table.limit(0)).count() == 0
