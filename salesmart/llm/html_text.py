@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -85,8 +86,16 @@ class TreeBuilder(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = self.at = Node("html", None)
-        self.order = [self.root]  # parents before their children
+        root = Node("html", None)
+        self.order = [root]  # parents before their children
+        self.open = [root]
+        # Where the open elements of each tag are in ``open``: no end tag has to search for its start.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+
+    @property
+    def at(self) -> Node:
+        """The innermost open element."""
+        return self.open[-1]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
@@ -97,13 +106,14 @@ class TreeBuilder(HTMLParser):
             self._end(ENDED_BY[tag], SCOPES - {"div", "section", "article"})
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         hidden = self.at.hidden or tag in HIDDEN or any(name == "hidden" for name, _ in attrs)
-        header = tag == "header" and not self._inside("article")
+        header = tag == "header" and not self.places["article"]
         told = boilerplate_names(names) if names and tag not in ("article", "main") else frozenset()
         node = Node(tag, self.at, hidden, tag in SKIPPED or header or bool(told), told)
         self.at.children.append(node)
         self.order.append(node)
         if tag not in VOID:
-            self.at = node
+            self.places[tag].append(len(self.open))
+            self.open.append(node)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -115,21 +125,16 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.at.children.append(data)
 
-    def _inside(self, tag: str) -> bool:
-        node: Node | None = self.at
-        while node is not None and node.tag != tag:
-            node = node.parent
-        return node is not None
-
     def _end(self, tags: tuple[str, ...], scopes: frozenset[str]) -> None:
         """Close the nearest open element of ``tags``, if no scope lies between."""
-        node = self.at
-        while node.parent is not None and node.tag not in tags:
-            if node.tag in scopes:
-                return
-            node = node.parent
-        if node.parent is not None:
-            self.at = node.parent
+        def nearest(names: Iterable[str]) -> int:
+            return max((self.places[name][-1] for name in names if self.places[name]), default=0)
+
+        start = nearest(tags)
+        if start and start >= nearest(scopes):
+            for node in self.open[start:]:
+                self.places[node.tag].pop()
+            del self.open[start:]
 
 
 def skip_boilerplate(order: list[Node]) -> None:

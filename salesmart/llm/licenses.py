@@ -17,20 +17,29 @@ from salesmart.llm.common import bind, text_or_empty
 # Any run of other characters may part two words, a line break for example.
 _GAP = r"[^\p{L}\p{N}]+"
 LICENCE_WORDS = (r"(?i)licen[cs]|copyright|copying|permission|warrant|redistribut|endorse|attribution|[al]?gpl"
-                 rf"|\b(bsd|mpl|cc0)\b|\bcc{_GAP}by\b|rights{_GAP}reserved|public{_GAP}domain|creative{_GAP}commons"
+                 rf"|\b(bsd|mpl|cc0|epl|cddl)\b|\bcc{_GAP}by\b|rights{_GAP}reserved|public{_GAP}domain|creative{_GAP}commons"
                  rf"|as{_GAP}is\b")
 
 # Version numbers as they follow a licence's name.
 _V2, _V3 = r" ?(version |v ?)?2\b", r" ?(version |v ?)?3\b"
-_GNU = r"gnu general public license( as published by the free software foundation)?( either)?"
+_FSF = r"( as published by the free software foundation)?( either)?"
+# Names that a licence text leaves open, up to 60 words.
+_NAMES = r"(?:[^ ]+ ){1,60}?"
+_GNU = rf"gnu general public license{_FSF}"
+_LESSER = r"(\b(lesser|library) (general public license|gpl\b)|\blgpl)"
+_AFFERO = r"(\baffero (general public license|gpl\b)|\bagpl)"
 # Licence sentences: identifier, and a pattern of the normalised sentence. What an
 # entry matches is used up for the entries after it.
 SENTENCES = (
     ("apache-2-as-is", r"distributed under the license is distributed on an as is basis"),
     ("apache-2-obey", r"you may not use this file except in compliance with the license"),
     ("apache-2-reference", rf"\bapache (software )?license{_V2}( 0\b)?"),
-    ("lgpl-reference", r"\b(lesser|library) (general public license|gpl\b)|\blgpl(?![a-uw-z])"),
-    ("agpl-reference", r"\baffero (general public license|gpl\b)|\bagpl(?![a-uw-z])"),
+    ("lgpl-2-1-reference", rf"{_LESSER}{_FSF}{_V2} 1\b"),
+    ("lgpl-2-reference", rf"{_LESSER}{_FSF}{_V2}"),
+    ("lgpl-3-reference", rf"{_LESSER}{_FSF}{_V3}"),
+    ("lgpl-reference", r"\b(lesser|library) (general public license|gpl\b)|\blgpl(?![a-uw-z-])"),
+    ("agpl-3-reference", rf"{_AFFERO}{_FSF}{_V3}"),
+    ("agpl-reference", r"\baffero (general public license|gpl\b)|\bagpl(?![a-uw-z-])"),
     ("gpl-3-reference", rf"{_GNU}{_V3}|\bgpl{_V3}"),
     ("gpl-2-reference", rf"{_GNU}{_V2}|\bgpl{_V2}"),
     ("gpl-no-warranty", r"distributed in the hope that it will be useful but without any warranty"),
@@ -45,9 +54,19 @@ SENTENCES = (
     ("bsd-grant", r"redistribution and use in source and binary forms with or without modification are permitted"),
     ("bsd-source", r"redistributions of source code must retain the above copyright notice"),
     ("bsd-binary", r"redistributions in binary form must reproduce the above copyright notice"),
-    ("bsd-endorse", r"neither the name of .*? may be used to endorse or promote products"),
-    ("bsd-as-is", r"this software is provided by .*? as is and any express or implied warranties"),
+    ("bsd-endorse", rf"neither the name of {_NAMES}may be used to endorse or promote products"),
+    ("bsd-as-is", rf"this software is provided by {_NAMES}as is and any express or implied warranties"),
     ("mpl-2-reference", rf"mozilla public license{_V2}|\bmpl{_V2}"),
+    ("epl-2-reference", rf"eclipse public license{_V2}|\bepl{_V2}"),
+    ("epl-1-reference", r"eclipse public license|\bepl ?v?1\b"),
+    ("cddl-reference", r"common development and distribution license|\bcddl\b"),
+    ("artistic-2-reference", rf"\bartistic license{_V2}"),
+    ("boost-reference", r"\bboost software license\b|\bbsl 1 0\b"),
+    ("zlib-reference", r"\bzlib license\b"),
+    ("zlib-grant", r"permission is granted to anyone to use this software for any purpose"),
+    ("zlib-origin", r"the origin of this software must not be misrepresented"),
+    ("unlicense-reference", r"\bthe unlicense\b|\bunlicense org\b"),
+    ("unlicense-grant", r"this is free and unencumbered software released into the public domain"),
     ("cc0-reference", r"\bcc0\b|creative commons zero|dedicated to the public domain"),
     ("cc-by-nc-nd-reference", r"\bcc by nc nd\b|attribution non ?commercial no ?deriv"),
     ("cc-by-nc-sa-reference", r"\bcc by nc sa\b|attribution non ?commercial share ?alike"),
@@ -75,18 +94,33 @@ RULES = (
     ("GPL-3.0", ("gpl-3-reference", "gpl-no-warranty")),
     ("GPL-2.0", ("gpl-2-reference", "gpl-no-warranty")),
     ("ISC", ("isc-grant", "as-is-provided")),
+    ("Zlib", ("zlib-grant", "zlib-origin")),
+    ("Unlicense", ("unlicense-grant", "unlicense-reference")),
     ("ISC", ("isc-grant",)),
     ("MIT", ("mit-grant",)),
     ("Apache-2.0", ("apache-2-reference",)),
     ("GPL-3.0", ("gpl-3-reference",)),
     ("GPL-2.0", ("gpl-2-reference",)),
+    ("LGPL-2.1", ("lgpl-2-1-reference",)),
+    ("LGPL-2.0", ("lgpl-2-reference",)),
+    ("LGPL-3.0", ("lgpl-3-reference",)),
     ("LGPL", ("lgpl-reference",)),
+    ("AGPL-3.0", ("agpl-3-reference",)),
     ("AGPL", ("agpl-reference",)),
     ("MIT", ("mit-reference",)),
     ("ISC", ("isc-reference",)),
     ("BSD-3-Clause", ("bsd-3-reference",)),
     ("BSD-2-Clause", ("bsd-2-reference",)),
     ("MPL-2.0", ("mpl-2-reference",)),
+    ("EPL-2.0", ("epl-2-reference",)),
+    ("EPL-1.0", ("epl-1-reference",)),
+    ("CDDL", ("cddl-reference",)),
+    ("Artistic-2.0", ("artistic-2-reference",)),
+    ("BSL-1.0", ("boost-reference",)),
+    ("Zlib", ("zlib-reference",)),
+    ("Zlib", ("zlib-grant",)),
+    ("Unlicense", ("unlicense-reference",)),
+    ("Unlicense", ("unlicense-grant",)),
     ("CC0-1.0", ("cc0-reference",)),
     ("CC-BY-NC-ND", ("cc-by-nc-nd-reference",)),
     ("CC-BY-NC-SA", ("cc-by-nc-sa-reference",)),

@@ -20,9 +20,11 @@ from salesmart.llm.common import stored, text_or_empty
 
 MIN_CHARS = 20
 MIN_DOCS = 3
-# Bits of each filter. About ten for each distinct line keep the sieve fine;
-# every task holds two filters, and the twice-seen one is sent to all executors.
-FILTER_BITS = 1 << 26
+# Bits of each filter for a line, and the most that a filter takes (64 MB): every task
+# holds two filters, and the twice-seen one is sent to all executors. Beyond some
+# fifty million lines the sieve lets more through, and the exact count does more.
+LINE_BITS = 10
+MAX_FILTER_BITS = 1 << 29
 BLOCK_BYTES = 1 << 17
 
 
@@ -47,6 +49,12 @@ def filter_places(digests: list[bytes], bits: int) -> np.ndarray:
     return (halves % np.uint64(bits)).astype(np.int64)
 
 
+def filter_bits(docs: DataFrame) -> int:
+    """The size of a filter that suits all lines of ``docs``: a power of two."""
+    lines = docs.agg(F.sum(F.regexp_count("text", F.lit("\n")) + 1)).first()[0] or 1
+    return min(MAX_FILTER_BITS, 1 << max(10, (LINE_BITS * lines - 1).bit_length()))
+
+
 def _set(bitmap: np.ndarray, places: np.ndarray) -> None:
     np.bitwise_or.at(bitmap, places >> 3, np.left_shift(1, places & 7).astype(np.uint8))
 
@@ -56,12 +64,13 @@ def _holds(bitmap: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 def twice_seen_filter(docs: DataFrame, min_chars: int = MIN_CHARS,
-                      bits: int = FILTER_BITS) -> np.ndarray:
+                      bits: int | None = None) -> np.ndarray:
     """A bitmap that knows every key held by two or more documents, and few others.
 
     Each task fills its own pair of filters. Pairs are merged block by block:
     what was seen once in two tasks was seen twice.
     """
+    bits = bits or filter_bits(docs)
     block = min(BLOCK_BYTES, bits // 8)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,12 +116,13 @@ def twice_seen_filter(docs: DataFrame, min_chars: int = MIN_CHARS,
 
 
 def repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int = MIN_CHARS,
-                   bits: int = FILTER_BITS) -> DataFrame:
+                   bits: int | None = None) -> DataFrame:
     """Return ``(doc_id, digests)``: the line keys that each document has to drop.
 
     A key held by at least ``min_docs`` documents stays only in the largest
     ``doc_id`` that has it.
     """
+    bits = bits or filter_bits(docs)
     known = docs.sparkSession.sparkContext.broadcast(twice_seen_filter(docs, min_chars, bits))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +151,7 @@ def repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int = M
 
 
 def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int = MIN_CHARS,
-                        bits: int = FILTER_BITS) -> DataFrame:
+                        bits: int | None = None) -> DataFrame:
     """Return ``docs`` without their repeated lines, plus ``n_lines`` and ``n_dropped``.
 
     Lines are the parts of ``text`` between line feeds, and ``n_lines`` counts

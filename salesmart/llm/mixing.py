@@ -2,9 +2,10 @@
 
 Each source gets a token budget. Whole passes over a source come first; the rest
 of its budget is filled with documents in the order of exponential keys, divided
-by each document's quality weight, until their sizes add up to it. That is a
+by each document's quality weight, until the next one would pass it. That is a
 weighted sample without replacement, and it needs no random state: keys are
-hashes of document ids, so a rerun takes the same documents.
+hashes of document ids, so a rerun takes the same documents. The gap that a long
+document leaves at the end is closed with the largest later ones that fit.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import stored, text_or_empty, word_count
+from salesmart.llm.common import stored
+from salesmart.llm.quality import quality_ledger
 
 MAX_EPOCHS = 3
 WEIGHTS = (1, 2, 3)
@@ -26,16 +28,20 @@ WEIGHTS = (1, 2, 3)
 KEY_RANGES = 2048
 
 
-def document_weight(text: Column, size: Column) -> Column:
-    """A quality weight from the mean word length: 1 for usual prose, less outside it."""
-    mean = F.length(text) / F.greatest(size, F.lit(1))
-    return F.when(mean.between(3, 12), F.lit(1.0)).otherwise(F.lit(0.5))
+def document_weight(measures: Column) -> Column:
+    """A quality weight from the ledger: the share of words that are neither repeated nor symbols, at least 0.1."""
+    n_words = F.greatest(measures["n_words"], F.lit(1))
+    return F.greatest(F.lit(0.1), 1 - (measures["n_repeat_words"] + measures["n_symbols"]) / n_words)
 
 
-def sampling_key(doc_id: Column, weight: Column, seed: int = 0) -> Column:
-    """An exponential variate divided by ``weight``; small keys are taken first."""
+def sampling_key(doc_id: Column, text: Column, weight: Column, seed: int = 0) -> Column:
+    """An exponential variate divided by ``weight``; small keys are taken first.
+
+    It comes from the id, or from the text of a row without one.
+    """
+    hashed = F.xxhash64(F.lit(seed), doc_id, F.when(doc_id.isNull(), text))
     # 52 bits of the hash, moved to the middle of their interval: never 0 or 1.
-    unit = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 12) + F.lit(0.5)) / F.lit(2.0 ** 52)
+    unit = (F.shiftrightunsigned(hashed, 12) + F.lit(0.5)) / F.lit(2.0 ** 52)
     return -F.log(unit) / weight
 
 
@@ -65,31 +71,92 @@ def source_targets(totals: DataFrame, weights: Sequence[float] = WEIGHTS,
                 F.least(F.col("limit"), F.col("level") * F.col("weight")), F.col("limit")).alias("target")))
 
 
-def _cuts(sized: DataFrame, targets: DataFrame, ranges: int) -> DataFrame:
-    """For each source its target, whole passes, and the last document of the fractional pass."""
+def _cuts(sized: DataFrame, targets: DataFrame) -> DataFrame:
+    """For each source its target, whole passes, the last row of the fractional pass, and the gap after it."""
     plan = targets.withColumn("epochs", F.when(F.col("source_size") > 0, F.floor(
         F.col("target") / F.col("source_size"))).otherwise(F.lit(0)).cast("long"))
     plan = plan.withColumn("budget", F.col("target") - F.col("epochs") * F.col("source_size"))
-    sums = sized.groupBy("_source", "_range").agg(F.sum("_size").alias("in_range"))
-    running = W.partitionBy("_source").orderBy("_range").rowsBetween(W.unboundedPreceding, -1)
+    sums = sized.groupBy(F.col("source").alias("of"), "range").agg(F.sum("size").alias("in_range"))
+    running = W.partitionBy("of").orderBy("range").rowsBetween(W.unboundedPreceding, -1)
     sums = sums.withColumn("before", F.coalesce(F.sum("in_range").over(running), F.lit(0)))
     # The range in which the running sum passes the budget.
-    last = sums.join(plan, sums["_source"].eqNullSafe(plan["source"])).where(
-        (F.col("before") < F.col("budget")) & (F.col("budget") <= F.col("before") + F.col("in_range")))
-    last = stored(last.select(F.col("source").alias("s"), F.col("_range").alias("r"),
-                              F.col("budget") - F.col("before").alias("left")).toDF("s", "r", "left"),
-                  "mix-ranges")
-    inside = sized.join(last, sized["_source"].eqNullSafe(last["s"]) & (sized["_range"] == last["r"]))
-    upto = W.partitionBy("s").orderBy("_key", "_id").rowsBetween(W.unboundedPreceding, 0)
-    inside = inside.withColumn("upto", F.sum("_size").over(upto))
-    # A document that passes the budget is taken if that ends nearer to it.
-    taken = inside.where(F.col("upto") - F.col("left") <= F.col("left") - (F.col("upto") - F.col("_size")))
-    cut = taken.groupBy("s").agg(F.max(F.struct("_key", "_id")).alias("cut"))
-    first = last.select("s", "r")
-    ends = first.join(cut.select(F.col("s").alias("cs"), "cut"), F.col("s").eqNullSafe(F.col("cs")), "left")
-    return plan.join(ends.select("s", "r", "cut"), plan["source"].eqNullSafe(F.col("s")), "left").select(
-        F.col("source").alias("_plan_source"), "source_size", "target", "epochs",
-        F.col("r").alias("_last_range"), F.col("cut").alias("_cut"))
+    last = stored(sums.join(plan, F.col("of").eqNullSafe(plan["source"])).where(
+        (F.col("before") < F.col("budget")) & (F.col("budget") <= F.col("before") + F.col("in_range"))
+    ).select("of", F.col("range").alias("last_range"), (F.col("budget") - F.col("before")).alias("left")),
+        "mix-ranges")
+    inside = sized.join(last, sized["source"].eqNullSafe(last["of"]) & (sized["range"] == last["last_range"]))
+    upto = W.partitionBy("of").orderBy("key", "row").rowsBetween(W.unboundedPreceding, 0)
+    cut = inside.select("of", "left", "key", "row", F.sum("size").over(upto).alias("upto")).where(
+        F.col("upto") <= F.col("left")).groupBy(F.col("of").alias("cut_of")).agg(
+        F.max(F.struct("key", "row")).alias("cut"), F.max("upto").alias("filled"))
+    ends = last.join(cut, F.col("of").eqNullSafe(F.col("cut_of")), "left")
+    return plan.join(ends, plan["source"].eqNullSafe(F.col("of")), "left").select(
+        F.col("source").alias("plan_source"), "source_size", "target", "epochs", "last_range", "cut",
+        F.coalesce(F.col("left") - F.coalesce("filled", F.lit(0)), F.lit(0.0)).alias("gap"))
+
+
+def _gap_fillers(later: DataFrame) -> DataFrame:
+    """The rows of ``later``, documents after their source's cut, that close its gap.
+
+    Sizes are gone through from the largest down, each taken as often as it
+    fits, so what stays open is less than the smallest document left. That one
+    is taken as well if it ends nearer to the target. Only sizes and their
+    counts are gathered, and none of twice the gap or more.
+    """
+    sizes = later.groupBy("source", "gap", "size").agg(F.count(F.lit(1)).alias("n"))
+    takes = "array<struct<size: bigint, n: bigint>>"
+
+    def take(state: Column, entry: Column) -> Column:
+        n = F.least(entry["n"], F.floor(state["gap"] / entry["size"]))
+        return F.struct(
+            (state["gap"] - n * entry["size"]).alias("gap"),
+            F.when(n > 0, F.concat(state["takes"], F.array(F.struct(entry["size"].alias("size"), n.alias("n")))))
+            .otherwise(state["takes"]).alias("takes"),
+            F.when(n < entry["n"], entry["size"]).otherwise(state["least"]).alias("least"))
+
+    def close(state: Column) -> Column:
+        one = F.array(F.struct(state["least"].alias("size"), F.lit(1).cast("long").alias("n")))
+        return F.when(state["least"] < 2 * state["gap"], F.concat(state["takes"], one)).otherwise(state["takes"])
+
+    start = F.struct(F.col("gap"), F.array().cast(takes).alias("takes"), F.lit(None).cast("long").alias("least"))
+    chosen = sizes.groupBy("source", "gap").agg(
+        F.sort_array(F.collect_list(F.struct("size", "n")), asc=False).alias("sizes")).select(
+        F.col("source").alias("of"), F.explode(F.aggregate("sizes", start, take, close)).alias("take"))
+    chosen = stored(chosen.groupBy("of", F.col("take.size").alias("of_size")).agg(F.sum("take.n").alias("n")),
+                    "mix-gap-sizes")
+    most = chosen.agg(F.max("n")).first()[0] or 0
+    rank = F.row_number().over(W.partitionBy("source", "size").orderBy("key", "row"))
+    # With a fixed bound, Spark drops all but the first rows before it shuffles.
+    first = later.select("source", "size", "key", "row").withColumn("rank", rank).where(F.col("rank") <= most)
+    return first.join(chosen, first["source"].eqNullSafe(chosen["of"]) & (first["size"] == chosen["of_size"])
+                      & (first["rank"] <= chosen["n"])).select(F.col("row").alias("filler"))
+
+
+def _mix(docs: DataFrame, keep: Sequence[str], weights: Sequence[float], max_epochs: int, seed: int,
+         ranges: int) -> DataFrame:
+    """``kept``, a struct of the columns in ``keep``, with the size, source size, target and copies of each row."""
+    measured = quality_ledger(docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("kept"), "source",
+                                          "doc_id", "text"))
+    measures = F.col("ledger.measures")
+    # Rows with the same key are told apart by number; without an id or with a repeated one, they are copies.
+    sized = stored(measured.select(
+        "kept", "source", measures["n_words"].alias("size"),
+        sampling_key(F.col("doc_id"), F.col("text"), document_weight(measures), seed).alias("key"),
+        F.monotonically_increasing_id().alias("row")), "mix-documents")
+    # Keys are spread over equal ranges of their distribution function.
+    ranges = max(ranges, math.isqrt(sized.count()))
+    sized = sized.withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * ranges).cast("int"))
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    # Written first, the plan has a known size: Spark broadcasts it only if it is small.
+    plan = stored(_cuts(sized, stored(source_targets(totals, weights, max_epochs), "mix-targets")), "mix-plan")
+    in_part = F.coalesce((F.col("range") < F.col("last_range")) | (
+        (F.col("range") == F.col("last_range")) & (F.struct("key", "row") <= F.col("cut"))), F.lit(False))
+    planned = sized.join(plan, sized["source"].eqNullSafe(plan["plan_source"]), "left").withColumn("in_part", in_part)
+    fillers = stored(_gap_fillers(planned.where(
+        ~F.col("in_part") & (F.col("size") > 0) & (F.col("size") < 2 * F.col("gap")))), "mix-gap-rows")
+    return planned.join(fillers, planned["row"] == fillers["filler"], "left").select(
+        "kept", "size", "source_size", "target",
+        (F.col("epochs") + (F.col("in_part") | F.col("filler").isNotNull()).cast("long")).alias("copies"))
 
 
 def mix_sources(docs: DataFrame, keep: Sequence[str] | None = None, weights: Sequence[float] = WEIGHTS,
@@ -97,38 +164,20 @@ def mix_sources(docs: DataFrame, keep: Sequence[str] | None = None, weights: Seq
     """Return each document with ``size``, ``source_size``, ``target`` and ``copies``.
 
     ``size`` is the document's number of words (0 for a null text), and
-    ``copies`` says how often the mix holds it, from 0 to ``max_epochs``. Every
-    row of ``docs`` comes back with its columns in ``keep`` (all by default);
-    columns with the names above are replaced. Null sources form one source.
-    Rows that repeat a ``doc_id`` share its key and are taken or left together.
+    ``copies`` says how often the mix holds it, from 0 to ``max_epochs``. A
+    source's taken words miss its target by less than its smallest document left
+    out. Every row of ``docs`` comes back with its columns in ``keep`` (all by
+    default); columns with the names above are replaced. Null sources form one
+    source. Rows without an id are sampled by their text.
     """
     own = ("size", "source_size", "target", "copies")
     keep = [c for c in (docs.columns if keep is None else keep) if c not in own]
-    text = text_or_empty()
-    sized = docs.withColumn("_size", word_count(text))
-    sized = sized.withColumn("_key", sampling_key(F.col("doc_id"), document_weight(text, F.col("_size")),
-                                                  seed))
-    sized = stored(sized.select(
-        *(F.col(f"`{c}`") for c in keep), F.col("source").alias("_source"), F.col("doc_id").alias("_id"),
-        "_size", "_key"), "mix-documents")
-    # Keys are spread over equal ranges of their distribution function.
-    ranges = max(ranges, math.isqrt(sized.count()))
-    sized = sized.withColumn("_range", F.floor((1 - F.exp(-F.col("_key"))) * ranges).cast("int"))
-    totals = sized.groupBy(F.col("_source").alias("source")).agg(F.sum("_size").alias("source_size"))
-    # Written first, the plan has a known size: Spark broadcasts it only if it is small.
-    plan = stored(_cuts(sized, stored(source_targets(totals, weights, max_epochs), "mix-targets"), ranges),
-                  "mix-plan")
-    in_part = F.coalesce((F.col("_range") < F.col("_last_range"))
-                         | ((F.col("_range") == F.col("_last_range"))
-                            & (F.struct("_key", "_id") <= F.col("_cut"))), F.lit(False))
-    return sized.join(plan, sized["_source"].eqNullSafe(plan["_plan_source"]), "left").select(
-        *(F.col(f"`{c}`") for c in keep), F.col("_size").alias("size"), "source_size", "target",
-        (F.col("epochs") + in_part.cast("long")).alias("copies"))
+    return _mix(docs, keep, weights, max_epochs, seed, ranges).select(
+        *(F.col("kept").getField(c).alias(c) for c in keep), *own)
 
 
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mix itself: ``docs`` with every document repeated as often as it is taken."""
-    chosen = mix_sources(docs.withColumn("_doc", F.struct(*(F.col(f"`{c}`") for c in docs.columns))),
-                         keep=["_doc"], seed=seed)
-    return chosen.where("copies > 0").select("_doc", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))
-                                             ).select("_doc.*")
+    chosen = _mix(docs, docs.columns, WEIGHTS, MAX_EPOCHS, seed, KEY_RANGES)
+    return chosen.where("copies > 0").select("kept", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))
+                                             ).select("kept.*")

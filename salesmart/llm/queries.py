@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import (bpe, collocations, html_text, licenses, line_dedup, mixing, pii, quality,
                            shards, simhash, toxicity, vector_dedup)
-from salesmart.llm.common import read_table
+from salesmart.llm.common import read_table, stored
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -30,6 +31,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         quality.passes(bits).alias("kept"), bits.alias("failed_bits"))
 
 
+def quality_rule_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every policy version and rule, the documents that fail it, and those that it alone rejects."""
+    docs = read_table(spark, data_dir, "documents").select("text")
+    ledger = stored(quality.quality_ledger(docs).select("ledger"), "quality-ledger")
+    reports = [quality.ablation(ledger, version).select(F.lit(version).alias("policy"), "*")
+               for version in quality.POLICIES]
+    return reduce(DataFrame.unionByName, reports)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and group of near copies of every document."""
     groups = simhash.simhash_groups(read_table(spark, data_dir, "documents"), shingle=4, radius=4)

@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+import xxhash
 
 import corpus_pipeline
 from salesmart.llm import bpe, licenses, line_dedup, mixing, pii, quality, queries, simhash
@@ -38,8 +41,12 @@ def test_quality_measures_match_plain_counts(spark):
     for i, text in enumerate(texts):
         words = (text or "").split()
         lines = [line for line in (text or "").split("\n") if line.split()]
-        assert (rows[i].n_words, rows[i].word_chars, rows[i].n_repeat_words, rows[i].n_dup_lines) == (
-            len(words), sum(map(len, words)), repeated_window_words(words), len(lines) - len(set(lines)))
+        assert (rows[i].n_words, rows[i].word_chars, rows[i].n_repeat_words, rows[i].n_dup_lines,
+                rows[i].n_symbols) == (len(words), sum(map(len, words)), repeated_window_words(words),
+                                       len(lines) - len(set(lines)), sum((text or "").count(c) for c in "#*$%&|<>"))
+    base = quality.apply_policy(documents(spark, texts), quality.BASE_POLICY)
+    assert {r.doc_id for r in base.collect()} == {
+        i for i, r in rows.items() if r.n_words >= 50 and 100 * r.n_repeat_words <= 50 * r.n_words}
 
 
 def test_quality_policy_and_ablation(spark):
@@ -96,6 +103,21 @@ def test_fingerprint_groups_match_all_pairs(spark, bucket_rows):
     assert [got.get(i, i) for i in range(len(fps))] == label
 
 
+def test_fingerprints_match_plain_python(spark):
+    rng = np.random.default_rng(6)
+    texts = [None, "", " \n", "One", "a b C É", "a a a a a a"] + [
+        " ".join(rng.choice(["a", "B", "é", "\u00a0x", "word"], rng.integers(1, 60))) for _ in range(40)]
+
+    def fingerprint(text):
+        found = re.findall("[^ \t-\r]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
+        shingles = [" ".join(found[i:i + 4]) for i in range(max(1, len(found) - 3))] if found else []
+        bits = Counter(bit for s in shingles for bit in range(64) if xxhash.xxh64_intdigest(s.encode(), 42) >> bit & 1)
+        return sum(1 << bit for bit, n in bits.items() if 2 * n > len(shingles))
+
+    got = {r.doc_id: r.fp % (1 << 64) for r in simhash.simhash_groups(documents(spark, texts), 4, 4).collect()}
+    assert got == {i: fingerprint(text) for i, text in enumerate(texts)}
+
+
 def test_near_copies_keep_the_first(spark):
     near = PROSE.replace("word40 ", "")
     docs = documents(spark, [PROSE, near, PROSE, "other text entirely here", None, ""])
@@ -194,6 +216,15 @@ LICENCE_SENTENCES = {
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice",
     "bsd-endorse": "Neither the name of the club may be used to endorse or promote products",
     "bsd-as-is": 'This software is provided by us "as is" and any express or implied warranties',
+    "lgpl-2-1-reference": "GNU Lesser General Public License, version 2.1", "lgpl-2-reference": "LGPLv2",
+    "lgpl-3-reference": "LGPL-3.0", "agpl-3-reference": "GNU Affero General Public License v3",
+    "epl-2-reference": "Eclipse Public License - v 2.0", "epl-1-reference": "EPL 1.0",
+    "cddl-reference": "Common Development and Distribution License", "artistic-2-reference": "Artistic License 2.0",
+    "boost-reference": "Boost Software License", "zlib-reference": "zlib License",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose",
+    "zlib-origin": "By this licence, the origin of this software must not be misrepresented",
+    "unlicense-reference": "See the Unlicense",
+    "unlicense-grant": "This is free and unencumbered software released into the public domain",
     "mpl-2-reference": "Mozilla Public License 2.0", "cc0-reference": "Released under Creative Commons Zero.",
     "cc-by-nc-nd-reference": "Attribution-NonCommercial-NoDerivatives 4.0",
     "cc-by-nc-sa-reference": "Attribution-NonCommercial-ShareAlike 4.0",
@@ -215,7 +246,8 @@ def test_every_licence_of_a_sentence_is_found(spark):
     want = {
         "Licensed under the Apache License, Version 2.0 or the MIT license": ["Apache-2.0", "MIT"],
         "Licensed under MIT or Apache-2.0, a licence of your choice.": ["MIT", "Apache-2.0"],
-        "LGPLv3 license": ["LGPL"], "AGPL v3": ["AGPL"], "GPLv3 or LGPL-2.1": ["GPL-3.0", "LGPL"],
+        "LGPLv3 license": ["LGPL-3.0"], "AGPL v3": ["AGPL-3.0"], "GPLv3 or LGPL-2.1": ["GPL-3.0", "LGPL-2.1"],
+        "GNU LGPL or EPL-2.0": ["LGPL", "EPL-2.0"], "SPDX-License-Identifier: BSL-1.0": ["BSL-1.0"],
         "# SPDX-License-Identifier: Apache-2.0\nimport os": ["Apache-2.0"],
         "SPDX-License-Identifier: (GPL-2.0-only OR BSD-3-Clause OR MIT)": ["GPL-2.0", "BSD-3-Clause", "MIT"],
         "SPDX-License-Identifier: CC-BY-SA-4.0": ["CC-BY-SA"], "SPDX-License-Identifier: ISC": ["ISC"],
@@ -226,7 +258,15 @@ def test_every_licence_of_a_sentence_is_found(spark):
     assert {r.text: r.licences for r in rows} == want
 
 
-@pytest.mark.parametrize("bits", [1 << 10, 1 << 20])
+def test_licence_scan_of_repeated_openings_ends_soon(spark):
+    # Made up: sentences that start like licence sentences again and again and never end like them.
+    text = "neither the name of " * 20_000 + "this software is provided by " * 20_000
+    started = time.monotonic()
+    assert licenses.scan_licences(documents(spark, [text])).first().licences == []
+    assert time.monotonic() - started < 20
+
+
+@pytest.mark.parametrize("bits", [1 << 10, 1 << 20, None])
 def test_repeated_lines_stay_in_the_last_document(spark, bits):
     shared, short = "This line is shared by documents", "short line"
     texts = [f"{shared}\nown {i}\n{short}" for i in range(4)] + [f"  {shared.upper()}\t\nend", None, "", "é" * 19]
@@ -263,6 +303,27 @@ def test_source_mix_reaches_its_targets(spark):
     assert again == {r.doc_id: r.copies for r in mix}
 
 
+def test_mix_closes_the_gap_of_long_documents(spark):
+    # A very long document in each source, ids missing or repeated, and columns named like the mix's own.
+    rng = np.random.default_rng(7)
+    rows = [(None if i % 3 == 0 else i // 2, " ".join(f"w{i}x{k}" for k in range(size)), source, i)
+            for source in ("a", "b", "c", None) for i, size in enumerate([3000, *rng.integers(0, 90, 60).tolist()])]
+    names = "doc_id long, text string, source string, row long"
+    docs = spark.createDataFrame([(*r, "clash", 1.0) for r in rows], f"{names}, ledger string, gap double")
+    mix = mixing.mix_sources(docs).collect()
+    assert len(mix) == len(rows) and {r.ledger for r in mix} == {"clash"}
+    for source in ("a", "b", "c", None):
+        own = [r for r in mix if r.source == source]
+        epochs = own[0].target // own[0].source_size
+        assert {r.copies for r in own} <= {epochs, epochs + 1}
+        smallest = min((r.size for r in own if r.copies == epochs and r.size), default=float("inf"))
+        over = sum(r.size * r.copies for r in own) - own[0].target
+        # Either no document left out fits the gap, or the smallest one was taken and ends nearer.
+        assert -smallest < over <= 0 or any(2 * over < r.size <= smallest for r in own if r.copies > epochs)
+    taken = [r.text for r in mixing.mixed_documents(docs).collect()]
+    assert Counter(taken) == Counter(r.text for r in mix for _ in range(r.copies))
+
+
 def test_tokens_equal_the_tokenizer_library():
     path = queries.tokenizer_file()
     library = Tokenizer.from_file(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
@@ -29,6 +31,28 @@ def test_vector_links_match_all_pairs(spark):
     assert vector_dedup.near_vectors(table.limit(0)).count() == 0
 
 
+def test_groups_far_apart_are_joined_apart(spark):
+    # Made-up vectors in single precision: groups around a few directions, one of them dense.
+    rng = np.random.default_rng(3)
+    centres = rng.standard_normal((6, 40)) * 3
+    rows = np.vstack([centres[rng.integers(0, 6, 300)] + rng.standard_normal((300, 40)),
+                      centres[0] + rng.normal(0, 0.01, (100, 40))]).astype(np.float32)
+    unit = rows.astype(float) / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)],
+                                  "vec_id long, embedding array<float>")
+    got = {r.vec_id: r.n_links for r in vector_dedup.near_vectors(table, cell_rows=30).collect()}
+    assert got == {i: int(near[i].sum()) - 1 for i in range(len(rows))}
+
+
+@pytest.mark.parametrize("part", ["<span>", "</b>", "<header>", "<hr>", "<li>", "<p><span>", "<div><td>"])
+def test_hostile_pages_end_soon(part):
+    # A page of about a megabyte with many open elements, then the same tag again and again.
+    started = time.monotonic()
+    html_text.main_text("<p>text" + "<span>" * 80_000 + part * (600_000 // len(part)))
+    assert time.monotonic() - started < 20
+
+
 def test_article_without_boilerplate():
     page = """<html><head><title>T</title><style>p{}</style></head><body><header>Site</header>
       <nav><a href=/>Home</a></nav><div class="cookie-notice">We use cookies</div>
