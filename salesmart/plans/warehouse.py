@@ -127,7 +127,7 @@ def load_customer_order(fact_customer_order: DataFrame, customers: DataFrame,
     """
     # A few customers hold a large share of the lines: salt the name join.
     batch = flag_parent(fact_customer_order, customers, ["CUSTOMERNAME"], ["customer_name"],
-                        "_known", buckets=SKEW_BUCKETS)
+                        "_known", buckets=SKEW_BUCKETS, growing=True)
     early = first_failure([
         (any_null(["ORDERNUMBER", "SALES", "DAYS_SINCE_LASTORDER"]), "null field"),
         (~F.col("_known"), "unknown customer"),
@@ -136,7 +136,8 @@ def load_customer_order(fact_customer_order: DataFrame, customers: DataFrame,
     stored = orders.select(F.col("order_number").alias("_order"),
                            F.col("customer_name").alias("_stored_owner"))
     batch = batch.withColumn("_salt", null_spread(["ORDERNUMBER"]))
-    stored = stored.withColumn("_ssalt", F.lit(0).cast("long"))
+    # Orders grow with the business, so they are never broadcast.
+    stored = stored.withColumn("_ssalt", F.lit(0).cast("long")).hint("merge")
     batch = batch.join(stored, (batch["ORDERNUMBER"] == stored["_order"])
                        & (batch["_salt"] == stored["_ssalt"]), "left").drop("_order", "_ssalt")
     # First passing row per order, within the order's partition; rows without

@@ -1,8 +1,11 @@
 """Physical plans: built-in expressions only, pruned scans, no cartesian products."""
 
+import re
+
 import pytest
 
 from salesmart import catalog
+from salesmart.plans import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF", "MapInArrow")
@@ -49,3 +52,20 @@ def test_filters_reach_the_scan(spark, small_dir):
     plan = _plan(catalog.sales_amount_mismatches(spark, small_dir))
     for column in ("QUANTITYORDERED", "PRICEEACH", "SALES"):
         assert f"IsNotNull({column})" in plan
+
+
+@pytest.mark.parametrize("name", [
+    "load_customer_order",
+])
+def test_loads_do_not_broadcast_customers_or_orders(spark, small_dir, monkeypatch, name):
+    plans, write_once = [], jobs.write_once
+
+    def watched(spark, df, *args):
+        plans.append(_plan(df))
+        return write_once(spark, df, *args)
+
+    monkeypatch.setattr(jobs, "write_once", watched)
+    getattr(catalog, name)(spark, small_dir)
+    joins = [join for plan in plans for join in re.findall(r"\w+Join \[(?:CUSTOMERNAME|ORDERNUMBER)#.*", plan)]
+    assert joins
+    assert not [join for join in joins if join.startswith("Broadcast")]
