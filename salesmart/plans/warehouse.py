@@ -171,7 +171,8 @@ def load_sales_fact(fact_sales: DataFrame, orders: DataFrame, products: DataFram
     amount. Among accepted rows of one (order, product, date) the greatest
     LINE_POS wins.
     """
-    batch = flag_parent(fact_sales, orders, ["ORDERNUMBER"], ["order_number"], "_has_order")
+    batch = flag_parent(fact_sales, orders, ["ORDERNUMBER"], ["order_number"], "_has_order",
+                        growing=True)
     # Few products and dates carry many lines each: salt those joins too.
     batch = flag_parent(batch, products, ["PRODUCTCODE"], ["product_code"], "_has_product",
                         buckets=SKEW_BUCKETS)
