@@ -57,6 +57,7 @@ def test_filters_reach_the_scan(spark, small_dir):
 @pytest.mark.parametrize("name", [
     "load_customer_order",
     "load_sales_fact",
+    "daily_refresh",
 ])
 def test_loads_do_not_broadcast_customers_or_orders(spark, small_dir, monkeypatch, name):
     plans, write_once = [], jobs.write_once
