@@ -62,6 +62,7 @@ def test_filters_reach_the_scan(spark, small_dir):
     "monthly_sales_after_load",
     "warehouse_next_load",
     "warehouse_rejects",
+    "segments_after_load",
 ])
 def test_loads_do_not_broadcast_customers_or_orders(spark, small_dir, monkeypatch, name):
     plans, write_once = [], jobs.write_once
