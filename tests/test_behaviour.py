@@ -105,6 +105,21 @@ def test_frequent_product_sets_of_any_size(spark):
     assert found == want
 
 
+def test_orders_with_the_same_products_are_searched_once(spark, monkeypatch):
+    steps, stored = {}, order_lines.stored
+
+    def watched(df, job):
+        steps.setdefault(job, []).append(stored(df, job))
+        return steps[job][-1]
+
+    monkeypatch.setattr(order_lines, "stored", watched)
+    sales = spark.createDataFrame([(order, code) for order in range(300) for code in "ABCD"],
+                                  "ORDERNUMBER long, PRODUCTCODE string")
+    assert order_lines.frequent_product_sets(sales).count() == 5
+    # One row for each set that a further product can extend: A, B, C, then AB, AC, BC, then ABC.
+    assert [step.count() for step in steps["sets-held"]] == [3, 3, 1, 0]
+
+
 def test_no_orders_hold_no_sets(spark):
     assert order_lines.frequent_product_sets(frame(spark, [])).collect() == []
 
