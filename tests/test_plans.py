@@ -54,6 +54,11 @@ def test_filters_reach_the_scan(spark, small_dir):
         assert f"IsNotNull({column})" in plan
 
 
+def test_distinct_lines_are_dealt_out_before_they_are_compared(spark, small_dir):
+    plan = _plan(catalog.price_vs_msrp_by_product_line(spark, small_dir))
+    assert "HashAggregate" not in plan.split("Exchange hashpartitioning")[-1]
+
+
 @pytest.mark.parametrize("name", [
     "load_customer_order",
     "load_sales_fact",
