@@ -59,6 +59,13 @@ def test_distinct_lines_are_dealt_out_before_they_are_compared(spark, small_dir)
     assert "HashAggregate" not in plan.split("Exchange hashpartitioning")[-1]
 
 
+def test_subtotals_do_not_repeat_orders_and_customers_for_each_level(spark, small_dir):
+    plan = _plan(catalog.sales_subtotals(spark, small_dir))
+    repeated = [line for line in plan.splitlines() if "Expand" in line]
+    assert repeated
+    assert not [line for line in repeated if "ORDERNUMBER" in line or "CUSTOMERNAME" in line]
+
+
 @pytest.mark.parametrize("name", [
     "load_customer_order",
     "load_sales_fact",
