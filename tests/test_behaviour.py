@@ -164,6 +164,13 @@ def test_silences_do_not_depend_on_batches(spark, tmp_path):
     assert found[0] == found[1] == [("acme", 3, 13), ("bleu", 0, 10), ("bleu", 13, 23)]
 
 
+def test_silences_call_no_python_for_each_order(spark, tmp_path):
+    frame(spark, [_line(1)]).write.parquet(f"{tmp_path}/landing")
+    found = silence.silent_customers(read_extract_stream(spark, f"{tmp_path}/landing"))
+    plan = found._jdf.queryExecution().analyzed().toString()
+    assert "Deduplicate" in plan and "TransformWithState" not in plan
+
+
 def test_command_line_parameters():
     query = cli.available()["product_line_forecast"]
     assert cli.parameters(query) == {"line": None, "months": 12}
