@@ -59,11 +59,12 @@ def described_sales(booked: DataFrame, orders: DataFrame, products: DataFrame,
                     locations: DataFrame) -> DataFrame:
     """Every booked sale with its order's customer, its product line and that customer's country.
 
-    A name, line or country is null where no row matches.
+    A name, line or country is null where no row matches. Orders and customers grow
+    with the business, so they are never broadcast.
     """
     placed = (orders.select("order_number", "customer_name")
-              .join(locations.select("customer_name", "country"), "customer_name", "left"))
-    return (booked.join(placed, "order_number", "left")
+              .join(locations.select("customer_name", "country").hint("merge"), "customer_name", "left"))
+    return (booked.join(placed.hint("merge"), "order_number", "left")
             .join(products.select("product_code", "product_line"), "product_code", "left")
             .select(*booked.columns, "customer_name", "product_line", "country"))
 

@@ -88,3 +88,8 @@ def test_loads_do_not_broadcast_customers_or_orders(spark, small_dir, monkeypatc
     joins = [join for plan in plans for join in re.findall(r"\w+Join \[(?:CUSTOMERNAME|ORDERNUMBER)#.*", plan)]
     assert joins
     assert not [join for join in joins if join.startswith("Broadcast")]
+
+
+def test_described_sales_broadcast_only_the_catalogue(spark, small_dir):
+    plan = _plan(catalog.warehouse_next_load(spark, small_dir))
+    assert re.findall(r"BroadcastHashJoin \[(\w+)#", plan) == ["product_code"]
