@@ -1,6 +1,7 @@
 """Writing jobs: star publishing, warehouse loads, CSV export, daily upserts."""
 
 import datetime
+import threading
 import uuid
 from decimal import Decimal as D
 
@@ -145,6 +146,24 @@ def test_daily_upsert_applies_extracts_in_order_and_resumes(spark):
     assert jobs.applied_extracts(spark, stopped) == ["2019-01-06", "2019-01-07", "2019-01-09", "2019-01-12"]
 
 
+def test_daily_upsert_writes_extracts_together_and_redoes_missing_ones(spark, monkeypatch):
+    days = [datetime.date(2019, 1, d) for d in (6, 7, 9)]
+    typed = _typed(spark, list(zip(days, [1, 5, 2])))
+    target = spark.createDataFrame([], schemas.SALES_FACT)
+    table = _run(spark, "upsert3")
+    # A stop after the last day's write had ended and before those of the first two.
+    jobs.write_step(jobs.extract_facts(typed.where(typed.EXTRACT_DATE == days[2])), table, days[2])
+    both, write_step = threading.Barrier(2, timeout=60), jobs.write_step
+
+    def watched(*args):
+        both.wait()
+        write_step(*args)
+
+    monkeypatch.setattr(jobs, "write_step", watched)
+    assert _rows(jobs.apply_extracts(spark, typed, target, table)) == _rows(jobs.latest_per_fact_key(typed, target))
+    assert jobs.applied_extracts(spark, table) == [str(day) for day in days]
+
+
 def test_clean_measures_drops_nulls_and_zeroes_bad_text(spark):
     from salesmart.operators.measures import clean_measures
     # Invented amounts as text, as a CSV extract would deliver them.
