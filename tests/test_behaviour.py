@@ -164,6 +164,15 @@ def test_silences_do_not_depend_on_batches(spark, tmp_path):
     assert found[0] == found[1] == [("acme", 3, 13), ("bleu", 0, 10), ("bleu", 13, 23)]
 
 
+@pytest.mark.parametrize("last", [{"order": 1}, {"order": None, "customer": None}])
+def test_an_extract_without_new_orders_ends_a_silence(spark, tmp_path, last):
+    rows = [_line(1), _line(2, extract=DAY + datetime.timedelta(days=11), **last)]
+    frame(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/landing")
+    silence.silence_stream(read_extract_stream(spark, f"{tmp_path}/landing"), f"{tmp_path}/out",
+                           f"{tmp_path}/checkpoint", limit=10)
+    assert [row.last_order for row in silence.read_silences(spark, f"{tmp_path}/out").collect()] == [DAY]
+
+
 def test_silences_call_no_python_for_each_order(spark, tmp_path):
     frame(spark, [_line(1)]).write.parquet(f"{tmp_path}/landing")
     found = silence.silent_customers(read_extract_stream(spark, f"{tmp_path}/landing"))
