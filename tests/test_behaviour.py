@@ -87,6 +87,21 @@ def test_product_line_paths_equal_plain_search(spark):
     assert {tuple(row.path): (row.customers, row.continued) for row in found.collect()} == want
 
 
+def test_product_line_paths_store_one_row_for_each_customer(spark, monkeypatch):
+    tables, stored = [], behaviour.stored
+
+    def watched(df, job):
+        tables.append(stored(df, job))
+        return tables[-1]
+
+    monkeypatch.setattr(behaviour, "stored", watched)
+    lines = frame(spark, [_line(9 * who + day, customer=f"c{who}", code=code, day=day, product_line=f"line {code}")
+                          for who in range(5) for day, code in enumerate("XYZXYZ")])
+    found = behaviour.product_line_paths(typed_order_lines(lines), star.dim_product(lines), 100)
+    assert max(len(row.path) for row in found.collect()) == 6
+    assert [table.count() for table in tables] == [5]
+
+
 def test_frequent_product_sets_of_any_size(spark):
     pick = random.Random(5)
     orders = [set(pick.sample("ABCDEF", pick.randrange(1, 6))) for _ in range(40)]
